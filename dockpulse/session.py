@@ -27,11 +27,11 @@ def shared_dir(spark: SparkSession) -> str:
     without that setting gets a fresh temporary folder, which is then set as
     the session's checkpoint folder.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    if not conf_dir:
-        conf_dir = sc.getCheckpointDir()
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if conf_dir:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
