@@ -279,7 +279,10 @@ def stream_state_changes(spark: SparkSession, source: str, root: str, checkpoint
         live.filter(F.col("station_id").isNotNull() & F.col("tbin_utc").isNotNull())
         .groupBy("station_id", "tbin_utc")
         .agg(F.min(F.struct(
-            F.col("ts_utc").isNull().alias("_null"), "ts_utc", "status", "bikes", "capacity",
+            F.col("ts_utc").isNull().alias("_null"), "ts_utc",
+            F.col("status").isNull().alias("_status_null"), "status",
+            F.col("bikes").isNull().alias("_bikes_null"), "bikes",
+            F.col("capacity").isNull().alias("_capacity_null"), "capacity",
         )).alias("_r"))
     )
     states = firsts.select(
