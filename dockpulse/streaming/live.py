@@ -112,33 +112,35 @@ def stream_dedup_readings(spark: SparkSession, source: str, output: str, checkpo
                           files_per_batch: int | None = None) -> DataFrame:
     """Keep each reading (station, bin, ts) once, at its first arrival.
 
-    Per batch, the earliest-received copy of each new reading is chosen
-    (a map-side-combined aggregate), readings already kept are removed with
-    an anti join against the kept table restricted to the batch's bin
-    dates, and the rest is written as partition (bin date, batch id).
+    The kept readings form a table partitioned by bin date.  Per batch, the
+    earliest-received copy of each reading is chosen (an aggregate that
+    combines map-side), merged with the kept copies of the same bin dates
+    only, and those date partitions are rewritten.  With arrivals in order a
+    kept reading never changes; a copy that arrives out of order with an
+    earlier arrival time replaces it.  Merging by minimum makes a replayed
+    batch harmless.
     """
     live = read_live(spark, source, files_per_batch)
     others = [c for c in RAW_COLUMNS if c not in IDENTITY]
 
+    def earliest(df: DataFrame) -> DataFrame:
+        return df.groupBy(*IDENTITY, "bin_date").agg(
+            F.min(F.struct("received_at", *others)).alias("_r")
+        ).select(*IDENTITY, "_r.*", "bin_date")
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in IDENTITY]))
-        first = rows.groupBy(*IDENTITY).agg(
-            F.min(F.struct("received_at", *others)).alias("_r")
-        ).select(*IDENTITY, "_r.*").withColumn(
-            "bin_date", F.to_date(F.expr("timestamp_micros(tbin_utc div 1000)"))
-        ).checkpoint()
+        rows = rows.withColumn("bin_date", F.to_date(F.expr("timestamp_micros(tbin_utc div 1000)")))
+        first = earliest(rows)
         if path_exists(spark, output):
+            first = first.checkpoint()
             dates = [r["bin_date"] for r in first.select("bin_date").distinct().collect()]
-            kept = (
-                spark.read.parquet(output)
-                .filter(F.col("bin_date").isin(dates) & (F.col("batch_id") < batch_id))
-                .select(*IDENTITY, "bin_date")
-            )
-            first = first.join(kept, IDENTITY + ["bin_date"], "left_anti")
+            kept = spark.read.parquet(output).filter(F.col("bin_date").isin(dates))
+            first = earliest(kept.select(*first.columns).unionByName(first))
         (
-            first.withColumn("batch_id", F.lit(batch_id))
+            first.checkpoint()
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bin_date", "batch_id").parquet(output)
+            .partitionBy("bin_date").parquet(output)
         )
 
     run_until_caught_up(live.writeStream.foreachBatch(per_batch), checkpoint)
