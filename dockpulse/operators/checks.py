@@ -1,8 +1,8 @@
 """Data checks over the staging view and the two marts.
 
 Each check returns the rows that violate it; an empty result passes.  The
-suite fuses the row-level checks of a table into one aggregate per table,
-so checking a table is one scan, not one per check.
+suite fuses the checks of a table into one aggregate per table, so a table
+is scanned once for all its checks, not once per check.
 """
 
 from __future__ import annotations
@@ -150,57 +150,105 @@ def _row(model: str, check: str, failures: Column) -> Column:
     )
 
 
-def _table_checks(df: DataFrame, model: str, not_null: list[str], rates: list[str] | None,
-                  extra: list[tuple[str, Column]]) -> DataFrame:
-    """All row-level checks of one table in a single aggregate."""
-    items = [_row(model, f"not_null:{c}", count_if(F.col(c).isNull())) for c in not_null]
-    if rates:
-        items.append(_row(model, "valid_rates:" + ",".join(rates), count_if(_invalid_rate(rates))))
-    items += [_row(model, name, expr) for name, expr in extra]
-    return df.agg(F.array(*items).alias("r")).select(F.explode("r").alias("r")).select("r.*")
+def _explode_rows(df: DataFrame, rows: list[Column]) -> DataFrame:
+    return df.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
 
+def staging_summary(staging: DataFrame) -> DataFrame:
+    """Every staging-side figure of the suite in one row.
 
-def _count_rows(df: DataFrame, model: str, check: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(model).alias("model"), F.lit(check).alias("check"), "failures"
+    One aggregate by (station_id, time_bin) carries row counts and NULL
+    counts per key, so the not-null checks, the repeated-key check and both
+    reconciliation totals come from a single scan and a shuffle of per-key
+    partials.  Distinct unaccepted statuses need only the status column.
+    """
+    keys = staging.groupBy("station_id", "time_bin").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[count_if(F.col(c).isNull()).alias(f"null_{c}") for c in STAGING_NOT_NULL],
     )
+    per_key = keys.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("staging_rows"),
+        F.count_distinct("time_bin").alias("staging_time_bins"),
+        count_if(F.col("rows") > 1).alias("repeated_keys"),
+        *[F.coalesce(F.sum(f"null_{c}"), F.lit(0)).cast("long").alias(f"null_{c}") for c in STAGING_NOT_NULL],
+    )
+    statuses = staging.agg(
+        F.count_distinct(F.when(~F.col("status").isin(ACCEPTED_STATUSES), F.col("status")))
+        .alias("unaccepted_statuses")
+    )
+    return _one_row_join(per_key, statuses)
 
 
-def check_suite(staging: DataFrame, station_mart: DataFrame, hourly_mart: DataFrame) -> DataFrame:
-    """The 29 declared checks as (model, check, failures)."""
-    staging_rows = _table_checks(
-        staging, STAGING, STAGING_NOT_NULL, None,
-        [
-            ("accepted_values:status", F.count_distinct(
-                F.when(~F.col("status").isin(ACCEPTED_STATUSES), F.col("status")))),
-        ],
+def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
+    return left.withColumn("_k", F.lit(1)).join(F.broadcast(right.withColumn("_k", F.lit(1))), "_k").drop("_k")
+
+
+def _mart_summary(df: DataFrame, not_null: list[str], rates: list[str],
+                  extra: list[tuple[str, Column]]) -> DataFrame:
+    return df.agg(
+        *[count_if(F.col(c).isNull()).alias(f"null_{c}") for c in not_null],
+        count_if(_invalid_rate(rates)).alias("invalid_rates"),
+        *[expr.alias(name) for name, expr in extra],
     )
-    station_rows = _table_checks(
-        station_mart, STATION, STATION_NOT_NULL, STATION_RATES,
+
+
+def check_suite(staging: DataFrame, station_mart: DataFrame, hourly_mart: DataFrame) -> DataFrame:
+    """The 29 declared checks as (model, check, failures).
+
+    Staging is read once for its key-level figures (plus the status column);
+    the marts, one row per station or hour, are each read once.
+    """
+    stg = staging_summary(staging)
+    station = _mart_summary(
+        station_mart, STATION_NOT_NULL, STATION_RATES,
         [
-            ("accepted_values:rebalancing_priority_level", F.count_distinct(
+            ("unaccepted_levels", F.count_distinct(
                 F.when(~F.col("rebalancing_priority_level").isin(PRIORITY_LEVELS),
                        F.col("rebalancing_priority_level")))),
+            ("mart_rows", F.sum("total_observations").cast("long")),
         ],
     )
-    hourly_rows = _table_checks(hourly_mart, HOURLY, HOURLY_NOT_NULL, HOURLY_RATES, [])
-    parts = [
-        staging_rows,
-        _count_rows(check_unique_key(staging), STAGING, "unique_key:station_id,time_bin"),
-        station_rows,
-        _count_rows(
-            station_mart.filter(F.col("station_id").isNotNull()).groupBy("station_id")
-            .count().filter(F.col("count") > 1),
-            STATION, "unique:station_id"),
-        _count_rows(reconcile_rows(staging, station_mart), STATION, "reconcile:total_observations"),
-        hourly_rows,
-        _count_rows(
-            hourly_mart.filter(F.col("hour_start_utc").isNotNull()).groupBy("hour_start_utc")
-            .count().filter(F.col("count") > 1),
-            HOURLY, "unique:hour_start_utc"),
-        _count_rows(reconcile_bins(staging, hourly_mart), HOURLY, "reconcile:time_bins_observed"),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    hourly = _mart_summary(
+        hourly_mart, HOURLY_NOT_NULL, HOURLY_RATES,
+        [("mart_time_bins", F.sum("time_bins_observed").cast("long"))],
+    )
+    repeated_station = (
+        station_mart.filter(F.col("station_id").isNotNull()).groupBy("station_id").count()
+        .agg(count_if(F.col("count") > 1).alias("repeated_station_ids"))
+    )
+    repeated_hour = (
+        hourly_mart.filter(F.col("hour_start_utc").isNotNull()).groupBy("hour_start_utc").count()
+        .agg(count_if(F.col("count") > 1).alias("repeated_hours"))
+    )
+    s = stg.select(*[F.col(c).alias(f"s_{c}") for c in stg.columns])
+    m = station.select(*[F.col(c).alias(f"m_{c}") for c in station.columns])
+    h = hourly.select(*[F.col(c).alias(f"h_{c}") for c in hourly.columns])
+    one = _one_row_join(_one_row_join(_one_row_join(_one_row_join(s, m), h), repeated_station), repeated_hour)
+
+    def differs(a: str, b: str) -> Column:
+        return F.when(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)), 1).otherwise(0)
+
+    rows = (
+        [_row(STAGING, f"not_null:{c}", F.col(f"s_null_{c}")) for c in STAGING_NOT_NULL]
+        + [
+            _row(STAGING, "accepted_values:status", F.col("s_unaccepted_statuses")),
+            _row(STAGING, "unique_key:station_id,time_bin", F.col("s_repeated_keys")),
+        ]
+        + [_row(STATION, f"not_null:{c}", F.col(f"m_null_{c}")) for c in STATION_NOT_NULL]
+        + [
+            _row(STATION, "unique:station_id", F.col("repeated_station_ids")),
+            _row(STATION, "accepted_values:rebalancing_priority_level", F.col("m_unaccepted_levels")),
+            _row(STATION, "valid_rates:" + ",".join(STATION_RATES), F.col("m_invalid_rates")),
+            _row(STATION, "reconcile:total_observations", differs("s_staging_rows", "m_mart_rows")),
+        ]
+        + [_row(HOURLY, f"not_null:{c}", F.col(f"h_null_{c}")) for c in HOURLY_NOT_NULL]
+        + [
+            _row(HOURLY, "unique:hour_start_utc", F.col("repeated_hours")),
+            _row(HOURLY, "valid_rates:" + ",".join(HOURLY_RATES), F.col("h_invalid_rates")),
+            _row(HOURLY, "reconcile:time_bins_observed", differs("s_staging_time_bins", "h_mart_time_bins")),
+        ]
+    )
+    return _explode_rows(one, rows)
 
 
 class ChecksFailed(AssertionError):

@@ -9,11 +9,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dockpulse.functions import expressions as X
-from dockpulse.schema import ACCEPTED_STATUSES, KEY_COLUMNS, RAW_COLUMNS
+from dockpulse.schema import ACCEPTED_STATUSES, KEY_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 
 NON_KEY = [c for c in RAW_COLUMNS if c not in ("station_id", "ts_utc", "tbin_utc")]
+ISSUE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("issues", T.ArrayType(T.StringType()))])
 ISSUE_CODES = [
     "missing_key", "missing_value", "negative_count", "over_capacity",
     "inconsistent_total", "unexpected_status", "repeated_key",
@@ -96,15 +98,22 @@ def split_by_issues(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine
 
 
-def write_clean_and_quarantine(raw: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write issue-free rows and quarantined rows to two Parquet tables.
-
-    The flagged rows are checkpointed once so both writes read the same
-    result without recomputing the join.
+def write_clean_and_quarantine(raw: DataFrame, path: str) -> tuple[str, str]:
+    """Write every raw row once, split by whether it has issues, in a
+    single pass: ``<path>/quarantined=false`` is the clean table and
+    ``<path>/quarantined=true`` the quarantine (with ``issues``).  Returns
+    the two table paths.
     """
-    flagged = with_issues(raw).checkpoint()
-    flagged.filter(F.size("issues") == 0).select(*RAW_COLUMNS).write.mode("overwrite").parquet(clean_path)
-    flagged.filter(F.size("issues") > 0).write.mode("overwrite").parquet(quarantine_path)
+    (
+        with_issues(raw).withColumn("quarantined", F.size("issues") > 0)
+        .write.mode("overwrite").partitionBy("quarantined").parquet(path)
+    )
+    return f"{path}/quarantined=false", f"{path}/quarantined=true"
+
+
+def read_clean(spark, path: str) -> DataFrame:
+    """The clean table written by :func:`write_clean_and_quarantine`."""
+    return spark.read.parquet(path).select(*RAW_COLUMNS)
 
 
 def exact_duplicate_rows(raw: DataFrame) -> DataFrame:

@@ -163,8 +163,10 @@ def upsert_live_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def row_issue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined rows; clean and quarantine tables are written too."""
     root = run_dir(spark, "issues")
-    quality.write_clean_and_quarantine(raw(spark, tables_dir), f"{root}/clean", f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine")
+    _, quarantine = quality.write_clean_and_quarantine(raw(spark, tables_dir), f"{root}/rows")
+    if not landing.path_exists(spark, quarantine):
+        return spark.createDataFrame([], quality.ISSUE_SCHEMA)
+    return spark.read.schema(quality.ISSUE_SCHEMA).parquet(quarantine)
 
 
 def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

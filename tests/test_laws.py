@@ -39,11 +39,16 @@ def test_upsert_replaces_keys_and_is_idempotent(spark, odd_dir):
     assert once.join(live_keys, KEY_COLUMNS, "left_anti").exceptAll(untouched).count() == 0
 
 
-def test_issue_split_conserves_rows(spark, odd_dir):
+def test_issue_split_conserves_rows(spark, odd_dir, tmp_path):
     raw = jobs.raw(spark, odd_dir)
     clean, quarantine = quality.split_by_issues(raw)
     assert clean.count() + quarantine.count() == raw.count()
     assert clean.unionByName(quarantine.select(*RAW_COLUMNS)).exceptAll(raw).count() == 0
+    clean_path, quarantine_path = quality.write_clean_and_quarantine(raw, str(tmp_path / "rows"))
+    stored_clean = quality.read_clean(spark, clean_path)
+    stored_q = spark.read.parquet(quarantine_path)
+    assert stored_clean.count() == clean.count() and stored_q.count() == quarantine.count()
+    assert stored_clean.unionByName(stored_q.select(*RAW_COLUMNS)).exceptAll(raw).count() == 0
 
 
 def test_profile_files_and_schema(spark, odd_dir):
