@@ -312,13 +312,12 @@ def stream_state_changes(spark: SparkSession, source: str, root: str, checkpoint
 def stream_late_readings(spark: SparkSession, source: str, root: str, checkpoint: str,
                          files_per_batch: int | None = None) -> DataFrame:
     """Per UTC hour of arrival: readings, readings over five minutes and two
-    hours late, and the largest lag.  Arrival order makes ``received_at``
-    a sound watermark, so finished hours leave the state store."""
+    hours late, and the largest lag.  The state holds one small row per
+    arrival hour, so files delivered out of arrival order still count."""
     live = read_live(spark, source, files_per_batch)
     lag_us = F.unix_micros("received_at") - F.expr("ts_utc div 1000")
     counts = (
-        live.withWatermark("received_at", "2 hours")
-        .withColumn("_lag_us", lag_us)
+        live.withColumn("_lag_us", lag_us)
         .groupBy(F.date_trunc("hour", "received_at").alias("received_hour"))
         .agg(
             F.count(F.lit(1)).alias("readings"),
