@@ -267,14 +267,39 @@ def state_changes(bin_states: DataFrame) -> DataFrame:
     )
 
 
+def merge_into_partitions(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
+                          partition: str) -> None:
+    """Replace rows by key in a partitioned Parquet table, rewriting only the
+    partitions the updates touch (dynamic partition overwrite).
+
+    The merged partitions are checkpointed before the write, cutting their
+    lineage from the files being replaced; replacing by key makes a replayed
+    batch harmless.
+    """
+    updates = updates.checkpoint()
+    touched = [r[0] for r in updates.select(partition).distinct().collect()]
+    if not touched:
+        return
+    merged = updates
+    if path_exists(spark, path):
+        current = spark.read.parquet(path).filter(F.col(partition).isin(touched))
+        merged = replace_by_key(current, updates.select(*current.columns), keys)
+    (
+        merged.checkpoint()
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition).parquet(path)
+    )
+
+
 def stream_state_changes(spark: SparkSession, source: str, root: str, checkpoint: str,
                          files_per_batch: int | None = None) -> DataFrame:
     """Alert feed of station state changes in event-time order.
 
     The state store keeps the earliest reading per (station, bin); each
-    batch merges updated bins into the stored bin states and recomputes the
-    changes of the stations it touched, so late readings land where they
-    belong.
+    batch merges the updated bins into a bin-state table partitioned by bin
+    date, rewriting only the dates it touches (late readings touch an older
+    date).  Changes are read off that table with a window per station over
+    one row per bin, so late readings land where they belong.
     """
     live = read_live(spark, source, files_per_batch).select(*RAW_COLUMNS)
     firsts = (
@@ -292,21 +317,17 @@ def stream_state_changes(spark: SparkSession, source: str, root: str, checkpoint
         _state_of(X.is_closed("_r.status"), X.is_empty("_r.status", "_r.bikes"),
                   X.is_full("_r.status", "_r.bikes", "_r.capacity"), F.col("_r.status")).alias("state"),
     )
-    table = VersionedTable(spark, f"{root}/bin_states", _schema_of(states))
-    changes = VersionedTable(spark, f"{root}/changes",
-                             "station_id bigint, time_bin timestamp, previous_state string, state string")
+    table = f"{root}/bin_states"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        merged = replace_by_key(table.read(before=batch_id), batch, ["station_id", "tbin_utc"])
-        table.write(merged, batch_id)
-        stored = table.read()
-        touched = batch.select("station_id").distinct()
-        fresh = state_changes(stored.join(touched, "station_id", "left_semi"))
-        kept = changes.read(before=batch_id).join(touched, "station_id", "left_anti")
-        changes.write(kept.unionByName(fresh), batch_id)
+        dated = batch.withColumn("bin_date", F.to_date(F.expr("timestamp_micros(tbin_utc div 1000)")))
+        merge_into_partitions(spark, table, dated, ["station_id", "tbin_utc"], "bin_date")
 
     run_until_caught_up(states.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint)
-    return changes.read()
+    if not path_exists(spark, table):
+        return spark.createDataFrame(
+            [], "station_id bigint, time_bin timestamp, previous_state string, state string")
+    return state_changes(spark.read.parquet(table))
 
 
 def stream_late_readings(spark: SparkSession, source: str, root: str, checkpoint: str,
