@@ -115,31 +115,34 @@ def check_hourly_rates(hourly_mart: DataFrame) -> DataFrame:
     return hourly_mart.filter(_invalid_rate(HOURLY_RATES)).select("hour_start_utc", *HOURLY_RATES)
 
 
-def _reconcile(left: DataFrame, right: DataFrame, a: str, b: str) -> DataFrame:
-    """Both one-row totals side by side; a row only when both are set and differ.
+def _reconcile(left: DataFrame, right: DataFrame, a: str, b: str, strict: bool) -> DataFrame:
+    """Both one-row totals side by side; a row only when they differ.
 
-    Each side is a single global aggregate, so the pairing is a join of
-    two one-row tables on a constant key.
+    By default a NULL total (an empty mart) passes, as a comparison with
+    NULL is not true; ``strict`` compares NULL-safely, so an empty mart
+    fails.  Each side is a single global aggregate, so the pairing is a join
+    of two one-row tables on a constant key.
     """
     pair = left.withColumn("_k", F.lit(1)).join(right.withColumn("_k", F.lit(1)), "_k")
-    return pair.filter(F.col(a) != F.col(b)).select(a, b)
+    differs = ~F.col(a).eqNullSafe(F.col(b)) if strict else F.col(a) != F.col(b)
+    return pair.filter(differs).select(a, b)
 
 
-def reconcile_rows(staging: DataFrame, station_mart: DataFrame) -> DataFrame:
+def reconcile_rows(staging: DataFrame, station_mart: DataFrame, strict: bool = False) -> DataFrame:
     """Staging row count against the mart's summed total observations."""
     return _reconcile(
         staging.agg(F.count(F.lit(1)).alias("staging_rows")),
         station_mart.agg(F.sum("total_observations").cast("long").alias("mart_rows")),
-        "staging_rows", "mart_rows",
+        "staging_rows", "mart_rows", strict,
     )
 
 
-def reconcile_bins(staging: DataFrame, hourly_mart: DataFrame) -> DataFrame:
+def reconcile_bins(staging: DataFrame, hourly_mart: DataFrame, strict: bool = False) -> DataFrame:
     """Distinct staging bins against the hourly mart's summed bins."""
     return _reconcile(
         staging.agg(F.count_distinct("time_bin").alias("staging_time_bins")),
         hourly_mart.agg(F.sum("time_bins_observed").cast("long").alias("mart_time_bins")),
-        "staging_time_bins", "mart_time_bins",
+        "staging_time_bins", "mart_time_bins", strict,
     )
 
 

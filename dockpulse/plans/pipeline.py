@@ -10,7 +10,7 @@ after any stop reaches the same tables without landing or loading twice.
 from __future__ import annotations
 
 import posixpath
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ from dockpulse.session import use_utc
 from dockpulse.sources.snapshots import read_raw_snapshots, read_snapshots
 
 REPORT_SCHEMA = "layer string, row_count bigint"
+# The binary file source holds a whole file in one value, capped at 2 GiB.
+MAX_BINARY_BYTES = 2**31 - 1
 
 
 class LandingRefused(RuntimeError):
@@ -37,7 +39,6 @@ class RunLayout:
     raw_table: str
     source_label: str = "city-feed"
     overwrite: bool = False
-    mart_tables: dict[str, str] = field(default_factory=dict)
 
     @property
     def landing(self) -> str:
@@ -64,6 +65,12 @@ def source_digest(spark: SparkSession, source: str) -> DataFrame:
     files, of their sorted (path, digest) list.  One row, computed on the
     executors that read the bytes."""
     files = spark.read.format("binaryFile").load(source)
+    too_large = files.filter(F.col("length") > MAX_BINARY_BYTES).select("path").limit(5).collect()
+    if too_large:
+        raise ValueError(
+            "files above the 2 GiB limit of one binary value cannot be hashed whole: "
+            + ", ".join(r["path"] for r in too_large)
+        )
     per_file = files.select(
         F.col("path"), F.sha2("content", 256).alias("sha")
     )

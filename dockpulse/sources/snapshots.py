@@ -49,3 +49,15 @@ def read_raw_snapshots(spark: SparkSession, path: str) -> DataFrame:
     if df.isEmpty():
         raise SourceContractError(f"source has no rows: {path}")
     return df
+
+
+def validate_source(spark: SparkSession, path: str) -> dict:
+    """Validate a snapshot source and report its path, rows and columns
+    (extra columns included).  Raises on a missing path, missing columns or
+    no rows; the row count reads Parquet footers, no column data."""
+    df = spark.read.parquet(path)
+    select_raw(df)
+    rows = df.count()
+    if rows == 0:
+        raise SourceContractError(f"source has no rows: {path}")
+    return {"path": path, "rows": rows, "columns": len(df.columns)}

@@ -126,3 +126,29 @@ def test_nanoseconds_truncate_exactly(spark):
     rows = [(1764633649123456999, 1764633600000000000, 1, 1, 2, 1, 0, "OK", 1.0, 1.0, "S", 1.0, 0.0, 1.0)]
     r = staging_snapshots(spark.createDataFrame(rows, RAW_SCHEMA)).first()
     assert r["observed_at"].isoformat() == "2025-12-02T00:00:49.123456"
+
+
+def test_reconciliation_empty_mart_passes_unless_strict(panel):
+    stg = staging_snapshots(panel)
+    station = marts.station_performance(stg)
+    hourly = marts.network_hourly(stg)
+    assert checks.reconcile_rows(stg, station).count() == 0
+    assert checks.reconcile_rows(stg, station.limit(0)).count() == 0
+    assert checks.reconcile_rows(stg, station.limit(0), strict=True).count() == 1
+    assert checks.reconcile_rows(stg, station.filter("station_id != 1")).first()["mart_rows"] == 9
+    assert checks.reconcile_bins(stg, hourly.limit(0), strict=True).count() == 1
+    assert checks.reconcile_bins(stg, hourly.filter("time_bins_observed = 2")).count() == 1
+
+
+def test_checks_report_damaged_marts(panel):
+    from pyspark.sql import functions as F
+    stg = staging_snapshots(panel)
+    station = marts.station_performance(stg)
+    damaged = station.withColumn("empty_rate", F.when(F.col("station_id") == 1, 1.2).otherwise(F.col("empty_rate")))
+    assert [r["station_id"] for r in checks.check_station_rates(damaged).collect()] == [1]
+    doubled = station.unionByName(station.filter("station_id = 2"))
+    assert [(r["value"], r["n"]) for r in checks.check_unique(doubled, marts.network_hourly(stg)).collect()] == [("2", 2)]
+    report = {(r["model"], r["check"]): r["failures"]
+              for r in checks.check_suite(stg, doubled, marts.network_hourly(stg)).collect()}
+    assert report[("station_performance", "unique:station_id")] == 1
+    assert report[("station_performance", "reconcile:total_observations")] == 1
