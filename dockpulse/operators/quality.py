@@ -22,6 +22,15 @@ ISSUE_CODES = [
 ]
 
 
+def null_last(columns: list[str]) -> list[F.Column]:
+    """Struct fields ordering each column with NULL after any value, so a
+    min over the struct breaks ties the same way whatever the engine."""
+    out = []
+    for c in columns:
+        out += [F.col(c).isNull().alias(f"_{c}_null"), F.col(c)]
+    return out
+
+
 def _has_key() -> F.Column:
     return F.col("station_id").isNotNull() & F.col("tbin_utc").isNotNull()
 
@@ -40,7 +49,7 @@ def clean_snapshots(raw: DataFrame) -> DataFrame:
         raw.filter(_has_key())
         .groupBy(*KEY_COLUMNS)
         .agg(F.min(F.struct(
-            F.col("ts_utc").isNull().alias("_ts_null"), "ts_utc", *others
+            F.col("ts_utc").isNull().alias("_ts_null"), "ts_utc", *null_last(others)
         )).alias("_r"))
     )
     return chosen.select(

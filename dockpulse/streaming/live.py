@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from dockpulse.functions import expressions as X
 from dockpulse.operators import marts, profiling
 from dockpulse.operators.staging import STAGING_COLUMNS, staging_snapshots
+from dockpulse.operators.quality import null_last
 from dockpulse.plans.landing import landing_actions, manifest_after, path_exists
 from dockpulse.schema import LIVE_SCHEMA, RAW_COLUMNS
 from dockpulse.session import use_utc
@@ -125,8 +126,8 @@ def stream_dedup_readings(spark: SparkSession, source: str, output: str, checkpo
 
     def earliest(df: DataFrame) -> DataFrame:
         return df.groupBy(*IDENTITY, "bin_date").agg(
-            F.min(F.struct("received_at", *others)).alias("_r")
-        ).select(*IDENTITY, "_r.*", "bin_date")
+            F.min(F.struct("received_at", *null_last(others))).alias("_r")
+        ).select(*IDENTITY, *[F.col(f"_r.{c}") for c in others + ["received_at"]], "bin_date")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in IDENTITY]))
