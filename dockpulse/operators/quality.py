@@ -167,3 +167,32 @@ def merge_into_table(spark, path: str, live: DataFrame) -> DataFrame:
     merged = upsert_live_readings(spark.read.parquet(path), live).checkpoint()
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def feed_agreement(snapshots: DataFrame, live: DataFrame) -> DataFrame:
+    """How the live feed agrees with the snapshot panel where both report
+    the same station and bin: per UTC hour of the bin, the pairs compared,
+    pairs whose state (empty, full, closed, open, other) agrees, and the
+    mean absolute difference in bikes.
+
+    Each side first keeps its earliest reading per (station, bin), so the
+    join is one-to-one on the key and a repeated key cannot fan out.
+    """
+    def states(df: DataFrame, prefix: str) -> DataFrame:
+        clean = clean_snapshots(df.select(*RAW_COLUMNS))
+        state = (
+            F.when(X.is_closed(), F.lit("closed"))
+            .when(X.is_empty(), F.lit("empty"))
+            .when(X.is_full(), F.lit("full"))
+            .when(X.is_ok(), F.lit("open"))
+            .otherwise(F.lit("other"))
+        )
+        return clean.select(*KEY_COLUMNS, state.alias(f"{prefix}_state"), F.col("bikes").alias(f"{prefix}_bikes"))
+
+    pairs = states(snapshots, "s").join(states(live, "l"), KEY_COLUMNS)
+    hour = F.date_trunc("hour", F.expr("timestamp_micros(tbin_utc div 1000)"))
+    return pairs.groupBy(hour.alias("hour_start_utc")).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        X.count_if(F.col("s_state") == F.col("l_state")).alias("same_state"),
+        F.avg(F.abs(F.col("s_bikes") - F.col("l_bikes"))).alias("mean_abs_bike_difference"),
+    ).withColumn("agreement_rate", X.safe_ratio("same_state", "pairs"))

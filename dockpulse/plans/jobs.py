@@ -261,6 +261,15 @@ def rolling_station_issue_rate(spark: SparkSession, tables_dir: str) -> DataFram
     return history.rolling_station_issue_rate(history.station_daily_summary(staging(spark, tables_dir)))
 
 
+def station_rebalancing_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    episodes = history.empty_full_episodes(_staging(quality.clean_snapshots(raw(spark, tables_dir))))
+    return history.station_rebalancing_windows(episodes)
+
+
+def feed_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.feed_agreement(raw(spark, tables_dir), live_rows(spark, tables_dir))
+
+
 def station_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.station_hour_profile(staging(spark, tables_dir))
 
