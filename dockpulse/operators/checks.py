@@ -160,26 +160,25 @@ def _explode_rows(df: DataFrame, rows: list[Column]) -> DataFrame:
 def staging_summary(staging: DataFrame) -> DataFrame:
     """Every staging-side figure of the suite in one row.
 
-    One aggregate by (station_id, time_bin) carries row counts and NULL
-    counts per key, so the not-null checks, the repeated-key check and both
-    reconciliation totals come from a single scan and a shuffle of per-key
-    partials.  Distinct unaccepted statuses need only the status column.
+    Row counts, NULL counts and distinct unaccepted statuses are one global
+    aggregate; the repeated-key check and the distinct bin count need only
+    the (station_id, time_bin) keys with their row counts, combined map-side
+    before the shuffle.
     """
-    keys = staging.groupBy("station_id", "time_bin").agg(
-        F.count(F.lit(1)).alias("rows"),
+    rows = staging.agg(
+        F.count(F.lit(1)).alias("staging_rows"),
         *[count_if(F.col(c).isNull()).alias(f"null_{c}") for c in STAGING_NOT_NULL],
-    )
-    per_key = keys.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("staging_rows"),
-        F.count_distinct("time_bin").alias("staging_time_bins"),
-        count_if(F.col("rows") > 1).alias("repeated_keys"),
-        *[F.coalesce(F.sum(f"null_{c}"), F.lit(0)).cast("long").alias(f"null_{c}") for c in STAGING_NOT_NULL],
-    )
-    statuses = staging.agg(
         F.count_distinct(F.when(~F.col("status").isin(ACCEPTED_STATUSES), F.col("status")))
-        .alias("unaccepted_statuses")
+        .alias("unaccepted_statuses"),
+    )
+    keys = (
+        staging.groupBy("station_id", "time_bin").agg(F.count(F.lit(1)).alias("rows"))
+        .agg(
+            count_if(F.col("rows") > 1).alias("repeated_keys"),
+            F.count_distinct("time_bin").alias("staging_time_bins"),
+        )
     )
-    return _one_row_join(per_key, statuses)
+    return _one_row_join(rows, keys)
 
 
 def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:

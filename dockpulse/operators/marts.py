@@ -10,8 +10,9 @@ Plan shape, chosen for very large inputs with a hot station:
   hash-aggregates by (station, name, latitude, longitude) -- a small set,
   since attributes rarely change -- and resolves the latest values on that
   reduced table.
-* Exact distinct stations per bin come from a (bin, station) aggregate,
-  then per bin, then per hour; each step shrinks the data.
+* Per-bin measures are sums, combined map-side into one row per bin and
+  task; only the bare (bin, station) keys are shuffled for the exact
+  distinct station count.  Hours are then built from the per-bin rows.
 """
 
 from __future__ import annotations
@@ -190,48 +191,57 @@ def latest_station_attributes(staging: DataFrame) -> DataFrame:
     )
 
 
-def bin_station_partials(staging: DataFrame) -> DataFrame:
-    """Per (bin, station) partial counts, supply and weather sums.
+def bin_measures(staging: DataFrame) -> DataFrame:
+    """Per-bin row counts by state, trusted supply and weather sums.
 
-    ``rows`` keeps the multiplicity of the (station, bin) key, so the same
-    table also answers the repeated-key checks.
+    Every measure is a sum, so each task ships one partial row per bin to
+    the shuffle however many stations and repeats the bin holds.
     """
     trusted = X.trusted()
     aggs = [
-        F.count(F.lit(1)).alias("rows"),
-        X.count_if(X.is_ok()).alias("operational"),
-        X.count_if(F.col("is_closed")).alias("closed"),
-        X.count_if(F.col("is_empty")).alias("empty"),
-        X.count_if(F.col("is_full")).alias("full"),
-        X.sum_when(trusted, "available_bikes").alias("bikes"),
-        X.sum_when(trusted, "available_docks").alias("docks"),
+        X.count_if(X.is_ok()).alias("operational_stations"),
+        X.count_if(F.col("is_closed")).alias("closed_stations"),
+        X.count_if(F.col("is_empty")).alias("empty_stations"),
+        X.count_if(F.col("is_full")).alias("full_stations"),
+        X.sum_when(trusted, "available_bikes").alias("network_available_bikes"),
+        X.sum_when(trusted, "available_docks").alias("network_available_docks"),
     ]
     for c in ("temperature_c", "precipitation_mm", "wind_speed_mps"):
         aggs += [F.sum(c).alias(f"{c}_sum"), F.count(c).alias(f"{c}_n")]
-    return staging.groupBy("time_bin", "station_id").agg(*aggs)
+    return staging.groupBy("time_bin").agg(*aggs)
 
 
-def bin_metrics_from_partials(partials: DataFrame) -> DataFrame:
-    weather = [
-        F.try_divide(F.sum(f"{c}_sum"), F.sum(f"{c}_n").cast("double")).alias(c)
-        for c in ("temperature_c", "precipitation_mm", "wind_speed_mps")
-    ]
-    return partials.groupBy("time_bin").agg(
-        F.count("station_id").alias("observed_stations"),
-        F.sum("operational").cast("long").alias("operational_stations"),
-        F.sum("closed").cast("long").alias("closed_stations"),
-        F.sum("empty").cast("long").alias("empty_stations"),
-        F.sum("full").cast("long").alias("full_stations"),
-        F.sum("bikes").cast("long").alias("network_available_bikes"),
-        F.sum("docks").cast("long").alias("network_available_docks"),
-        *weather,
+def bin_observed_stations(staging: DataFrame) -> DataFrame:
+    """Exact distinct stations per bin.  Only the (bin, station) keys are
+    shuffled, de-duplicated map-side first."""
+    return (
+        staging.select("time_bin", "station_id").filter(F.col("station_id").isNotNull())
+        .distinct()
+        .groupBy("time_bin").agg(F.count(F.lit(1)).alias("observed_stations"))
+    )
+
+
+def bins_from_parts(measures: DataFrame, observed: DataFrame) -> DataFrame:
+    """Bin metrics from per-bin measures and distinct station counts (a bin
+    whose rows all lack a station observes 0 stations)."""
+    joined = measures.alias("m").join(
+        observed.alias("o"), F.col("m.time_bin").eqNullSafe(F.col("o.time_bin")), "left"
+    )
+    return joined.select(
+        F.col("m.time_bin").alias("time_bin"),
+        F.coalesce(F.col("o.observed_stations"), F.lit(0)).cast("long").alias("observed_stations"),
+        *[F.col(f"m.{c}").cast("long").alias(c) for c in (
+            "operational_stations", "closed_stations", "empty_stations", "full_stations",
+            "network_available_bikes", "network_available_docks")],
+        *[F.try_divide(F.col(f"m.{c}_sum"), F.col(f"m.{c}_n").cast("double")).alias(c)
+          for c in ("temperature_c", "precipitation_mm", "wind_speed_mps")],
     )
 
 
 def bin_metrics(staging: DataFrame) -> DataFrame:
     """Per five-minute bin: stations observed (exact distinct), row counts
     by state, trusted bike and dock supply, mean weather."""
-    return bin_metrics_from_partials(bin_station_partials(staging))
+    return bins_from_parts(bin_measures(staging), bin_observed_stations(staging))
 
 
 def network_hourly_from_bins(bins: DataFrame) -> DataFrame:

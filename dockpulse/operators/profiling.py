@@ -130,53 +130,46 @@ def profile_rule_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def _scorecard_key_partials(raw: DataFrame) -> DataFrame:
-    """Per-key rule counters; a single aggregate feeds the whole scorecard."""
-    missing_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in ("station_id", "ts_utc", "tbin_utc")])
-    missing_value = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in NON_KEY_COLUMNS])
-    return raw.groupBy(*KEY_COLUMNS).agg(
-        F.count(F.lit(1)).alias("rows"),
-        X.count_if(missing_key).alias("missing_key"),
-        X.count_if(missing_value).alias("missing_value"),
-        X.count_if(X.negative_count()).alias("negative"),
-        X.count_if(X.over_capacity()).alias("over"),
-        X.count_if(X.inconsistent_total()).alias("inconsistent"),
-        X.count_if(X.is_closed()).alias("closed"),
-        X.count_if(F.col("status").isNotNull() & ~F.col("status").isin(ACCEPTED_STATUSES)).alias("unexpected"),
-    )
+def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Columns of two one-row aggregates side by side (a broadcast join on a
+    constant key; each side is a single row)."""
+    return left.withColumn("_k", F.lit(1)).join(
+        F.broadcast(right.withColumn("_k", F.lit(1))), "_k"
+    ).drop("_k")
 
 
-def scorecard_from_key_partials(keys: DataFrame) -> DataFrame:
-    """Finish the scorecard from per-key counters (also used by streams)."""
-    def total(c: str):
-        return F.coalesce(F.sum(c), F.lit(0)).cast("long")
+def raw_quality_scorecard(raw: DataFrame) -> DataFrame:
+    """One-row raw quality scorecard: totals, distinct keys, missing
+    values, rule violations, unexpected statuses and surplus duplicates.
 
-    return keys.agg(
-        total("rows").alias("total_rows"),
+    Rule counters are one global aggregate (a single partial row per task).
+    The distinct figures come from the (station, bin) keys alone, which are
+    de-duplicated map-side before they are shuffled; surplus duplicate rows
+    are total rows minus distinct keys (NULL keys grouping together).
+    """
+    missing_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in ("station_id", "ts_utc", "tbin_utc")])
+    missing_value = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in NON_KEY_COLUMNS])
+    counters = raw.agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        X.count_if(missing_key).alias("missing_key_values"),
+        X.count_if(missing_value).alias("rows_with_missing_values"),
+        X.count_if(X.negative_count()).alias("rows_with_negative_counts"),
+        X.count_if(X.over_capacity()).alias("bikes_exceeding_capacity"),
+        X.count_if(X.inconsistent_total()).alias("inconsistent_bike_totals"),
+        X.count_if(X.is_closed()).alias("closed_station_observations"),
+        X.count_if(F.col("status").isNotNull() & ~F.col("status").isin(ACCEPTED_STATUSES))
+        .alias("unexpected_status_values"),
+    )
+    keys = raw.select(*KEY_COLUMNS).distinct().agg(
+        F.count(F.lit(1)).alias("_distinct_keys"),
         F.count_distinct("station_id").alias("unique_stations"),
         F.count_distinct("tbin_utc").alias("unique_time_bins"),
-        total("missing_key").alias("missing_key_values"),
-        total("missing_value").alias("rows_with_missing_values"),
-        total("negative").alias("rows_with_negative_counts"),
-        total("over").alias("bikes_exceeding_capacity"),
-        total("inconsistent").alias("inconsistent_bike_totals"),
-        total("closed").alias("closed_station_observations"),
-        total("unexpected").alias("unexpected_status_values"),
-        F.coalesce(F.sum(F.when(F.col("rows") > 1, F.col("rows") - 1)), F.lit(0))
-        .cast("long").alias("duplicate_rows"),
+    )
+    return _one_row_join(counters, keys).withColumn(
+        "duplicate_rows", (F.col("total_rows") - F.col("_distinct_keys")).cast("long")
     ).select(*SCORECARD_COLUMNS)
 
 
-def raw_quality_scorecard(raw: DataFrame) -> DataFrame:
-    """One-row raw quality scorecard: totals, distinct keys, missing
-    values, rule violations, unexpected statuses and surplus duplicates."""
-    return scorecard_from_key_partials(_scorecard_key_partials(raw))
-
-
-def key_scorecard_partials(raw: DataFrame) -> DataFrame:
-    return _scorecard_key_partials(raw)
-
-
 def profile_report(spark: SparkSession, path: str, raw: DataFrame) -> DataFrame:
     """The whole profile as (section, item, value) text rows: file facts,
     schema, coverage, status counts, missing values, duplicate keys and

@@ -179,36 +179,6 @@ def stream_station_performance(spark: SparkSession, source: str, root: str, chec
     return marts.station_mart_from_partials(table.read())
 
 
-def _bin_measures(staging: DataFrame) -> DataFrame:
-    trusted = X.trusted()
-    aggs = [
-        X.count_if(X.is_ok()).alias("operational_stations"),
-        X.count_if(F.col("is_closed")).alias("closed_stations"),
-        X.count_if(F.col("is_empty")).alias("empty_stations"),
-        X.count_if(F.col("is_full")).alias("full_stations"),
-        X.sum_when(trusted, "available_bikes").alias("network_available_bikes"),
-        X.sum_when(trusted, "available_docks").alias("network_available_docks"),
-    ]
-    for c in ("temperature_c", "precipitation_mm", "wind_speed_mps"):
-        aggs += [F.sum(c).alias(f"{c}_sum"), F.count(c).alias(f"{c}_n")]
-    return staging.groupBy("time_bin").agg(*aggs)
-
-
-def _bins_from_parts(measures: DataFrame, observed: DataFrame) -> DataFrame:
-    joined = measures.alias("l").join(
-        observed.alias("r"), F.col("l.time_bin").eqNullSafe(F.col("r.time_bin")), "left"
-    )
-    return joined.select(
-        F.col("l.time_bin").alias("time_bin"),
-        F.coalesce(F.col("r.observed_stations"), F.lit(0)).cast("long").alias("observed_stations"),
-        *[F.col(f"l.{c}").cast("long").alias(c) for c in (
-            "operational_stations", "closed_stations", "empty_stations", "full_stations",
-            "network_available_bikes", "network_available_docks")],
-        *[F.try_divide(F.col(f"l.{c}_sum"), F.col(f"l.{c}_n").cast("double")).alias(c)
-          for c in ("temperature_c", "precipitation_mm", "wind_speed_mps")],
-    )
-
-
 def stream_network_hourly(spark: SparkSession, source: str, root: str, checkpoint: str,
                           files_per_batch: int | None = None) -> DataFrame:
     """Keep the hourly mart current over the live feed, revising hours when
@@ -223,7 +193,7 @@ def stream_network_hourly(spark: SparkSession, source: str, root: str, checkpoin
     """
     live = read_live(spark, source, files_per_batch).select(*RAW_COLUMNS)
     staged = staging_snapshots(live)
-    measures = _bin_measures(staged)
+    measures = marts.bin_measures(staged)
     observed = (
         staged.select("time_bin", "station_id").filter(F.col("station_id").isNotNull())
         .dropDuplicates(["time_bin", "station_id"])
@@ -239,7 +209,7 @@ def stream_network_hourly(spark: SparkSession, source: str, root: str, checkpoin
         observed.writeStream.outputMode("update").foreachBatch(_merge_stream(o_table, ["time_bin"])),
         f"{checkpoint}/observed",
     )
-    bins = _bins_from_parts(m_table.read(), o_table.read())
+    bins = marts.bins_from_parts(m_table.read(), o_table.read())
     hourly = marts.network_hourly_from_bins(bins)
     hourly.write.mode("overwrite").parquet(f"{root}/hourly_mart")
     return spark.read.parquet(f"{root}/hourly_mart")

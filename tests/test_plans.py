@@ -14,6 +14,14 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_columns(plan: str) -> list[list[str]]:
+    """Sorted column names read by each Parquet scan of a plan."""
+    return [
+        sorted(re.sub(r"#\d+L?", "", c).strip() for c in cols.split(","))
+        for cols in re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
+    ]
+
+
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
 
@@ -33,9 +41,17 @@ def test_staging_is_one_scan_without_shuffle(spark, small_dir):
     assert plan.count("FileScan parquet") == 1
 
 
-@pytest.mark.parametrize("name", ["station_performance", "network_hourly", "raw_quality_scorecard"])
-def test_marts_scan_once(spark, small_dir, name):
-    assert plan_of(getattr(jobs, name)(spark, small_dir)).count("FileScan parquet") == 1
+def test_station_mart_scans_once(spark, small_dir):
+    assert plan_of(jobs.station_performance(spark, small_dir)).count("FileScan parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["network_hourly", "raw_quality_scorecard"])
+def test_distinct_counts_shuffle_only_keys(spark, small_dir, name):
+    # One scan feeds the map-side-combined measures; a second reads only the
+    # two key columns, which are all that is shuffled for exact distincts.
+    scans = scanned_columns(plan_of(getattr(jobs, name)(spark, small_dir)))
+    assert len(scans) == 2
+    assert ["station_id", "tbin_utc"] in scans
 
 
 def test_station_mart_hashes_raw_rows(spark, small_dir):
@@ -47,6 +63,4 @@ def test_station_mart_hashes_raw_rows(spark, small_dir):
 
 
 def test_scans_read_only_needed_columns(spark, small_dir):
-    plan = plan_of(jobs.missing_bin_runs(spark, small_dir))
-    schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
-    assert sorted(f.split(":")[0] for f in schema.split(",")) == ["station_id", "tbin_utc"]
+    assert scanned_columns(plan_of(jobs.missing_bin_runs(spark, small_dir))) == [["station_id", "tbin_utc"]]
