@@ -19,6 +19,7 @@ from dockpulse.operators.staging import staging_snapshots as _staging
 from dockpulse.plans import landing, pipeline
 from dockpulse.schema import RAW_COLUMNS
 from dockpulse.session import run_dir, table_path, use_utc
+from dockpulse.storage import path_exists
 from dockpulse.sources import deliveries as _deliveries
 from dockpulse.sources.snapshots import read_raw_snapshots as _read_raw
 from dockpulse.sources.snapshots import read_snapshots
@@ -164,7 +165,7 @@ def row_issue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined rows; clean and quarantine tables are written too."""
     root = run_dir(spark, "issues")
     _, quarantine = quality.write_clean_and_quarantine(raw(spark, tables_dir), f"{root}/rows")
-    if not landing.path_exists(spark, quarantine):
+    if not path_exists(spark, quarantine):
         return spark.createDataFrame([], quality.ISSUE_SCHEMA)
     return spark.read.schema(quality.ISSUE_SCHEMA).parquet(quarantine)
 

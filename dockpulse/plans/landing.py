@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockpulse.sources.deliveries import file_fingerprint, source_contract
+from dockpulse.storage import path_exists
 
 MANIFEST_COLUMNS = ["object_name", "source_sha256", "row_count", "source", "landed_at"]
 
@@ -102,18 +103,21 @@ def manifest_after(deliveries: DataFrame, manifest: DataFrame) -> DataFrame:
 def land_deliveries(spark: SparkSession, deliveries: DataFrame, manifest: DataFrame,
                     landing_dir: str) -> DataFrame:
     """Apply deliveries: write landed and replaced bytes under
-    ``<landing_dir>/data/source=<label>/``, then write the updated manifest
-    to ``<landing_dir>/manifest``.  Data is written before the manifest, so
-    an interrupted run leaves the manifest describing landed data only.
+    ``<landing_dir>/data/source=<label>/delivery_id=<id>/``, then write the
+    updated manifest to ``<landing_dir>/manifest``.  Data is written before
+    the manifest, so an interrupted run leaves the manifest describing
+    landed data only; each delivery's folder is overwritten, not appended
+    to, so redoing an interrupted run lands nothing twice.
 
-    Returns the per-delivery actions (as stored with the data write).
+    Returns the per-delivery actions.
     """
     actions = landing_actions(deliveries, manifest).checkpoint()
     landed = actions.filter(F.col("action").isin("landed", "replaced"))
     (
         landed.join(deliveries.select("delivery_id", "content"), "delivery_id")
-        .select("object_name", "delivery_id", "sha256", "delivered_at", "content", "source")
-        .write.mode("append").partitionBy("source").parquet(f"{landing_dir}/data")
+        .select("object_name", "sha256", "delivered_at", "content", "source", "delivery_id")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("source", "delivery_id").parquet(f"{landing_dir}/data")
     )
     after = manifest_after(deliveries, manifest).checkpoint()
     after.write.mode("overwrite").parquet(f"{landing_dir}/manifest")
@@ -130,14 +134,6 @@ def read_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the session's file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def load_once(spark: SparkSession, source: DataFrame, table: str, location: str) -> DataFrame:
     """Create ``table`` (stored at ``location``) from ``source`` only if the
     table does not exist; never replace or append.

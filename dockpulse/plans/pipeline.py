@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from dockpulse.operators import checks, marts
 from dockpulse.operators.staging import staging_snapshots
-from dockpulse.plans.landing import load_once, path_exists
+from dockpulse.plans.landing import load_once
+from dockpulse.storage import VersionedTable, path_exists
 from dockpulse.schema import RAW_COLUMNS
 from dockpulse.session import use_utc
 from dockpulse.sources.snapshots import read_raw_snapshots, read_snapshots
@@ -192,18 +193,22 @@ class IncrementalStationMart:
 
     It stores mergeable (station, attributes) partials; each increment adds
     its own partials and re-merges, so the mart equals a full rebuild over
-    all rows whatever the increments and their order.  Each version is
-    written to its own folder, so a failed step never leaves a half-written
-    table behind the current one.
+    all rows whatever the increments and their order.
+
+    Increment ``n`` writes its raw rows to ``raw/increment=n`` (overwrite),
+    then partials version ``n``, then mart version ``n``.  A new instance
+    resumes after the latest complete partials version, so an increment
+    that failed part-way is redone under the same number without doubling
+    raw rows.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.version = 0
-
-    def _partials_path(self, version: int) -> str:
-        return f"{self.root}/partials/v={version}"
+        self.partials = VersionedTable(spark, f"{root}/partials", None)
+        self.marts = VersionedTable(spark, f"{root}/mart", None)
+        versions = self.partials.versions()
+        self.version = versions[-1] if versions else 0
 
     def mart_path(self) -> str:
         return f"{self.root}/mart/v={self.version}"
@@ -213,14 +218,15 @@ class IncrementalStationMart:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Append raw rows, update the partials and the stored mart."""
+        number = self.version + 1
         rows = rows.select(*RAW_COLUMNS)
-        rows.write.mode("append").parquet(self.raw_path())
-        new = marts.station_partials(staging_snapshots(rows))
+        rows.write.mode("overwrite").parquet(f"{self.raw_path()}/increment={number}")
+        added = self.spark.read.parquet(f"{self.raw_path()}/increment={number}")
+        new = marts.station_partials(staging_snapshots(added))
         if self.version:
-            new = self.spark.read.parquet(self._partials_path(self.version)).unionByName(new)
-        merged = marts.merge_station_partials(new)
-        self.version += 1
-        merged.write.mode("overwrite").parquet(self._partials_path(self.version))
-        partials = self.spark.read.parquet(self._partials_path(self.version))
-        marts.station_mart_from_partials(partials).write.mode("overwrite").parquet(self.mart_path())
+            new = self.spark.read.parquet(f"{self.root}/partials/v={self.version}").unionByName(new)
+        self.partials.write(marts.merge_station_partials(new), number)
+        stored = self.spark.read.parquet(f"{self.root}/partials/v={number}")
+        self.marts.write(marts.station_mart_from_partials(stored), number)
+        self.version = number
         return self.spark.read.parquet(self.mart_path())

@@ -75,3 +75,17 @@ def test_load_once_loads_then_skips(spark, small_dir):
     assert first["action"] == "loaded" and first["table_columns"] == 14
     assert second["action"] == "skipped" and second["table_columns"] is None
     assert first["table_rows"] == second["table_rows"] == raw.count()
+
+
+def test_interrupted_landing_redone_lands_nothing_twice(spark, odd_dir):
+    dels = jobs.deliveries_df(spark, odd_dir)
+    manifest = jobs.manifest_df(spark, odd_dir)
+    root = run_dir(spark, "landing-redo")
+    # The same deliveries applied twice from the same starting manifest, as
+    # when a run stops after writing data but before the manifest.
+    landing.land_deliveries(spark, dels, manifest, root)
+    landing.land_deliveries(spark, dels, manifest, root)
+    data = spark.read.parquet(f"{root}/data")
+    landed = landing.idempotent_landing(dels, manifest).filter(F.col("action").isin("landed", "replaced"))
+    assert data.count() == landed.count()
+    assert data.select("delivery_id").distinct().count() == landed.count()

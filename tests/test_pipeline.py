@@ -72,3 +72,17 @@ def test_incremental_mart_equals_full_rebuild(spark, odd_dir):
     assert_same_rows(spark_rows(result), spark_rows(full))
     assert spark.read.parquet(mart.raw_path()).count() == raw.count() + feed.count()
     assert result.filter(F.col("station_id").isNull()).count() <= 1
+
+
+def test_incremental_mart_resumes_after_restart(spark, odd_dir):
+    raw = jobs.raw(spark, odd_dir)
+    feed = jobs.live_rows(spark, odd_dir).select(*raw.columns)
+    root = run_dir(spark, "inc-restart")
+    pipeline.IncrementalStationMart(spark, root).append(raw)
+    # A new instance, as after a restart, continues from the stored version.
+    resumed = pipeline.IncrementalStationMart(spark, root)
+    assert resumed.version == 1
+    result = resumed.append(feed)
+    full = marts.station_performance(staging_snapshots(raw.unionByName(feed)))
+    assert_same_rows(spark_rows(result), spark_rows(full))
+    assert spark.read.parquet(resumed.raw_path()).count() == raw.count() + feed.count()
