@@ -73,7 +73,11 @@ def read_raw_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staging_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staging(spark, tables_dir)
+    """The staging view, also published as the temporary view
+    ``staging_snapshots`` (a view: nothing is computed or stored)."""
+    df = staging(spark, tables_dir)
+    df.createOrReplaceTempView("staging_snapshots")
+    return df
 
 
 def station_performance(spark: SparkSession, tables_dir: str) -> DataFrame:

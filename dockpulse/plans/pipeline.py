@@ -21,6 +21,7 @@ from dockpulse.plans.landing import load_once
 from dockpulse.storage import VersionedTable, path_exists
 from dockpulse.schema import RAW_COLUMNS
 from dockpulse.session import use_utc
+from dockpulse.sources.deliveries import file_deliveries, require_valid, source_contract
 from dockpulse.sources.snapshots import read_raw_snapshots, read_snapshots
 
 REPORT_SCHEMA = "layer string, row_count bigint"
@@ -134,6 +135,7 @@ def full_run(spark: SparkSession, source: str, layout: RunLayout, stop_after: st
     :class:`checks.ChecksFailed` is raised unless ``raise_on_failure`` is off.
     """
     use_utc(spark)
+    require_valid(source_contract(file_deliveries(spark, source, layout.source_label)))
     source_df = read_raw_snapshots(spark, source)
     source_rows = source_df.count()
     landed = land_source(spark, source, source_df, source_rows, layout)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.schema import RAW_COLUMNS
+from dockpulse.sources.snapshots import SourceContractError
 
 
 def file_fingerprint(deliveries: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def source_contract(deliveries: DataFrame, required: list[str] = RAW_COLUMNS) ->
     )
 
 
-class InvalidSource(ValueError):
+class InvalidSource(SourceContractError):
     """A single-source run met a delivery that is not valid."""
 
 
@@ -62,7 +63,7 @@ def require_valid(verdicts: DataFrame) -> None:
     if bad:
         raise InvalidSource("; ".join(
             f"{r['object_name']}: {r['verdict']}"
-            + (f" {sorted(r['missing_columns'])}" if r["missing_columns"] else "")
+            + (f" ({', '.join(r['missing_columns'])})" if r["missing_columns"] else "")
             for r in bad
         ))
 

@@ -86,3 +86,15 @@ def test_incremental_mart_resumes_after_restart(spark, odd_dir):
     full = marts.station_performance(staging_snapshots(raw.unionByName(feed)))
     assert_same_rows(spark_rows(result), spark_rows(full))
     assert spark.read.parquet(resumed.raw_path()).count() == raw.count() + feed.count()
+
+
+def test_empty_source_is_refused(spark, small_dir, tmp_path):
+    path = str(tmp_path / "empty.parquet")
+    jobs.raw(spark, small_dir).limit(0).write.parquet(path)
+    with pytest.raises(SourceContractError):
+        pipeline.full_run(spark, path, _layout(spark, "empty-run"))
+
+
+def test_missing_source_is_refused(spark, tmp_path):
+    with pytest.raises(Exception):
+        pipeline.full_run(spark, str(tmp_path / "absent.parquet"), _layout(spark, "absent-run"))
