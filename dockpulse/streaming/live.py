@@ -17,17 +17,17 @@ from __future__ import annotations
 from functools import reduce
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockpulse.functions import expressions as X
 from dockpulse.operators import marts, profiling
-from dockpulse.operators.staging import STAGING_COLUMNS, staging_snapshots
 from dockpulse.operators.quality import null_last
+from dockpulse.operators.staging import STAGING_COLUMNS, staging_snapshots
 from dockpulse.plans.landing import landing_actions, manifest_after
-from dockpulse.storage import VersionedTable, path_exists
 from dockpulse.schema import LIVE_SCHEMA, RAW_COLUMNS
 from dockpulse.session import use_utc
+from dockpulse.storage import VersionedTable, path_exists
 
 
 def read_live(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -56,10 +56,6 @@ def replace_by_key(current: DataFrame, updates: DataFrame, keys: list[str]) -> D
     return kept.select(*current.columns).unionByName(updates.select(*current.columns))
 
 
-def _schema_of(df: DataFrame):
-    return df.schema
-
-
 def stream_staging(spark: SparkSession, source: str, output: str, checkpoint: str,
                    files_per_batch: int | None = None) -> DataFrame:
     """Append flagged staging rows (plus received_at) for every live
@@ -67,7 +63,7 @@ def stream_staging(spark: SparkSession, source: str, output: str, checkpoint: st
     live = read_live(spark, source, files_per_batch)
     staged = staging_snapshots(live, "received_at")
     run_until_caught_up(staged.writeStream.format("parquet").option("path", output), checkpoint)
-    return spark.read.schema(_schema_of(staged)).parquet(output).select(*STAGING_COLUMNS, "received_at")
+    return spark.read.schema(staged.schema).parquet(output).select(*STAGING_COLUMNS, "received_at")
 
 
 IDENTITY = ["station_id", "tbin_utc", "ts_utc"]
@@ -132,7 +128,7 @@ def stream_station_performance(spark: SparkSession, source: str, root: str, chec
     live = read_live(spark, source, files_per_batch).select(*RAW_COLUMNS)
     partials = marts.station_partials(staging_snapshots(live))
     keys = ["station_id", *marts.ATTRIBUTES]
-    table = VersionedTable(spark, f"{root}/partials", _schema_of(partials))
+    table = VersionedTable(spark, f"{root}/partials", partials.schema)
     mart = VersionedTable(spark, f"{root}/mart", None)
 
     def finish(stored: DataFrame, batch_id: int) -> None:
@@ -163,20 +159,26 @@ def stream_network_hourly(spark: SparkSession, source: str, root: str, checkpoin
         .dropDuplicates(["time_bin", "station_id"])
         .groupBy("time_bin").agg(F.count(F.lit(1)).alias("observed_stations"))
     )
-    m_table = VersionedTable(spark, f"{root}/bin_measures", _schema_of(measures))
-    o_table = VersionedTable(spark, f"{root}/bin_observed", _schema_of(observed))
+    m_table = VersionedTable(spark, f"{root}/bin_measures", measures.schema)
+    o_table = VersionedTable(spark, f"{root}/bin_observed", observed.schema)
+
+    def rebuild_mart(_stored: DataFrame, _batch_id: int) -> None:
+        # The mart is derived from the two per-bin tables, small and bounded
+        # by the time span, so it is rebuilt whole after every batch.
+        bins = marts.bins_from_parts(m_table.read(), o_table.read())
+        marts.network_hourly_from_bins(bins).write.mode("overwrite").parquet(f"{root}/hourly_mart")
+
     run_until_caught_up(
-        measures.writeStream.outputMode("update").foreachBatch(_merge_stream(m_table, ["time_bin"])),
+        measures.writeStream.outputMode("update")
+        .foreachBatch(_merge_stream(m_table, ["time_bin"], rebuild_mart)),
         f"{checkpoint}/measures",
     )
     run_until_caught_up(
-        observed.writeStream.outputMode("update").foreachBatch(_merge_stream(o_table, ["time_bin"])),
+        observed.writeStream.outputMode("update")
+        .foreachBatch(_merge_stream(o_table, ["time_bin"], rebuild_mart)),
         f"{checkpoint}/observed",
     )
-    bins = marts.bins_from_parts(m_table.read(), o_table.read())
-    hourly = marts.network_hourly_from_bins(bins)
-    hourly.write.mode("overwrite").parquet(f"{root}/hourly_mart")
-    return spark.read.parquet(f"{root}/hourly_mart")
+    return marts.network_hourly_from_bins(marts.bins_from_parts(m_table.read(), o_table.read()))
 
 
 def _state_of(closed: Column, empty: Column, full: Column, status: Column) -> Column:
@@ -191,8 +193,6 @@ def _state_of(closed: Column, empty: Column, full: Column, status: Column) -> Co
 
 def state_changes(bin_states: DataFrame) -> DataFrame:
     """Rows whose state differs from the station's previous observed bin."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy("station_id").orderBy("tbin_utc")
     return (
         bin_states.withColumn("previous_state", F.lag("state").over(w))
@@ -282,7 +282,7 @@ def stream_late_readings(spark: SparkSession, source: str, root: str, checkpoint
             (F.max("_lag_us") / F.lit(1_000_000.0)).alias("max_lag_seconds"),
         )
     )
-    table = VersionedTable(spark, f"{root}/late", _schema_of(counts))
+    table = VersionedTable(spark, f"{root}/late", counts.schema)
     run_until_caught_up(
         counts.writeStream.outputMode("update").foreachBatch(_merge_stream(table, ["received_hour"])),
         checkpoint,
@@ -309,7 +309,7 @@ def stream_latest_state(spark: SparkSession, source: str, root: str, checkpoint:
             *[c for c in LATEST_COLUMNS if c not in ("observed_at", "received_at")],
         )).alias("_r")
     ).select("station_id", *[F.col(f"_r.{c}").alias(c) for c in LATEST_COLUMNS])
-    table = VersionedTable(spark, f"{root}/current", _schema_of(latest))
+    table = VersionedTable(spark, f"{root}/current", latest.schema)
     run_until_caught_up(
         latest.writeStream.outputMode("update").foreachBatch(_merge_stream(table, ["station_id"])),
         checkpoint,
@@ -347,8 +347,8 @@ def stream_raw_scorecard(spark: SparkSession, source: str, root: str, checkpoint
         .unionByName(live.select(F.lit("key").alias("kind"), F.col("station_id").alias("a"), F.col("tbin_utc").alias("b")))
     )
     distinct = tagged.dropDuplicates(["kind", "a", "b"]).groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
-    c_table = VersionedTable(spark, f"{root}/counters", _schema_of(counters))
-    d_table = VersionedTable(spark, f"{root}/distinct", _schema_of(distinct))
+    c_table = VersionedTable(spark, f"{root}/counters", counters.schema)
+    d_table = VersionedTable(spark, f"{root}/distinct", distinct.schema)
 
     def overwrite(table: VersionedTable) -> Callable:
         def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -389,7 +389,7 @@ def stream_landing(spark: SparkSession, deliveries_source: str, manifest: DataFr
     if files_per_batch:
         stream = stream.option("maxFilesPerTrigger", files_per_batch)
     deliveries = stream.parquet(deliveries_source)
-    manifests = VersionedTable(spark, f"{landing_dir}/manifest", _schema_of(manifest))
+    manifests = VersionedTable(spark, f"{landing_dir}/manifest", manifest.schema)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         prior = [v for v in manifests.versions() if v < batch_id]
