@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.functions.expressions import count_if
+from dockpulse.functions.frames import with_row
 from dockpulse.schema import ACCEPTED_STATUSES, PRIORITY_LEVELS
 
 STAGING_NOT_NULL = [
@@ -120,10 +121,10 @@ def _reconcile(left: DataFrame, right: DataFrame, a: str, b: str, strict: bool)
 
     By default a NULL total (an empty mart) passes, as a comparison with
     NULL is not true; ``strict`` compares NULL-safely, so an empty mart
-    fails.  Each side is a single global aggregate, so the pairing is a join
-    of two one-row tables on a constant key.
+    fails.  Each side is a single global aggregate; the second is read as a
+    scalar subquery.
     """
-    pair = left.withColumn("_k", F.lit(1)).join(right.withColumn("_k", F.lit(1)), "_k")
+    pair = with_row(left, right)
     differs = ~F.col(a).eqNullSafe(F.col(b)) if strict else F.col(a) != F.col(b)
     return pair.filter(differs).select(a, b)
 
@@ -178,11 +179,7 @@ def staging_summary(staging: DataFrame) -> DataFrame:
             F.count_distinct("time_bin").alias("staging_time_bins"),
         )
     )
-    return _one_row_join(rows, keys)
-
-
-def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    return left.withColumn("_k", F.lit(1)).join(F.broadcast(right.withColumn("_k", F.lit(1))), "_k").drop("_k")
+    return with_row(rows, keys)
 
 
 def _mart_summary(df: DataFrame, not_null: list[str], rates: list[str],
@@ -225,7 +222,7 @@ def check_suite(staging: DataFrame, station_mart: DataFrame, hourly_mart: DataFr
     s = stg.select(*[F.col(c).alias(f"s_{c}") for c in stg.columns])
     m = station.select(*[F.col(c).alias(f"m_{c}") for c in station.columns])
     h = hourly.select(*[F.col(c).alias(f"h_{c}") for c in hourly.columns])
-    one = _one_row_join(_one_row_join(_one_row_join(_one_row_join(s, m), h), repeated_station), repeated_hour)
+    one = with_row(with_row(with_row(with_row(s, m), h), repeated_station), repeated_hour)
 
     def differs(a: str, b: str) -> Column:
         return F.when(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)), 1).otherwise(0)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockpulse.functions import expressions as X
+from dockpulse.functions.frames import with_row
 from dockpulse.schema import ACCEPTED_STATUSES, FLOAT_COLUMNS, KEY_COLUMNS, RAW_COLUMNS
 
 SCORECARD_COLUMNS = [
@@ -130,14 +131,6 @@ def profile_rule_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Columns of two one-row aggregates side by side (a broadcast join on a
-    constant key; each side is a single row)."""
-    return left.withColumn("_k", F.lit(1)).join(
-        F.broadcast(right.withColumn("_k", F.lit(1))), "_k"
-    ).drop("_k")
-
-
 def raw_quality_scorecard(raw: DataFrame) -> DataFrame:
     """One-row raw quality scorecard: totals, distinct keys, missing
     values, rule violations, unexpected statuses and surplus duplicates.
@@ -165,7 +158,7 @@ def raw_quality_scorecard(raw: DataFrame) -> DataFrame:
         F.count_distinct("station_id").alias("unique_stations"),
         F.count_distinct("tbin_utc").alias("unique_time_bins"),
     )
-    return _one_row_join(counters, keys).withColumn(
+    return with_row(counters, keys).withColumn(
         "duplicate_rows", (F.col("total_rows") - F.col("_distinct_keys")).cast("long")
     ).select(*SCORECARD_COLUMNS)
 

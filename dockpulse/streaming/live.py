@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockpulse.functions import expressions as X
+from dockpulse.functions.frames import with_row
 from dockpulse.operators import marts, profiling
 from dockpulse.operators.quality import null_last
 from dockpulse.operators.staging import STAGING_COLUMNS, staging_snapshots
@@ -360,7 +361,7 @@ def stream_raw_scorecard(spark: SparkSession, source: str, root: str, checkpoint
     run_until_caught_up(distinct.writeStream.outputMode("complete").foreachBatch(overwrite(d_table)),
                         f"{checkpoint}/distinct")
     d = d_table.read().groupBy().pivot("kind", ["station", "bin", "key"]).agg(F.first("n"))
-    joined = c_table.read().withColumn("_one", F.lit(1)).join(F.broadcast(d.withColumn("_one", F.lit(1))), "_one")
+    joined = with_row(c_table.read(), d)
     total = F.coalesce(F.col("total_rows"), F.lit(0))
     return joined.select(
         total.cast("long").alias("total_rows"),
