@@ -1,9 +1,10 @@
-"""Ranked and summarised reports over the two marts.
+"""Ranked and summarised reports.
 
-Reports read the marts, which hold one row per station or per hour, so
+Most reports read the marts, which hold one row per station or per hour, so
 their inputs stay small however large the raw data grows.  Top-k reports
 plan as a take-ordered (a bounded heap per task), and ranking windows run
-over those few rows only.
+over those few rows only.  The supply balance reads the clean panel and
+sums per bin, which combines map-side before its shuffle.
 """
 
 from __future__ import annotations
@@ -184,3 +185,39 @@ def network_hourly_filled(hourly_mart: DataFrame) -> DataFrame:
         "availability_issue_rate",
         "avg_network_available_bikes",
     )
+
+
+# Target fill band used to size rebalancing work: below the low share of
+# docks a station needs bikes, above the high share it needs free docks.
+LOW_FILL = 0.2
+HIGH_FILL = 0.8
+
+
+def network_supply_balance(clean_staging: DataFrame, low: float = LOW_FILL, high: float = HIGH_FILL) -> DataFrame:
+    """Rebalancing workload per UTC hour, over one reading per station and
+    bin: bikes needed to lift every station below ``low`` of its capacity to
+    that share (rounded up), and docks needed to bring every station above
+    ``high`` back to it (rounded down), from trusted readings of stations
+    with docks.  Per bin totals, then hourly means over the bins present."""
+    usable = X.trusted() & (F.col("capacity") > 0)
+    floor_bikes = F.ceil(F.col("capacity") * F.lit(low))
+    ceiling_bikes = F.floor(F.col("capacity") * F.lit(high))
+    short = F.greatest(floor_bikes - F.col("available_bikes"), F.lit(0))
+    excess = F.greatest(F.col("available_bikes") - ceiling_bikes, F.lit(0))
+    bins = clean_staging.filter(usable & F.col("time_bin").isNotNull()).groupBy("time_bin").agg(
+        F.count(F.lit(1)).alias("stations"),
+        X.count_if(short > 0).alias("stations_short"),
+        X.count_if(excess > 0).alias("stations_over"),
+        F.sum(short).cast("long").alias("bikes_needed"),
+        F.sum(excess).cast("long").alias("docks_needed"),
+    )
+    return bins.groupBy(X.hour_bucket("time_bin").alias("hour_start_utc")).agg(
+        F.count(F.lit(1)).alias("bins"),
+        F.avg("stations").alias("avg_stations"),
+        F.avg("stations_short").alias("avg_stations_short"),
+        F.avg("stations_over").alias("avg_stations_over"),
+        F.avg("bikes_needed").alias("avg_bikes_needed"),
+        F.avg("docks_needed").alias("avg_docks_needed"),
+        F.max("bikes_needed").cast("long").alias("max_bikes_needed"),
+        F.max("docks_needed").cast("long").alias("max_docks_needed"),
+    )

@@ -321,6 +321,10 @@ def dry_vs_wet_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.dry_vs_wet_hours(hourly_mart(spark, tables_dir))
 
 
+def network_supply_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.network_supply_balance(_staging(quality.clean_snapshots(raw(spark, tables_dir))))
+
+
 def network_hourly_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.network_hourly_filled(hourly_mart(spark, tables_dir))
 
