@@ -18,13 +18,16 @@ class VersionedTable:
 
     Writing version ``n`` is idempotent, and the current version is the
     largest one whose write completed, so a replayed batch rewrites its own
-    version from the version before it.
+    version from the version before it.  Only versions written by the same
+    instance are ever removed.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema):
+    def __init__(self, spark: SparkSession, root: str, schema, keep: int = 2):
         self.spark = spark
         self.root = root
         self.schema = schema
+        self.keep = keep
+        self._written: list[int] = []
 
     def versions(self) -> list[int]:
         sc = self.spark.sparkContext
@@ -47,4 +50,18 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={versions[-1]}")
 
     def write(self, df: DataFrame, version: int) -> None:
+        """Write version ``version``, then drop versions this instance wrote
+        earlier in the same run beyond the newest ``keep`` (a replayed
+        batch reads the version before its own, so at least two stay)."""
         df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
+        if version not in self._written:
+            self._written.append(version)
+        keep = max(self.keep, 2)
+        stale = sorted(self._written)[:-keep]
+        if stale:
+            sc = self.spark.sparkContext
+            jvm = sc._jvm
+            fs = jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(sc._jsc.hadoopConfiguration())
+            for old in stale:
+                fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={old}"), True)
+                self._written.remove(old)

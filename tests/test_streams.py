@@ -140,3 +140,19 @@ def test_station_mart_over_stream_equals_marts(spark, odd_dir):
     got = jobs.stream_station_performance(spark, odd_dir)
     expected = marts.station_performance(staging_snapshots(jobs.live_rows(spark, odd_dir).select(*profiling.RAW_COLUMNS)))
     assert_same_rows(spark_rows(got), spark_rows(expected))
+
+
+def test_versioned_table_keeps_recent_versions_it_wrote(spark, tmp_path):
+    from dockpulse.storage import VersionedTable
+
+    root = str(tmp_path / "versions")
+    first = VersionedTable(spark, root, "x long")
+    first.write(spark.createDataFrame([(0,)], "x long"), 0)
+    later = VersionedTable(spark, root, "x long")
+    for v in range(1, 5):
+        later.write(spark.createDataFrame([(v,)], "x long"), v)
+    # Version 0 came from another instance and stays; of its own, the later
+    # instance keeps the newest two.
+    assert later.versions() == [0, 3, 4]
+    assert later.read().first()["x"] == 4
+    assert later.read(before=4).first()["x"] == 3
