@@ -40,6 +40,12 @@ def read_live(spark: SparkSession, source: str, files_per_batch: int | None = No
     return reader.parquet(source)
 
 
+def with_lateness(staged: DataFrame, lateness: str | None) -> DataFrame:
+    """Declare how late a reading may arrive, by its bin, when the caller
+    accepts such a bound; None keeps every reading (unbounded state)."""
+    return staged.withWatermark("time_bin", lateness) if lateness else staged
+
+
 def run_until_caught_up(writer, checkpoint: str) -> None:
     """Process everything available now, then stop (restartable)."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -141,7 +147,7 @@ def stream_station_performance(spark: SparkSession, source: str, root: str, chec
 
 
 def stream_network_hourly(spark: SparkSession, source: str, root: str, checkpoint: str,
-                          files_per_batch: int | None = None) -> DataFrame:
+                          files_per_batch: int | None = None, lateness: str | None = None) -> DataFrame:
     """Keep the hourly mart current over the live feed, revising hours when
     late readings arrive.
 
@@ -151,9 +157,15 @@ def stream_network_hourly(spark: SparkSession, source: str, root: str, checkpoin
     store and merge updated bins into stored per-bin tables; the hourly mart
     is rebuilt from the per-bin tables, whose size grows with the time span
     only.
+
+    By default every reading counts however late, so the (bin, station)
+    deduplication state grows with the data.  ``lateness`` (for example
+    "2 days") bounds it: bins older than the newest bin minus ``lateness``
+    leave the state store, and readings arriving later than that are not
+    counted.
     """
     live = read_live(spark, source, files_per_batch).select(*RAW_COLUMNS)
-    staged = staging_snapshots(live)
+    staged = with_lateness(staging_snapshots(live), lateness)
     measures = marts.bin_measures(staged)
     observed = (
         staged.select("time_bin", "station_id").filter(F.col("station_id").isNotNull())
@@ -228,19 +240,22 @@ def merge_into_partitions(spark: SparkSession, path: str, updates: DataFrame, ke
 
 
 def stream_state_changes(spark: SparkSession, source: str, root: str, checkpoint: str,
-                         files_per_batch: int | None = None) -> DataFrame:
+                         files_per_batch: int | None = None, lateness: str | None = None) -> DataFrame:
     """Alert feed of station state changes in event-time order.
 
     The state store keeps the earliest reading per (station, bin); each
     batch merges the updated bins into a bin-state table partitioned by bin
     date, rewriting only the dates it touches (late readings touch an older
     date).  Changes are read off that table with a window per station over
-    one row per bin, so late readings land where they belong.
+    one row per bin, so late readings land where they belong.  ``lateness``
+    bounds the per-(station, bin) state as in :func:`stream_network_hourly`.
     """
     live = read_live(spark, source, files_per_batch).select(*RAW_COLUMNS)
+    keyed = live.filter(F.col("station_id").isNotNull() & F.col("tbin_utc").isNotNull()) \
+        .withColumn("time_bin", F.expr("timestamp_micros(tbin_utc div 1000)"))
     firsts = (
-        live.filter(F.col("station_id").isNotNull() & F.col("tbin_utc").isNotNull())
-        .groupBy("station_id", "tbin_utc")
+        with_lateness(keyed, lateness)
+        .groupBy("station_id", "tbin_utc", "time_bin")
         .agg(F.min(F.struct(
             F.col("ts_utc").isNull().alias("_null"), "ts_utc",
             F.col("status").isNull().alias("_status_null"), "status",
@@ -319,12 +334,15 @@ def stream_latest_state(spark: SparkSession, source: str, root: str, checkpoint:
 
 
 def stream_raw_scorecard(spark: SparkSession, source: str, root: str, checkpoint: str,
-                         files_per_batch: int | None = None) -> DataFrame:
+                         files_per_batch: int | None = None, lateness: str | None = None) -> DataFrame:
     """Running raw quality scorecard over the live feed.
 
     Rule counters are a global streaming sum.  Distinct stations, bins and
     (station, bin) keys come from one deduplicating stream over tagged
     keys; surplus duplicate rows are total rows minus distinct keys.
+    ``lateness`` bounds the (station, bin) key state as in
+    :func:`stream_network_hourly`: a repeat arriving later than that counts
+    as a new key.
     """
     live = read_live(spark, source, files_per_batch).select(*RAW_COLUMNS)
     missing_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in ("station_id", "ts_utc", "tbin_utc")])
@@ -347,7 +365,18 @@ def stream_raw_scorecard(spark: SparkSession, source: str, root: str, checkpoint
                      .select(F.lit("bin").alias("kind"), F.col("tbin_utc").alias("a"), F.lit(None).cast("long").alias("b")))
         .unionByName(live.select(F.lit("key").alias("kind"), F.col("station_id").alias("a"), F.col("tbin_utc").alias("b")))
     )
-    distinct = tagged.dropDuplicates(["kind", "a", "b"]).groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
+    distinct = tagged.dropDuplicates(["kind", "a", "b"])
+    if lateness:
+        # Keys with a bin are de-duplicated under the watermark; keys without
+        # one (at most one per station) keep the unbounded path.
+        keys = with_lateness(
+            live.filter(F.col("tbin_utc").isNotNull()).select(
+                "station_id", "tbin_utc", F.expr("timestamp_micros(tbin_utc div 1000)").alias("time_bin")),
+            lateness,
+        ).dropDuplicates(["station_id", "tbin_utc", "time_bin"]).select(
+            F.lit("key").alias("kind"), F.col("station_id").alias("a"), F.col("tbin_utc").alias("b"))
+        distinct = distinct.filter((F.col("kind") != "key") | F.col("b").isNull()).unionByName(keys)
+    distinct = distinct.groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
     c_table = VersionedTable(spark, f"{root}/counters", counters.schema)
     d_table = VersionedTable(spark, f"{root}/distinct", distinct.schema)
 

@@ -156,3 +156,15 @@ def test_versioned_table_keeps_recent_versions_it_wrote(spark, tmp_path):
     assert later.versions() == [0, 3, 4]
     assert later.read().first()["x"] == 4
     assert later.read(before=4).first()["x"] == 3
+
+
+@pytest.mark.parametrize("query", ["stream_network_hourly", "stream_state_changes", "stream_raw_scorecard"])
+def test_generous_lateness_bound_changes_nothing(spark, odd_dir, feed_parts, tmp_path, query):
+    # A bound longer than the whole feed keeps every reading, so the result
+    # equals the unbounded stream's.
+    out, ck = _dirs(tmp_path)
+    bounded = run_in_two_goes(
+        tmp_path, feed_parts, lambda s: getattr(live, query)(spark, s, out, ck, 1, "3650 days"))
+    out2, ck2 = str(tmp_path / "out2"), str(tmp_path / "ck2")
+    exact = getattr(live, query)(spark, str(tmp_path / "incoming"), out2, ck2)
+    assert_same_rows(spark_rows(bounded), spark_rows(exact))
