@@ -34,11 +34,6 @@ def nanos_to_timestamp(nanos: str) -> Column:
     return F.expr(f"timestamp_micros(`{nanos}` div 1000)")
 
 
-def nanos_div(nanos: str, divisor: int) -> Column:
-    """Exact integer division of an epoch-nanosecond column."""
-    return F.expr(f"`{nanos}` div {int(divisor)}")
-
-
 def utc_date(ts: str | Column) -> Column:
     return F.to_date(col(ts))
 

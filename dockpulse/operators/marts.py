@@ -241,7 +241,7 @@ def bins_from_parts(measures: DataFrame, observed: DataFrame) -> DataFrame:
 def bin_metrics(staging: DataFrame) -> DataFrame:
     """Per five-minute bin: stations observed (exact distinct), row counts
     by state, trusted bike and dock supply, mean weather."""
-    return bins_from_parts(bin_measures(staging), bin_observed_stations(staging))
+    return bins_from_parts(bin_measures(staging), bin_observed_stations(staging)).select(*BIN_METRIC_COLUMNS)
 
 
 def network_hourly_from_bins(bins: DataFrame) -> DataFrame:

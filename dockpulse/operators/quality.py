@@ -16,10 +16,6 @@ from dockpulse.schema import ACCEPTED_STATUSES, KEY_COLUMNS, RAW_COLUMNS, RAW_SC
 
 NON_KEY = [c for c in RAW_COLUMNS if c not in ("station_id", "ts_utc", "tbin_utc")]
 ISSUE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("issues", T.ArrayType(T.StringType()))])
-ISSUE_CODES = [
-    "missing_key", "missing_value", "negative_count", "over_capacity",
-    "inconsistent_total", "unexpected_status", "repeated_key",
-]
 
 
 def null_last(columns: list[str]) -> list[F.Column]:

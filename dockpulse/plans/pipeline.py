@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from dockpulse.operators import checks, marts
 from dockpulse.operators.staging import staging_snapshots
-from dockpulse.plans.landing import load_once
-from dockpulse.storage import VersionedTable, path_exists
+from dockpulse.plans.landing import load_once, read_manifest
+from dockpulse.storage import VersionedTable
 from dockpulse.schema import RAW_COLUMNS
 from dockpulse.session import use_utc
 from dockpulse.sources.deliveries import file_deliveries, require_valid, source_contract
-from dockpulse.sources.snapshots import read_raw_snapshots, read_snapshots
+from dockpulse.sources.snapshots import read_snapshots, validate_source
 
 REPORT_SCHEMA = "layer string, row_count bigint"
 # The binary file source holds a whole file in one value, capped at 2 GiB.
@@ -93,11 +93,7 @@ def land_source(spark: SparkSession, source: str, df: DataFrame, rows: int,
     anything was written.  The manifest is written after the data."""
     object_name = posixpath.basename(source.rstrip("/"))
     digest = source_digest(spark, source).first()["sha256"]
-    manifest = (
-        spark.read.parquet(layout.manifest) if path_exists(spark, layout.manifest)
-        else spark.createDataFrame([], "object_name string, source_sha256 string, row_count bigint, "
-                                       "source string, landed_at timestamp")
-    )
+    manifest = read_manifest(spark, layout.landing)
     current = manifest.filter(F.col("object_name") == object_name).select("source_sha256").collect()
     if current and current[0]["source_sha256"] == digest:
         return False
@@ -136,8 +132,8 @@ def full_run(spark: SparkSession, source: str, layout: RunLayout, stop_after: st
     """
     use_utc(spark)
     require_valid(source_contract(file_deliveries(spark, source, layout.source_label)))
-    source_df = read_raw_snapshots(spark, source)
-    source_rows = source_df.count()
+    source_rows = validate_source(spark, source)["rows"]
+    source_df = read_snapshots(spark, source)
     landed = land_source(spark, source, source_df, source_rows, layout)
     if stop_after == "land":
         return RunResult(spark.createDataFrame([], REPORT_SCHEMA), landed, False, 0)

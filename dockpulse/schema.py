@@ -32,7 +32,6 @@ LIVE_SCHEMA = T.StructType(
 )
 
 KEY_COLUMNS = ["station_id", "tbin_utc"]
-COUNT_COLUMNS = ["bikes", "capacity", "mechanical", "ebike"]
 FLOAT_COLUMNS = ["lat", "lon", "temp_C", "precip_mm", "wind_mps"]
 
 # Valid raw status values and the priority levels of the station mart.
@@ -47,4 +46,3 @@ MEDIUM_PRIORITY_SCORE = 5.0
 
 LOCAL_TIME_ZONE = "Europe/Paris"
 BIN_NANOS = 300_000_000_000
-BIN_MICROS = 300_000_000

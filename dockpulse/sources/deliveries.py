@@ -68,10 +68,6 @@ def require_valid(verdicts: DataFrame) -> None:
         ))
 
 
-def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def file_deliveries(spark: SparkSession, path_glob: str, source: str) -> DataFrame:
     """Delivery rows for Parquet files on storage, read with the binary file
     source: one row per file with its bytes, footer column names and row
