@@ -271,6 +271,10 @@ def station_rebalancing_windows(spark: SparkSession, tables_dir: str) -> DataFra
     return history.station_rebalancing_windows(episodes)
 
 
+def station_demand_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.station_demand_profile(_staging(quality.clean_snapshots(raw(spark, tables_dir))))
+
+
 def feed_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.feed_agreement(raw(spark, tables_dir), live_rows(spark, tables_dir))
 
