@@ -21,7 +21,7 @@ def data_root() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="dockpulse-tests-")
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[8]")
         .appName("dockpulse-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
