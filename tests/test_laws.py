@@ -143,3 +143,15 @@ def test_clusters_cover_every_station(spark, odd_dir):
     stations = jobs.staging(spark, odd_dir).filter(F.col("station_id").isNotNull()).select("station_id").distinct()
     assert out.count() == stations.count()
     assert out.filter((F.col("cluster") < 0) | (F.col("cluster") >= 4)).count() == 0
+
+
+def test_profile_files_match_the_file_system(spark, odd_dir):
+    import os
+    from urllib.parse import urlparse
+
+    path = os.path.join(odd_dir, "station_snapshots.parquet")
+    rows = jobs.profile_files(spark, odd_dir).collect()
+    assert len(rows) == 1
+    reported = urlparse(rows[0]["file_path"]).path
+    assert os.path.samefile(reported, path)
+    assert rows[0]["size_mib"] == round(os.stat(path).st_size / 1048576, 2)
