@@ -168,3 +168,23 @@ def test_generous_lateness_bound_changes_nothing(spark, odd_dir, feed_parts, tmp
     out2, ck2 = str(tmp_path / "out2"), str(tmp_path / "ck2")
     exact = getattr(live, query)(spark, str(tmp_path / "incoming"), out2, ck2)
     assert_same_rows(spark_rows(bounded), spark_rows(exact))
+
+
+def test_lateness_bound_evicts_finished_bins(spark, feed_parts, tmp_path):
+    src = tmp_path / "all"
+    src.mkdir()
+    for p in feed_parts:
+        shutil.copy(p, src)
+
+    def state_rows(lateness, label):
+        staged = live.with_lateness(
+            staging_snapshots(live.read_live(spark, str(src), 1).select(*profiling.RAW_COLUMNS)), lateness)
+        keys = staged.select("time_bin", "station_id").dropDuplicates(["time_bin", "station_id"])
+        query = (
+            keys.writeStream.format("noop").option("checkpointLocation", str(tmp_path / label))
+            .trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
+        return sum(op["numRowsTotal"] for op in query.lastProgress["stateOperators"])
+
+    assert state_rows("10 minutes", "bounded") < state_rows(None, "unbounded")
