@@ -44,10 +44,15 @@ class VersionedTable:
         return sorted(found)
 
     def read(self, before: int | None = None) -> DataFrame:
+        """The newest complete version (older than ``before`` if given);
+        an empty table of the declared schema when there is none."""
         versions = [v for v in self.versions() if before is None or v < before]
         if not versions:
+            if self.schema is None:
+                raise FileNotFoundError(f"no stored version under {self.root}")
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={versions[-1]}")
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.parquet(f"{self.root}/v={versions[-1]}")
 
     def write(self, df: DataFrame, version: int) -> None:
         """Write version ``version``, then drop versions this instance wrote
