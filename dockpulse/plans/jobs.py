@@ -137,8 +137,10 @@ def reconcile_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 29 checks over staging and both marts, marts written first.
 
-    The report is returned rather than raised on; :func:`full_run` is the
-    job that fails the run when a check fails.
+    The report is returned rather than raised on;
+    :func:`dockpulse.plans.pipeline.full_run` fails the run when a check
+    fails (and :func:`dockpulse.operators.checks.assert_checks_pass` raises
+    on any report).
     """
     stg = staging(spark, tables_dir)
     root = run_dir(spark, "check-suite")
