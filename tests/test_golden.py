@@ -152,3 +152,20 @@ def test_checks_report_damaged_marts(panel):
               for r in checks.check_suite(stg, doubled, marts.network_hourly(stg)).collect()}
     assert report[("station_performance", "unique:station_id")] == 1
     assert report[("station_performance", "reconcile:total_observations")] == 1
+
+
+def test_supply_balance_on_panel(panel):
+    from dockpulse.operators import reports
+    from dockpulse.operators.quality import clean_snapshots
+    rows = reports.network_supply_balance(staging_snapshots(clean_snapshots(panel))).orderBy("hour_start_utc").collect()
+    # Trusted readings of stations with docks: b1 has stations 1 (0 of 10)
+    # and 2 (5 of 20); b2 station 1 (10 of 10); b3 stations 2 (8 of 20) and
+    # 4 (4 of 10).  Station 4 at b1 has no docks, at b2 a negative count.
+    first, second = rows
+    assert first["bins"] == 2 and second["bins"] == 1
+    # b1: station 1 needs 2 bikes to reach a fifth of 10; b2: station 1 holds
+    # 2 bikes above four fifths of 10.
+    assert (first["avg_bikes_needed"], first["avg_docks_needed"]) == (1.0, 1.0)
+    assert (first["max_bikes_needed"], first["max_docks_needed"]) == (2, 2)
+    assert (second["avg_bikes_needed"], second["avg_docks_needed"]) == (0.0, 0.0)
+    assert second["avg_stations"] == 2.0

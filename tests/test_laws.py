@@ -155,3 +155,16 @@ def test_profile_files_match_the_file_system(spark, odd_dir):
     reported = urlparse(rows[0]["file_path"]).path
     assert os.path.samefile(reported, path)
     assert rows[0]["size_mib"] == round(os.stat(path).st_size / 1048576, 2)
+
+
+def test_feed_agreement_pairs_each_shared_key_once(spark, odd_dir):
+    raw = jobs.raw(spark, odd_dir)
+    feed = jobs.live_rows(spark, odd_dir)
+    shared = (
+        raw.dropna(subset=KEY_COLUMNS).select(*KEY_COLUMNS).distinct()
+        .join(feed.dropna(subset=KEY_COLUMNS).select(*KEY_COLUMNS).distinct(), KEY_COLUMNS)
+        .count()
+    )
+    report = quality.feed_agreement(raw, feed)
+    assert report.agg(F.sum("pairs")).first()[0] == shared
+    assert report.filter((F.col("agreement_rate") < 0) | (F.col("agreement_rate") > 1)).count() == 0
