@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.llm import language, nearduplicates, packing, pieces, secrets, tokenfile, urls
+from dockpulse.llm import language, nearduplicates, packing, pieces, repeats, secrets, tokenfile, urls
 from dockpulse.llm.words import vocabulary_path
 from dockpulse.session import run_dir, shared_dir, table_path
 
@@ -106,3 +106,16 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share most of their five-word shingles; the
     first of each group is the one to keep."""
     return nearduplicates.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats 50 bytes or more of an earlier one,
+    and a digest of what remains."""
+    cut = repeats.remove_repeats(table(spark, tables_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
