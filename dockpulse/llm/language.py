@@ -35,8 +35,9 @@ ORDER = 4
 MAX_GRAMS = 1 << 20
 DISCOUNT = 0.75
 UNKNOWN = "und"
-#: Standard deviations above the expected cross-entropy at which a text is rejected.
-REJECT_DEVIATIONS = 6.0
+#: A text is rejected if its cross-entropy is so many standard deviations, and
+#: so many bits, above its language's mean.
+REJECT_DEVIATIONS, REJECT_BITS = 6.0, 1.0
 #: Characters after which a text's evidence counts no further in its score.
 SCORE_CHARS = 40
 #: Characters of a text that is long enough to show how texts differ beyond chance.
@@ -255,7 +256,7 @@ def identify_languages(
         )
     )
     spread = F.sqrt(F.col("between") + F.greatest("chance", F.lit(1.0)) / F.greatest(size, F.lit(1)))
-    above = F.col("bits") > F.col("mean") + REJECT_DEVIATIONS * spread
+    above = F.col("bits") > F.col("mean") + F.greatest(REJECT_DEVIATIONS * spread, F.lit(REJECT_BITS))
     return scored.join(usual, scored["lang_pred"] == usual["lang"], "left").select(
         "doc_id",
         "is_training",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.llm import language, nearduplicates, packing, pieces, repeats, secrets, tokenfile, urls
+from dockpulse.llm import language, nearduplicates, neighbours, packing, pieces, repeats, secrets, tokenfile, topk, urls
 from dockpulse.llm.words import vocabulary_path
 from dockpulse.session import run_dir, shared_dir, table_path
 
@@ -119,3 +119,23 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+#: Vectors whose id is a multiple of this are the queries of a search.
+QUERY_EVERY = 100
+MATCHES = 10
+
+
+def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten with the highest inner product,
+    components as whole numbers of 1,024ths."""
+    vectors = table(spark, tables_dir, "embeddings")
+    whole = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * 1024).cast("double")))
+    scaled = vectors.select("vec_id", whole.alias("embedding"))
+    return topk.search_top_k(scaled, scaled.where(F.col("vec_id") % QUERY_EVERY == 0), MATCHES)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten nearest others that are found."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), MATCHES)
