@@ -36,8 +36,9 @@ MAX_GRAMS = 1 << 20
 DISCOUNT = 0.75
 UNKNOWN = "und"
 #: A text is rejected if its cross-entropy is so many standard deviations, and
-#: so many bits, above its language's mean.
-REJECT_DEVIATIONS, REJECT_BITS = 6.0, 1.0
+#: so many bits, above its language's mean.  A text of which a part is in another
+#: language stays below that; one in an unknown language or of random letters does not.
+REJECT_DEVIATIONS, REJECT_BITS = 6.0, 3.0
 #: Characters after which a text's evidence counts no further in its score.
 SCORE_CHARS = 40
 #: Characters of a text that is long enough to show how texts differ beyond chance.

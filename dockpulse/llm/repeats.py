@@ -285,17 +285,20 @@ def repeated_spans(suffixes: DataFrame, blocks: int) -> DataFrame:
             around = np.frombuffer(b"".join(table.column("around").to_pylist()), np.uint8).reshape(-1, WIDTH)
             at = starts + lefts
             owner = ids.tolist()
-            marked: list[int] = []
-            reach: list[tuple[int, int]] = []
-            for members, before, after in repeat_groups(around, lefts, ends - at):
+            # all strings around an anchor overlap there, so their union is one span
+            before, after = [0] * len(ids), [0] * len(ids)
+            for members, left, right in repeat_groups(around, lefts, ends - at):
                 smallest = min([owner[m] for m in members])
-                later = [m for m in members if owner[m] != smallest]
-                marked += later
-                reach += [(before, after)] * len(later)
-            if marked:
-                rows, sides = np.array(marked), np.array(reach, dtype=np.int32)
-                found = ids[rows], tags[rows], at[rows] - sides[:, 0], at[rows] + sides[:, 1]
-                spans = [np.concatenate(c) for c in zip(spans, found)]
+                for m in members:
+                    if owner[m] != smallest:
+                        if left > before[m]:
+                            before[m] = left
+                        if right > after[m]:
+                            after[m] = right
+            before, after = np.array(before, np.int32), np.array(after, np.int32)
+            marked = after > 0
+            found = ids, tags, at - before, at + after
+            spans = [np.concatenate([a, b[marked]]) for a, b in zip(spans, found)]
         ids, tags, starts, ends = spans
         columns = {"docs": ids, "tags": tags, "starts": starts.astype(np.int32), "ends": ends.astype(np.int32)}
         return pa.Table.from_batches([_lists((ids % blocks).astype(np.int32), "block", columns)])
