@@ -40,7 +40,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.llm.shingles import _BASE, _INVERSE, _powers, mixed
-from dockpulse.llm.stored import stored
+from dockpulse.llm.stored import release_shuffles, stored
 from dockpulse.llm.words import text_slices
 
 LENGTH, ANCHOR = 50, 16
@@ -211,7 +211,7 @@ def suffixes_in_context(docs: DataFrame, found: DataFrame, deals: int) -> DataFr
                 ordered = around[chosen][np.argsort(deal[chosen], kind="stable")] if with_bytes else None
                 sizes = own.column("docs").value_lengths().to_numpy()
                 stops = np.cumsum(sizes)
-                blobs = [ordered[a:b].tobytes() for a, b in zip(stops - sizes, stops)] if with_bytes else [None] * len(own)
+                blobs = [pa.compress(ordered[a:b].tobytes(), "zstd", asbytes=True) for a, b in zip(stops - sizes, stops)] if with_bytes else [None] * len(own)
                 out.append(pa.RecordBatch.from_arrays([*own.columns, pa.array(blobs, pa.binary())], names))
         return pa.Table.from_batches(out, pa.schema(list(zip(names, types))))
 
@@ -282,7 +282,9 @@ def repeated_spans(suffixes: DataFrame, blocks: int) -> DataFrame:
         table = table.filter(pc.invert(whole))
         ids, tags, starts, ends, lefts = _flat(table, "docs", "tags", "starts", "ends", "lefts")
         if len(ids):
-            around = np.frombuffer(b"".join(table.column("around").to_pylist()), np.uint8).reshape(-1, WIDTH)
+            sizes = pc.multiply(pc.list_value_length(table.column("docs")), WIDTH).to_pylist()
+            blobs = [pa.decompress(b, n, "zstd", asbytes=True) for b, n in zip(table.column("around").to_pylist(), sizes)]
+            around = np.frombuffer(b"".join(blobs), np.uint8).reshape(-1, WIDTH)
             at = starts + lefts
             owner = ids.tolist()
             # all strings around an anchor overlap there, so their union is one span
@@ -355,6 +357,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # an odd number spreads ids that are multiples of a power of two
     deals = ceil(total / DEAL_BYTES) | 1
     blocked = rows.withColumn("block", F.coalesce(F.pmod("doc_id", F.lit(deals)), F.lit(0)).cast("int"))
-    found = repeated_anchors(dealt_anchors(rows, deals), deals)
-    spans = repeated_spans(suffixes_in_context(blocked, found, deals), deals)
-    return without_spans(blocked, stored(spans, "repeated-spans"))
+    found = stored(repeated_anchors(dealt_anchors(rows, deals), deals), "repeated-anchors")
+    spans = stored(repeated_spans(suffixes_in_context(blocked, found, deals), deals), "repeated-spans")
+    release_shuffles(docs.sparkSession)
+    return without_spans(blocked, spans)

@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.session import run_dir
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished work.
+
+    Spark deletes them once the driver's JVM has collected the plans that made
+    them, which may be long after a table was stored."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """The rows as a table in a new folder under the session's shared folder.
 
-    Later reads neither repeat the work nor depend on the executors that did
-    it.  (A checkpoint would compute its last stage twice.)
+    Later reads neither repeat the work nor depend on the executors that did it.  (A checkpoint would compute its last stage twice.)  What earlier tables
+    have left in shuffles is released first.
     """
+    release_shuffles(df.sparkSession)
     path = f"{run_dir(df.sparkSession, label)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
