@@ -79,21 +79,41 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, hashes[at]
 
 
-def _lists(key: np.ndarray, name: str, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row per distinct key with the columns' values as lists."""
+#: What travels between tasks: the types of the packed columns.
+ANCHORS = ("u4", "i8", "i4")
+PLACES = ("i8", "i4")
+SUFFIXES = ("i8", "u4", "i4", "i4", "i4", f"V{WIDTH}")
+SPANS = ("i8", "u4", "i4", "i4")
+
+
+def packed(key: np.ndarray, columns: list[np.ndarray], types: tuple[str, ...], name: str, done: bool = False) -> pa.RecordBatch:
+    """One row per distinct key with the columns' values, compressed."""
     order = np.argsort(key, kind="stable")
-    key = key[order]
+    key, columns = key[order], [c[order].astype(t) if t[0] != "V" else c[order] for c, t in zip(columns, types)]
     starts = np.flatnonzero(np.diff(key, prepend=-1))
-    offsets = pa.array(np.append(starts, len(key)), pa.int32())
+    stops = np.append(starts[1:], len(key))[: len(starts)]
+    blobs = [pa.compress(b"".join([c[a:b].tobytes() for c in columns]), "zstd", asbytes=True) for a, b in zip(starts, stops)]
     return pa.RecordBatch.from_arrays(
-        [pa.array(key[starts], pa.int32()), *(pa.ListArray.from_arrays(offsets, pa.array(c[order])) for c in columns.values())],
-        [name, *columns],
+        [pa.array(key[starts], pa.int32()), pa.array([done] * len(starts), pa.bool_()), pa.array(stops - starts, pa.int32()), pa.array(blobs, pa.binary())],
+        [name, "done", "n", "packed"],
     )
 
 
-def _flat(table: pa.Table, *names: str) -> list[np.ndarray]:
-    """The values of list columns in a row."""
-    return [pc.list_flatten(table.column(n)).to_numpy() for n in names]
+def packed_schema(name: str) -> str:
+    return f"{name} int, done boolean, n int, packed binary"
+
+
+def unpacked(table: pa.Table, types: tuple[str, ...], done: bool = False) -> list[np.ndarray]:
+    """The columns of all rows that are ``done`` or not."""
+    columns: list[list[np.ndarray]] = [[np.zeros(0, t)] for t in types]
+    sizes = [np.dtype(t).itemsize for t in types]
+    for is_done, n, blob in zip(*(table.column(c).to_pylist() for c in ("done", "n", "packed"))):
+        if is_done == done:
+            data, at = pa.decompress(blob, n * sum(sizes), "zstd", asbytes=True), 0
+            for column, kind, size in zip(columns, types, sizes):
+                column.append(np.frombuffer(data, kind, n, at))
+                at += n * size
+    return [np.concatenate(c) for c in columns]
 
 
 def _groups(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,10 +128,10 @@ def _groups(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def dealt_anchors(docs: DataFrame, deals: int) -> DataFrame:
-    """Anchors of all texts as ``deal, hashes, docs, positions``.
+    """Anchors of all texts by deal: hashes, documents and places.
 
     An anchor that several of a task's documents share is known to repeat: one
-    occurrence goes to the anchor's deal, all go on without hashes."""
+    occurrence goes to the anchor's deal, and all are done."""
 
     def send(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         hashes, ids, positions = map(np.concatenate, zip(*held))
@@ -121,12 +141,9 @@ def dealt_anchors(docs: DataFrame, deals: int) -> DataFrame:
         hashes, ids, positions = hashes[order], ids[order], positions[order]
         sent = ~several | (first == np.arange(len(first)))
         deal = ((hashes >> np.uint64(32)) % np.uint64(deals)).astype(np.int32)
-        low = hashes.astype(np.uint32).view(np.int32)
-        yield _lists(deal[sent], "deal", {"hashes": low[sent], "docs": ids[sent], "positions": positions[sent]})
-        if several.any():
-            known = _lists((ids[several] % deals).astype(np.int32), "deal", {"docs": ids[several], "positions": positions[several]})
-            none = pa.ListArray.from_arrays(pa.array([0] * (len(known) + 1), pa.int32()), pa.array([], pa.int32()))
-            yield pa.RecordBatch.from_arrays([known[0], none, known[1], known[2]], ["deal", "hashes", "docs", "positions"])
+        # the deal holds the upper bits, so the lower half tells its anchors apart
+        yield packed(deal[sent], [hashes[sent] & np.uint64(0xFFFFFFFF), ids[sent], positions[sent]], ANCHORS, "deal")
+        yield packed(ids[several] % deals, [ids[several], positions[several]], PLACES, "deal", done=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
@@ -141,39 +158,35 @@ def dealt_anchors(docs: DataFrame, deals: int) -> DataFrame:
             yield from send(held)
 
     return docs.where("doc_id is not null and text is not null").select("doc_id", "text").mapInArrow(
-        run, "deal int, hashes array<int>, docs array<long>, positions array<int>"
+        run, packed_schema("deal")
     )
 
 
 def repeated_anchors(dealt: DataFrame, blocks: int) -> DataFrame:
-    """Anchors that occur in several documents, as ``block, docs, positions``."""
+    """Documents and places of the anchors that several documents have."""
 
     def run(table: pa.Table) -> pa.Table:
-        known = pc.equal(pc.list_value_length(table.column("hashes")), 0)
-        hashes, ids, positions = _flat(table.filter(pc.invert(known)), "hashes", "docs", "positions")
+        hashes, ids, places = unpacked(table, ANCHORS)
         if len(hashes):
             order, _, several = _groups(hashes, ids)
-            ids, positions = ids[order][several], positions[order][several]
-        more = _flat(table.filter(known), "docs", "positions")
-        ids, positions = np.concatenate([ids, more[0]]), np.concatenate([positions, more[1]])
-        return pa.Table.from_batches([_lists((ids % blocks).astype(np.int32), "block", {"docs": ids, "positions": positions})])
+            ids, places = ids[order][several], places[order][several]
+        known_ids, known_places = unpacked(table, PLACES, done=True)
+        ids, places = np.concatenate([ids, known_ids]), np.concatenate([places, known_places])
+        return pa.Table.from_batches([packed(ids % blocks, [ids, places], PLACES, "block")])
 
-    return dealt.groupBy("deal").applyInArrow(run, "block int, docs array<long>, positions array<int>")
-
-
-SUFFIXES = "docs array<long>, tags array<long>, starts array<int>, ends array<int>, lefts array<int>"
+    return dealt.groupBy("deal").applyInArrow(run, packed_schema("block"))
 
 
 def suffixes_in_context(docs: DataFrame, found: DataFrame, deals: int) -> DataFrame:
-    """The bytes around each repeated anchor, dealt by the anchor.
+    """The bytes around each repeated anchor, dealt by the anchor: document,
+    checksum of its text, bounds in the text, how many bytes lie before the
+    anchor, and the bytes.
 
-    ``starts`` and ``ends`` bound them in the text, ``lefts`` is how many lie
-    before the anchor.  Where a smaller document of the same block has the
-    same bytes around an anchor, all of them are a result, and ``around`` is
-    null."""
+    Where a smaller document of the same block has the same bytes around an
+    anchor, all of them are a span to remove, and done."""
 
     def run(texts: pa.Table, found: pa.Table) -> pa.Table:
-        wanted, places = _flat(found, "docs", "positions") if len(found) else (np.zeros(0, np.int64), np.zeros(0, np.int32))
+        wanted, places = unpacked(found, PLACES)
         order = np.lexsort((places, wanted))
         wanted, places = wanted[order], places[order]
         parts: list[tuple[np.ndarray, ...]] = []
@@ -193,7 +206,7 @@ def suffixes_in_context(docs: DataFrame, found: DataFrame, deals: int) -> DataFr
                 np.minimum(at + LENGTH, len(data)), np.minimum(at, LEFT), padded[at[:, None] + span + LEFT],
             ))
         if not parts:
-            return pa.table({n: pa.array([], t) for n, t in zip(names, types)})
+            return pa.Table.from_batches([packed(np.zeros(0, np.int64), [], (), "deal")])
         ids, tags, starts, ends, lefts, around = map(np.concatenate, zip(*parts))
         # bytes beyond a text are zeros; its bounds tell them from zeros in texts
         sums = mixed((around.astype(np.uint64) * _powers(_BASE, WIDTH)).sum(axis=1, dtype=np.uint64) + (ends - starts).astype(np.uint64) * np.uint64(_INVERSE) + lefts.astype(np.uint64))
@@ -203,22 +216,14 @@ def suffixes_in_context(docs: DataFrame, found: DataFrame, deals: int) -> DataFr
         same = (ids > ids[leader]) & (around == around[leader]).all(axis=1) & (lefts == lefts[leader]) & (ends - starts == (ends - starts)[leader])
         anchor = (around[:, LEFT : LEFT + ANCHOR].astype(np.uint64) * _powers(_BASE, ANCHOR)).sum(axis=1, dtype=np.uint64)
         deal = (mixed(anchor) % np.uint64(deals)).astype(np.int32)
-        columns = {"docs": ids, "tags": tags.astype(np.int64), "starts": starts.astype(np.int32), "ends": ends.astype(np.int32), "lefts": lefts.astype(np.int32)}
-        out = []
-        for chosen, with_bytes in ((~same, True), (same & (ends - starts >= LENGTH), False)):
-            if chosen.any():
-                own = _lists(deal[chosen] if with_bytes else (ids[chosen] % deals).astype(np.int32), "deal", {n: c[chosen] for n, c in columns.items()})
-                ordered = around[chosen][np.argsort(deal[chosen], kind="stable")] if with_bytes else None
-                sizes = own.column("docs").value_lengths().to_numpy()
-                stops = np.cumsum(sizes)
-                blobs = [pa.compress(ordered[a:b].tobytes(), "zstd", asbytes=True) for a, b in zip(stops - sizes, stops)] if with_bytes else [None] * len(own)
-                out.append(pa.RecordBatch.from_arrays([*own.columns, pa.array(blobs, pa.binary())], names))
-        return pa.Table.from_batches(out, pa.schema(list(zip(names, types))))
-
-    names = ["deal", "docs", "tags", "starts", "ends", "lefts", "around"]
-    longs, ints = pa.list_(pa.int64()), pa.list_(pa.int32())
-    types = [pa.int32(), longs, longs, ints, ints, ints, pa.binary()]
-    return docs.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(run, f"deal int, {SUFFIXES}, around binary")
+        columns = [ids, tags, starts, ends, lefts, around.view(f"V{WIDTH}").ravel()]
+        repeat = same & (ends - starts >= LENGTH)
+        return pa.Table.from_batches([
+            packed(deal[~same], [c[~same] for c in columns], SUFFIXES, "deal"),
+            packed(ids[repeat] % deals, [c[repeat] for c in columns[:4]], SPANS, "deal", done=True),
+        ])
+
+    return docs.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(run, packed_schema("deal"))
 
 
 def common_prefixes(rows: np.ndarray, limits: np.ndarray) -> np.ndarray:
@@ -274,17 +279,14 @@ def repeat_groups(around: np.ndarray, lefts: np.ndarray, rights: np.ndarray) ->
 
 
 def repeated_spans(suffixes: DataFrame, blocks: int) -> DataFrame:
-    """Bytes to remove as ``block, docs, tags, starts, ends``; spans overlap."""
+    """Bytes to remove: document, checksum of its text, and bounds of spans,
+    which may overlap."""
 
     def run(table: pa.Table) -> pa.Table:
-        whole = pc.is_null(table.column("around"))
-        spans = _flat(table.filter(whole), "docs", "tags", "starts", "ends")
-        table = table.filter(pc.invert(whole))
-        ids, tags, starts, ends, lefts = _flat(table, "docs", "tags", "starts", "ends", "lefts")
+        spans = unpacked(table, SPANS, done=True)
+        ids, tags, starts, ends, lefts, around = unpacked(table, SUFFIXES)
         if len(ids):
-            sizes = pc.multiply(pc.list_value_length(table.column("docs")), WIDTH).to_pylist()
-            blobs = [pa.decompress(b, n, "zstd", asbytes=True) for b, n in zip(table.column("around").to_pylist(), sizes)]
-            around = np.frombuffer(b"".join(blobs), np.uint8).reshape(-1, WIDTH)
+            around = around.view(np.uint8).reshape(-1, WIDTH)
             at = starts + lefts
             owner = ids.tolist()
             # all strings around an anchor overlap there, so their union is one span
@@ -301,11 +303,9 @@ def repeated_spans(suffixes: DataFrame, blocks: int) -> DataFrame:
             marked = after > 0
             found = ids, tags, at - before, at + after
             spans = [np.concatenate([a, b[marked]]) for a, b in zip(spans, found)]
-        ids, tags, starts, ends = spans
-        columns = {"docs": ids, "tags": tags, "starts": starts.astype(np.int32), "ends": ends.astype(np.int32)}
-        return pa.Table.from_batches([_lists((ids % blocks).astype(np.int32), "block", columns)])
+        return pa.Table.from_batches([packed(spans[0] % blocks, spans, SPANS, "block")])
 
-    return suffixes.groupBy("deal").applyInArrow(run, "block int, docs array<long>, tags array<long>, starts array<int>, ends array<int>")
+    return suffixes.groupBy("deal").applyInArrow(run, packed_schema("block"))
 
 
 def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -320,12 +320,9 @@ def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """The texts' remaining bytes as ``doc_id, n_bytes, removed, kept``."""
 
     def run(texts: pa.Table, spans: pa.Table) -> pa.Table:
-        if len(spans):
-            ids, tags, starts, ends = _flat(spans, "docs", "tags", "starts", "ends")
-            order = np.argsort(ids, kind="stable")
-            ids, tags, starts, ends = ids[order], tags[order], starts[order], ends[order]
-        else:
-            ids = np.zeros(0, np.int64)
+        ids, tags, starts, ends = unpacked(spans, SPANS)
+        order = np.argsort(ids, kind="stable")
+        ids, tags, starts, ends = ids[order], tags[order], starts[order], ends[order]
         sizes, removed, kept = [], [], []
         for doc_id, text in zip(texts.column("doc_id").to_pylist(), texts.column("text").to_pylist()):
             data = (text or "").encode("utf-8")

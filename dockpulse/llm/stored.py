@@ -21,8 +21,9 @@ def release_shuffles(spark: SparkSession) -> None:
 def stored(df: DataFrame, label: str) -> DataFrame:
     """The rows as a table in a new folder under the session's shared folder.
 
-    Later reads neither repeat the work nor depend on the executors that did it.  (A checkpoint would compute its last stage twice.)  What earlier tables
-    have left in shuffles is released first.
+    Later reads neither repeat the work nor depend on the executors that did
+    it.  (A checkpoint would compute its last stage twice.)  What earlier
+    tables have left in shuffles is released first.
     """
     release_shuffles(df.sparkSession)
     path = f"{run_dir(df.sparkSession, label)}/rows"
