@@ -356,5 +356,5 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     blocked = rows.withColumn("block", F.coalesce(F.pmod("doc_id", F.lit(deals)), F.lit(0)).cast("int"))
     found = stored(repeated_anchors(dealt_anchors(rows, deals), deals), "repeated-anchors")
     spans = stored(repeated_spans(suffixes_in_context(blocked, found, deals), deals), "repeated-spans")
-    release_shuffles(docs.sparkSession)
+    release_shuffles(docs.sparkSession, wait=2)
     return without_spans(blocked, spans)

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.session import run_dir
 
 
-def release_shuffles(spark: SparkSession) -> None:
+def release_shuffles(spark: SparkSession, wait: float = 0) -> None:
     """Let Spark delete the shuffle files of finished work.
 
     Spark deletes them once the driver's JVM has collected the plans that made
-    them, which may be long after a table was stored."""
+    them, which may be long after a table was stored.  A plan that has only
+    just ended is held by the session's listeners; ``wait`` gives them so many
+    seconds."""
     gc.collect()
+    time.sleep(wait)
     spark.sparkContext._jvm.System.gc()
 
 
