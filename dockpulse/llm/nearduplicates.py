@@ -11,8 +11,9 @@ Bins are cut into bands of four.  Documents that agree in a whole band meet in
 a bucket; two documents of similarity 0.85 miss each other in all bands with
 a probability below 1e-6.  Documents with equal sets are one class from the
 start.  In each bucket, all classes are compared with the smallest one.  Where
-a bucket then still spans several components, the pairs between them are
-compared, too, so no link between components is lost and copies are never
+a bucket then still spans several components, its classes are compared across
+components wherever they share one of their rarest shingles, which linked
+ones must.  So no link between components is lost, and copies are never
 paired with each other.  Every link is confirmed on the full sets.
 
 A document without words is a component of its own; so is a row with a null
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.llm.components import connected_components
@@ -123,6 +124,44 @@ def close_in_size(a: str, b: str) -> str:
     return f"100 * least({a}, {b}) >= {MIN_PERCENT} * greatest({a}, {b})"
 
 
+def sharing_rare_shingles(nodes: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Pairs ``a, b`` of nodes in different components that may be linked.
+
+    With each set ordered by how few of the nodes have a shingle, two sets
+    that are similar enough share one of their first ``n - 0.85 n + 1``.  So
+    texts that have only a common passage in common never meet."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, part in text_slices(batch.column(2), 1 << 20):
+                sets = list(shingle_sets(part))
+                sizes = np.array([len(s) for s in sets])
+                owner = pa.array(np.repeat(np.arange(first, first + len(part)), sizes))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(owner), batch.column(1).take(owner), pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(sets).view(np.int64))],
+                    ["node", "component", "n", "shingle"],
+                )
+
+    key = docs.schema[id_column].dataType.simpleString()
+    texts = docs.select(F.col(id_column).alias("node"), F.col(text_column).alias("text"))
+    rows = nodes.join(texts, "node").select("node", "component", "text").mapInArrow(
+        run, f"node {key}, component {key}, n long, shingle long"
+    )
+    rows = stored(rows, "shingles")
+    spread = rows.groupBy("shingle").agg(F.count("*").alias("nodes"), F.min("component").alias("low"), F.max("component").alias("high"))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy("nodes", "shingle"))
+    first = (
+        rows.join(stored(spread, "spread"), "shingle")
+        .withColumn("rank", rank)
+        .where(f"rank <= n - ceil(n * {MIN_PERCENT} / 100.0) + 1 and low <> high")
+        .select("shingle", "node", "component", "n")
+    )
+    first = stored(first, "rare-shingles")
+    x, y = first.alias("x"), first.alias("y")
+    met = x.join(y, F.expr("x.shingle = y.shingle and x.component < y.component and " + close_in_size("x.n", "y.n")))
+    return met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row.
 
@@ -146,17 +185,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     # what the comparison with one class per bucket has left apart
     placed = met.join(components, "node", "left").select(
-        "band", "key", "node", "n", F.coalesce("component", "node").alias("component")
+        "band", "key", "node", F.coalesce("component", "node").alias("component")
     )
     open_ = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    placed = stored(placed.join(open_.select("band", "key"), ["band", "key"]), "open-buckets")
-    x, y = placed.alias("x"), placed.alias("y")
-    rest = (
-        x.join(y, F.expr("x.band = y.band and x.key = y.key and x.component < y.component and " + close_in_size("x.n", "y.n")))
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-        .distinct()
-        .join(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
-    )
+    unsettled = placed.join(open_.select("band", "key"), ["band", "key"]).select("node", "component").distinct()
+    rest = sharing_rare_shingles(stored(unsettled, "unsettled"), docs, id_column, text_column)
+    rest = rest.join(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
     found = stored(confirmed(rest, docs, id_column, text_column), "links")
     if not found.isEmpty():
         components = connected_components(links.union(found))
