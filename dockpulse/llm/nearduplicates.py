@@ -35,6 +35,8 @@ from dockpulse.llm.stored import stored
 from dockpulse.llm.words import text_slices
 
 BINS, BAND = 80, 4
+#: Shingles before a rare one that are compared to tell whether two sets met before.
+EARLIER = 64
 #: Documents are linked if they share this percentage of their shingles.
 MIN_PERCENT = 85
 
@@ -149,16 +151,19 @@ def sharing_rare_shingles(nodes: DataFrame, docs: DataFrame, id_column: str, tex
     )
     rows = stored(rows, "shingles")
     spread = rows.groupBy("shingle").agg(F.count("*").alias("nodes"), F.min("component").alias("low"), F.max("component").alias("high"))
-    rank = F.row_number().over(Window.partitionBy("node").orderBy("nodes", "shingle"))
+    order = Window.partitionBy("node").orderBy("nodes", "shingle")
     first = (
         rows.join(stored(spread, "spread"), "shingle")
-        .withColumn("rank", rank)
+        .withColumn("rank", F.row_number().over(order))
+        .withColumn("earlier", F.collect_list("shingle").over(order.rowsBetween(-EARLIER, -1)))
         .where(f"rank <= n - ceil(n * {MIN_PERCENT} / 100.0) + 1 and low <> high")
-        .select("shingle", "node", "component", "n")
+        .select("shingle", "node", "component", "n", "earlier")
     )
     first = stored(first, "rare-shingles")
     x, y = first.alias("x"), first.alias("y")
-    met = x.join(y, F.expr("x.shingle = y.shingle and x.component < y.component and " + close_in_size("x.n", "y.n")))
+    # two sets meet at the first shingle that they share, not at each
+    once = "x.component < y.component and not arrays_overlap(x.earlier, y.earlier)"
+    met = x.join(y, F.expr(f"x.shingle = y.shingle and {once} and {close_in_size('x.n', 'y.n')}"))
     return met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
