@@ -236,7 +236,7 @@ def identify_languages(
     )
     models = fit_language_models(gram_counts(rows.where("known is not null"), "text", "known"))
     scored = stored(score_languages(rows, models, "doc_id", "text", ["known", "is_training"]), "scored-texts")
-    # by chance, short texts vary with 1/sqrt(length); long ones vary by subject
+    # one row per language; by chance, short texts vary with 1/sqrt(length); long ones vary by subject
     bits, size = F.col("bits"), F.col("n_letters")
     short, long = size < LONG_TEXT, size >= LONG_TEXT
     usual = (
@@ -258,7 +258,7 @@ def identify_languages(
     )
     spread = F.sqrt(F.col("between") + F.greatest("chance", F.lit(1.0)) / F.greatest(size, F.lit(1)))
     above = F.col("bits") > F.col("mean") + F.greatest(REJECT_DEVIATIONS * spread, F.lit(REJECT_BITS))
-    return scored.join(usual, scored["lang_pred"] == usual["lang"], "left").select(
+    return scored.join(F.broadcast(usual), scored["lang_pred"] == usual["lang"], "left").select(
         "doc_id",
         "is_training",
         "lang_pred",
