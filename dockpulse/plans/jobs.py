@@ -18,8 +18,8 @@ from dockpulse.operators import approx, checks, forecast, history, marts, profil
 from dockpulse.operators.staging import staging_snapshots as _staging
 from dockpulse.plans import landing, pipeline
 from dockpulse.schema import RAW_COLUMNS
-from dockpulse.session import run_dir, table_path, use_utc
-from dockpulse.storage import path_exists
+from dockpulse.session import run_dir, shared_dir, table_path, use_utc
+from dockpulse.storage import VersionedTable, path_exists
 from dockpulse.sources import deliveries as _deliveries
 from dockpulse.sources.snapshots import read_raw_snapshots as _read_raw
 from dockpulse.sources.snapshots import read_snapshots
@@ -80,8 +80,14 @@ def staging_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df
 
 
+def _stored_mart(spark: SparkSession, name: str, mart: DataFrame) -> DataFrame:
+    """Replace the stored mart under the shared folder; returns what was stored."""
+    return VersionedTable(spark, f"{shared_dir(spark)}/marts/{name}", None).replace(mart)
+
+
 def station_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return station_mart(spark, tables_dir)
+    """The station mart, rebuilt in full and stored."""
+    return _stored_mart(spark, "station_performance", station_mart(spark, tables_dir))
 
 
 def latest_station_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +99,8 @@ def bin_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def network_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hourly_mart(spark, tables_dir)
+    """The hourly mart, rebuilt in full and stored."""
+    return _stored_mart(spark, "network_hourly", hourly_mart(spark, tables_dir))
 
 
 # --- checks -----------------------------------------------------------------

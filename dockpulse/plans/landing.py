@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockpulse.sources.deliveries import file_fingerprint, source_contract
-from dockpulse.storage import path_exists
+from dockpulse.storage import VersionedTable
 
 MANIFEST_COLUMNS = ["object_name", "source_sha256", "row_count", "source", "landed_at"]
 
@@ -124,20 +124,14 @@ def land_deliveries(spark: SparkSession, deliveries: DataFrame, manifest: DataFr
     return actions.select("delivery_id", "object_name", "action", "sha256", "state_sha256")
 
 
-def read_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The stored manifest, or an empty one before the first landing."""
-    path = f"{landing_dir}/manifest"
-    if path_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame(
-        [], "object_name string, source_sha256 string, row_count bigint, source string, landed_at timestamp"
-    )
-
-
 def load_once(spark: SparkSession, source: DataFrame, table: str, location: str) -> DataFrame:
-    """Create ``table`` (stored at ``location``) from ``source`` only if the
+    """Create ``table`` (stored under ``location``) from ``source`` only if the
     table does not exist; never replace or append.
 
+    Where an earlier load has stored all rows but the catalog does not know the
+    table, those rows become the table.  What an interrupted load has left is
+    not read.
+
     Returns one row: action (loaded or skipped), rows in the table after the
     step, and its column count after a load (NULL when skipped).
     """
@@ -146,7 +140,10 @@ def load_once(spark: SparkSession, source: DataFrame, table: str, location: str)
         return spark.createDataFrame(
             [("skipped", rows, None)], "action string, table_rows bigint, table_columns bigint"
         )
-    source.write.mode("errorifexists").option("path", location).format("parquet").saveAsTable(table)
+    rows = VersionedTable(spark, location, None)
+    if not rows.versions():
+        rows.replace(source)
+    spark.catalog.createTable(table, path=f"{location}/v={rows.versions()[-1]}", source="parquet")
     stored = spark.table(table)
     return spark.createDataFrame(
         [("loaded", stored.count(), len(stored.columns))],

@@ -17,16 +17,14 @@ from pyspark.sql import functions as F
 
 from dockpulse.operators import checks, marts
 from dockpulse.operators.staging import staging_snapshots
-from dockpulse.plans.landing import load_once, read_manifest
+from dockpulse.plans.landing import load_once
 from dockpulse.storage import VersionedTable
 from dockpulse.schema import RAW_COLUMNS
 from dockpulse.session import use_utc
-from dockpulse.sources.deliveries import file_deliveries, require_valid, source_contract
 from dockpulse.sources.snapshots import read_snapshots, validate_source
 
 REPORT_SCHEMA = "layer string, row_count bigint"
-# The binary file source holds a whole file in one value, capped at 2 GiB.
-MAX_BINARY_BYTES = 2**31 - 1
+MANIFEST_SCHEMA = "object_name string, source_sha256 string, row_count bigint, source string, landed_at timestamp"
 
 
 class LandingRefused(RuntimeError):
@@ -62,28 +60,13 @@ class RunResult:
     failed_checks: int
 
 
-def source_digest(spark: SparkSession, source: str) -> DataFrame:
-    """SHA-256 of the source: of the file's bytes, or for a folder of part
-    files, of their sorted (path, digest) list.  One row, computed on the
-    executors that read the bytes."""
-    files = spark.read.format("binaryFile").load(source)
-    too_large = files.filter(F.col("length") > MAX_BINARY_BYTES).select("path").limit(5).collect()
-    if too_large:
-        raise ValueError(
-            "files above the 2 GiB limit of one binary value cannot be hashed whole: "
-            + ", ".join(r["path"] for r in too_large)
-        )
-    per_file = files.select(
-        F.col("path"), F.sha2("content", 256).alias("sha")
-    )
-    return per_file.agg(
-        F.count(F.lit(1)).alias("files"),
-        F.sort_array(F.collect_list(F.struct("path", "sha"))).alias("parts"),
-    ).select(
-        F.when(F.col("files") == 1, F.col("parts")[0]["sha"])
-        .otherwise(F.sha2(F.concat_ws(",", F.transform("parts", lambda p: p["sha"])), 256))
-        .alias("sha256")
-    )
+def source_digest(df: DataFrame) -> str:
+    """Identity of a source: a digest of its row count and of the sums of two
+    differently seeded hashes of its rows.  It depends neither on the order of
+    the rows nor on how they are spread over files, and is one aggregate."""
+    total = lambda *seed: F.sum(F.xxhash64(*seed, *df.columns).cast("decimal(38,0)")).cast("string")
+    parts = df.agg(F.count("*").cast("string").alias("n"), total().alias("a"), total(F.lit(1)).alias("b"))
+    return parts.select(F.sha2(F.concat_ws(",", "n", "a", "b"), 256)).first()[0]
 
 
 def land_source(spark: SparkSession, source: str, df: DataFrame, rows: int,
@@ -92,8 +75,9 @@ def land_source(spark: SparkSession, source: str, df: DataFrame, rows: int,
     unless the manifest already holds the same digest.  Returns whether
     anything was written.  The manifest is written after the data."""
     object_name = posixpath.basename(source.rstrip("/"))
-    digest = source_digest(spark, source).first()["sha256"]
-    manifest = read_manifest(spark, layout.landing)
+    digest = source_digest(df)
+    stored_manifest = VersionedTable(spark, layout.manifest, MANIFEST_SCHEMA)
+    manifest = stored_manifest.read()
     current = manifest.filter(F.col("object_name") == object_name).select("source_sha256").collect()
     if current and current[0]["source_sha256"] == digest:
         return False
@@ -105,8 +89,7 @@ def land_source(spark: SparkSession, source: str, df: DataFrame, rows: int,
         [(object_name, digest, rows, layout.source_label)],
         "object_name string, source_sha256 string, row_count bigint, source string",
     ).withColumn("landed_at", F.current_timestamp())
-    updated = manifest.filter(F.col("object_name") != object_name).unionByName(entry).checkpoint()
-    updated.write.mode("overwrite").parquet(layout.manifest)
+    stored_manifest.replace(manifest.filter(F.col("object_name") != object_name).unionByName(entry))
     return True
 
 
@@ -131,7 +114,6 @@ def full_run(spark: SparkSession, source: str, layout: RunLayout, stop_after: st
     :class:`checks.ChecksFailed` is raised unless ``raise_on_failure`` is off.
     """
     use_utc(spark)
-    require_valid(source_contract(file_deliveries(spark, source, layout.source_label)))
     source_rows = validate_source(spark, source)["rows"]
     source_df = read_snapshots(spark, source)
     landed = land_source(spark, source, source_df, source_rows, layout)

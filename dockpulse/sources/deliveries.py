@@ -56,12 +56,12 @@ class InvalidSource(SourceContractError):
 def require_valid(verdicts: DataFrame) -> None:
     """Raise on any verdict other than valid (for a single-source run).
 
-    Only the failing verdict rows, one per bad delivery, reach the driver.
+    The message names the first twenty of them and their number.
     """
-    bad = verdicts.filter(F.col("verdict") != "valid").select(
-        "object_name", "verdict", "missing_columns").limit(20).collect()
+    failing = verdicts.filter(F.col("verdict") != "valid").select("object_name", "verdict", "missing_columns")
+    bad = failing.limit(20).collect()
     if bad:
-        raise InvalidSource("; ".join(
+        raise InvalidSource(f"{failing.count()} invalid deliveries: " + "; ".join(
             f"{r['object_name']}: {r['verdict']}"
             + (f" ({', '.join(r['missing_columns'])})" if r["missing_columns"] else "")
             for r in bad

@@ -29,19 +29,32 @@ class VersionedTable:
         self.keep = keep
         self._written: list[int] = []
 
-    def versions(self) -> list[int]:
+    def _folders(self) -> dict[int, bool]:
+        """Every version's folder, and whether its write completed."""
         sc = self.spark.sparkContext
         jvm = sc._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
         if not fs.exists(path):
-            return []
-        found = []
+            return {}
+        found = {}
         for status in fs.listStatus(path):
             name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[2:]))
-        return sorted(found)
+            if name.startswith("v="):
+                found[int(name[2:])] = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+        return found
+
+    def versions(self) -> list[int]:
+        return sorted(v for v, complete in self._folders().items() if complete)
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Make ``df`` the current version and return it as stored.
+
+        It gets a number of its own, also where an interrupted write has left
+        a folder, so readers see the version before until it is complete."""
+        version = max(self._folders(), default=0) + 1
+        self.write(df, version)
+        return self.spark.read.parquet(f"{self.root}/v={version}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest complete version (older than ``before`` if given);

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from dockpulse.operators import checks, marts
 from dockpulse.operators.staging import staging_snapshots
-from dockpulse.plans import jobs, pipeline
+from dockpulse.__main__ import main
+from dockpulse.plans import jobs, landing, pipeline
 from dockpulse.plans.pipeline import RunLayout
-from dockpulse.session import run_dir
+from dockpulse.session import run_dir, shared_dir
 from dockpulse.sources.snapshots import SourceContractError
+from dockpulse.storage import VersionedTable
 from tests.frames import assert_same_rows, spark_rows
 
 
@@ -98,3 +100,41 @@ def test_empty_source_is_refused(spark, small_dir, tmp_path):
 def test_missing_source_is_refused(spark, tmp_path):
     with pytest.raises(Exception):
         pipeline.full_run(spark, str(tmp_path / "absent.parquet"), _layout(spark, "absent-run"))
+
+
+def test_load_survives_a_lost_catalog_and_an_interrupted_write(spark, small_dir):
+    raw = jobs.raw(spark, small_dir)
+    layout = _layout(spark, "load-test")
+    location = f"{layout.root}/raw"
+    # what a load leaves that stopped while writing: a folder that isn't complete
+    os.makedirs(f"{location}/v=1")
+    first = landing.load_once(spark, raw, layout.raw_table, location).first()
+    assert (first["action"], first["table_rows"]) == ("loaded", raw.count())
+    spark.sql(f"DROP TABLE {layout.raw_table}")
+    again = landing.load_once(spark, raw.limit(1), layout.raw_table, location).first()
+    assert (again["action"], again["table_rows"]) == ("loaded", raw.count())
+    assert landing.load_once(spark, raw, layout.raw_table, location).first()["action"] == "skipped"
+
+
+def test_run_accepts_empty_parts_and_half_written_manifests(spark, small_dir, tmp_path):
+    raw, path = jobs.raw(spark, small_dir), str(tmp_path / "parts")
+    raw.limit(0).write.parquet(path)
+    raw.write.mode("append").parquet(path)
+    layout = _layout(spark, "parts-run")
+    os.makedirs(f"{layout.manifest}/v=1")
+    result = pipeline.full_run(spark, path, layout, raise_on_failure=False)
+    report = {r["layer"]: r["row_count"] for r in result.report.collect()}
+    assert report["source"] == report["raw"] == report["staging"] == raw.count()
+    # the same rows in other files are the same source
+    assert pipeline.source_digest(raw.repartition(5)) == pipeline.source_digest(raw)
+
+
+def test_marts_are_replaced_and_failing_checks_set_the_exit_code(spark, small_dir, tmp_path):
+    for job in (jobs.station_performance, jobs.network_hourly):
+        assert_same_rows(spark_rows(job(spark, small_dir)), spark_rows(job(spark, small_dir)))
+    root = f"{shared_dir(spark)}/marts/station_performance"
+    assert len(VersionedTable(spark, root, None).versions()) >= 2
+    report = str(tmp_path / "report")
+    assert main(["check_suite", small_dir, report]) == 1
+    assert spark.read.parquet(report).count() == 29
+    assert main(["network_kpis", small_dir]) == 0
