@@ -234,7 +234,8 @@ def identify_languages(
         F.when(training & F.col(text_column).isNotNull(), F.col(language_column)).alias("known"),
         F.coalesce(training, F.lit(False)).alias("is_training"),
     )
-    models = fit_language_models(gram_counts(rows.where("known is not null"), "text", "known"))
+    counts = stored(gram_counts(rows.where("known is not null"), "text", "known"), "gram-counts")
+    models = fit_language_models(counts)
     scored = stored(score_languages(rows, models, "doc_id", "text", ["known", "is_training"]), "scored-texts")
     # one row per language; by chance, short texts vary with 1/sqrt(length); long ones vary by subject
     bits, size = F.col("bits"), F.col("n_letters")
