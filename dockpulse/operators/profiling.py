@@ -9,6 +9,7 @@ partial row per task.
 from __future__ import annotations
 
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,21 +29,32 @@ NON_KEY_COLUMNS = [c for c in RAW_COLUMNS if c not in ("station_id", "ts_utc", "
 
 
 def profile_files(spark: SparkSession, path: str) -> DataFrame:
-    """Path, size in MiB, rows and columns of each Parquet file of a table."""
-    df = spark.read.parquet(path)
-    n_columns = len(df.columns)
-    return (
-        df.select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_size").alias("file_size"),
-        )
-        .groupBy("file_path", "file_size").agg(F.count(F.lit(1)).alias("row_count"))
-        .select(
-            "file_path",
-            F.round(F.col("file_size") / F.lit(1048576.0), 2).alias("size_mib"),
-            "row_count",
-            F.lit(n_columns).cast("long").alias("column_count"),
-        )
+    """Path, size in MiB, rows and columns of each Parquet file of a table.
+
+    Files without rows are listed, too, and columns are those of the file's
+    own schema.  Only the list of files passes through the driver, as it does
+    for any scan; their footers are read sixteen at a time.
+    """
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(path)
+        .select("path", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size"))
+        .collect()
+    )
+    with ThreadPool(16) as pool:
+        widths = pool.map(lambda f: len(spark.read.parquet(f["path"]).columns), files)
+    listed = spark.createDataFrame(
+        [(f["file_path"], f["file_size"], n) for f, n in zip(files, widths)],
+        "file_path string, file_size bigint, column_count bigint",
+    )
+    rows = (
+        spark.read.parquet(path).select(F.col("_metadata.file_path").alias("file_path"))
+        .groupBy("file_path").agg(F.count(F.lit(1)).alias("row_count"))
+    )
+    return listed.join(rows, "file_path", "left").select(
+        "file_path",
+        F.round(F.col("file_size") / F.lit(1048576.0), 2).alias("size_mib"),
+        F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
+        "column_count",
     )
 
 

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockpulse.functions import expressions as X
+from dockpulse.functions.frames import salted_join
 from dockpulse.schema import ACCEPTED_STATUSES, KEY_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 
 NON_KEY = [c for c in RAW_COLUMNS if c not in ("station_id", "ts_utc", "tbin_utc")]
+#: Counts and status: what a station's state follows from.
+STATE_COLUMNS = ["bikes", "capacity", "mechanical", "ebike", "status"]
 ISSUE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("issues", T.ArrayType(T.StringType()))])
 
 
@@ -31,7 +34,7 @@ def _has_key() -> F.Column:
     return F.col("station_id").isNotNull() & F.col("tbin_utc").isNotNull()
 
 
-def clean_snapshots(raw: DataFrame) -> DataFrame:
+def clean_snapshots(raw: DataFrame, values: list[str] | None = None) -> DataFrame:
     """One reading per (station_id, tbin_utc), the earliest by ts_utc
     (a NULL ts_utc only when the key has nothing else); keyless rows are
     dropped.  Rows are kept whole and unchanged.
@@ -39,8 +42,12 @@ def clean_snapshots(raw: DataFrame) -> DataFrame:
     The choice is a min over a struct led by (ts_utc is NULL, ts_utc), which
     aggregates map-side, so a heavily repeated key reaches the shuffle as one
     partial row per task.
+
+    ``values`` limits the result to the keys, ts_utc and these columns; only
+    they are read and shuffled.  Leading columns of the source order, such as
+    ``STATE_COLUMNS``, give the same readings as the whole rows do.
     """
-    others = [c for c in RAW_COLUMNS if c not in KEY_COLUMNS and c != "ts_utc"]
+    others = [c for c in RAW_COLUMNS if c not in KEY_COLUMNS and c != "ts_utc" and (values is None or c in values)]
     chosen = (
         raw.filter(_has_key())
         .groupBy(*KEY_COLUMNS)
@@ -48,9 +55,20 @@ def clean_snapshots(raw: DataFrame) -> DataFrame:
             F.col("ts_utc").isNull().alias("_ts_null"), "ts_utc", *null_last(others)
         )).alias("_r"))
     )
-    return chosen.select(
-        *[F.col(f"_r.{c}").alias(c) if c not in KEY_COLUMNS else F.col(c) for c in RAW_COLUMNS]
-    )
+    return chosen.select(*[
+        F.col(c) if c in KEY_COLUMNS else F.col(f"_r.{c}").alias(c)
+        for c in RAW_COLUMNS if c in (*KEY_COLUMNS, "ts_utc", *others)
+    ])
+
+
+def clean_states(raw: DataFrame) -> DataFrame:
+    """The clean panel for jobs that need each reading's counts and status
+    only: name, position and weather are NULL, and are not read."""
+    panel = clean_snapshots(raw, STATE_COLUMNS)
+    return panel.select(*[
+        F.col(f.name) if f.name in panel.columns else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in RAW_SCHEMA.fields
+    ])
 
 
 def _issue_flags(repeated: F.Column) -> list[tuple[str, F.Column]]:
@@ -72,15 +90,15 @@ def with_issues(raw: DataFrame) -> DataFrame:
     """Raw rows with ``issues``: the codes of the rules each row breaks.
 
     The repeated-key rule needs the key's multiplicity: rows are joined to
-    per-key counts (an aggregate that combines map-side).  The join is on the
-    row key, so adaptive execution can split a skewed key's partition.
+    the repeated keys (an aggregate that combines map-side), a hot key's rows
+    dealt over several tasks.
     """
     counts = (
         raw.filter(_has_key()).groupBy(*KEY_COLUMNS)
         .agg(F.count(F.lit(1)).alias("_key_rows"))
         .filter(F.col("_key_rows") > 1)
     )
-    joined = raw.join(counts, KEY_COLUMNS, "left")
+    joined = salted_join(raw, counts, KEY_COLUMNS, "left")
     flags = _issue_flags(F.col("_key_rows").isNotNull())
     issues = F.filter(
         F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in flags]),
@@ -150,19 +168,33 @@ def upsert_live_readings(raw: DataFrame, live: DataFrame) -> DataFrame:
     received reading; new keys inserted.  Applying it again changes
     nothing, since the winners replace all rows of their keys."""
     winners = latest_received(live)
-    kept = raw.join(winners.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
+    kept = salted_join(raw, winners.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
     return kept.select(*RAW_COLUMNS).unionByName(winners)
 
 
+def write_by_date(raw: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Store raw rows partitioned by the UTC date of their bin; ``overwrite``
+    replaces only the dates that ``raw`` has."""
+    (
+        raw.withColumn("bin_date", F.to_date(X.nanos_to_timestamp("tbin_utc")))
+        .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("bin_date").parquet(path)
+    )
+
+
 def merge_into_table(spark, path: str, live: DataFrame) -> DataFrame:
-    """Merge the live feed into the raw Parquet table at ``path``, in place.
+    """Merge the live feed into the raw table stored by :func:`write_by_date`.
 
-    The merged rows are checkpointed first, which cuts their lineage from the
-    files about to be replaced; a rerun of the same merge changes nothing.
+    Only the dates that the feed has bins for are read and rewritten.  Their
+    merged rows are checkpointed first, which cuts their lineage from the
+    files about to be replaced, and Spark moves them into place once all are
+    written; until then readers see the old table.  A rerun of the same merge
+    changes nothing.
     """
-    merged = upsert_live_readings(spark.read.parquet(path), live).checkpoint()
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    bin_date = F.to_date(X.nanos_to_timestamp("tbin_utc"))
+    dates = [r[0] for r in live.filter(_has_key()).select(bin_date).distinct().collect()]
+    touched = spark.read.parquet(path).filter(F.col("bin_date").isin(dates))
+    write_by_date(upsert_live_readings(touched, live).checkpoint(), path, "overwrite")
+    return spark.read.parquet(path).select(*RAW_COLUMNS)
 
 
 def feed_agreement(snapshots: DataFrame, live: DataFrame) -> DataFrame:
@@ -175,7 +207,7 @@ def feed_agreement(snapshots: DataFrame, live: DataFrame) -> DataFrame:
     join is one-to-one on the key and a repeated key cannot fan out.
     """
     def states(df: DataFrame, prefix: str) -> DataFrame:
-        clean = clean_snapshots(df.select(*RAW_COLUMNS))
+        clean = clean_snapshots(df, STATE_COLUMNS)
         state = (
             F.when(X.is_closed(), F.lit("closed"))
             .when(X.is_empty(), F.lit("empty"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.operators import approx, checks, forecast, history, marts, profiling, quality, reports
+from dockpulse.operators import approx, checks, forecast, history, marts, profiling, quality, reports, riders
 from dockpulse.operators.staging import staging_snapshots as _staging
 from dockpulse.plans import landing, pipeline
 from dockpulse.schema import RAW_COLUMNS
@@ -170,7 +170,7 @@ def upsert_live_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the live feed into a copy of the raw table stored under the
     shared folder, in place, and return the merged table."""
     root = run_dir(spark, "upsert")
-    raw(spark, tables_dir).write.parquet(f"{root}/raw")
+    quality.write_by_date(raw(spark, tables_dir), f"{root}/raw")
     return quality.merge_into_table(spark, f"{root}/raw", live_rows(spark, tables_dir))
 
 
@@ -252,7 +252,7 @@ def missing_bin_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def empty_full_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.empty_full_episodes(_staging(quality.clean_snapshots(raw(spark, tables_dir))))
+    return history.empty_full_episodes(_staging(quality.clean_states(raw(spark, tables_dir))))
 
 
 def station_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,12 +276,12 @@ def rolling_station_issue_rate(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def station_rebalancing_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    episodes = history.empty_full_episodes(_staging(quality.clean_snapshots(raw(spark, tables_dir))))
+    episodes = history.empty_full_episodes(_staging(quality.clean_states(raw(spark, tables_dir))))
     return history.station_rebalancing_windows(episodes)
 
 
 def station_demand_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.station_demand_profile(_staging(quality.clean_snapshots(raw(spark, tables_dir))))
+    return history.station_demand_profile(_staging(quality.clean_states(raw(spark, tables_dir))))
 
 
 def feed_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,6 +292,18 @@ def station_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.station_hour_profile(staging(spark, tables_dir))
 
 
+def station_bike_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return riders.station_bike_types(staging(spark, tables_dir))
+
+
+def lost_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return riders.lost_trips(staging(spark, tables_dir))
+
+
+def area_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return riders.area_outages(staging(spark, tables_dir))
+
+
 # --- reports ------------------------------------------------------------------
 
 def top_priority_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,7 +347,7 @@ def dry_vs_wet_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def network_supply_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.network_supply_balance(_staging(quality.clean_snapshots(raw(spark, tables_dir))))
+    return reports.network_supply_balance(_staging(quality.clean_states(raw(spark, tables_dir))))
 
 
 def network_hourly_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,6 +372,10 @@ def forecast_empty_next_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.forecast_empty_next_hour(staging(spark, tables_dir))
 
 
+def station_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.station_demand_forecast(staging(spark, tables_dir))
+
+
 def forecast_hourly_issue_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.forecast_hourly_issue_rate(hourly_mart(spark, tables_dir))
 

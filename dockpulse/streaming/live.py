@@ -118,8 +118,12 @@ def stream_dedup_readings(spark: SparkSession, source: str, output: str, checkpo
 def _merge_stream(table: VersionedTable, keys: list[str],
                   finish: Callable[[DataFrame, int], None] | None = None) -> Callable:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        merged = replace_by_key(table.read(before=batch_id), batch, keys)
-        table.write(merged, batch_id)
+        # the merge reads the batch twice; kept, its aggregate runs once
+        batch.persist()
+        try:
+            table.write(replace_by_key(table.read(before=batch_id), batch, keys), batch_id)
+        finally:
+            batch.unpersist()
         if finish is not None:
             finish(table.read(), batch_id)
     return per_batch
@@ -154,9 +158,10 @@ def stream_network_hourly(spark: SparkSession, source: str, root: str, checkpoin
     Two streaming queries share the source: per-bin row measures (a keyed
     aggregate) and exact distinct stations per bin (deduplication of
     (bin, station), then a count).  Both keep their state in the state
-    store and merge updated bins into stored per-bin tables; the hourly mart
-    is rebuilt from the per-bin tables, whose size grows with the time span
-    only.
+    store and merge updated bins into stored per-bin tables, whose size grows
+    with the time span only.  The hourly mart under ``<root>/hourly_mart`` is
+    rebuilt from them once both queries have caught up; until then, and after
+    a stop between the two, it stays as it was.
 
     By default every reading counts however late, so the (bin, station)
     deduplication state grows with the data.  ``lateness`` (for example
@@ -175,23 +180,18 @@ def stream_network_hourly(spark: SparkSession, source: str, root: str, checkpoin
     m_table = VersionedTable(spark, f"{root}/bin_measures", measures.schema)
     o_table = VersionedTable(spark, f"{root}/bin_observed", observed.schema)
 
-    def rebuild_mart(_stored: DataFrame, _batch_id: int) -> None:
-        # The mart is derived from the two per-bin tables, small and bounded
-        # by the time span, so it is rebuilt whole after every batch.
-        bins = marts.bins_from_parts(m_table.read(), o_table.read())
-        marts.network_hourly_from_bins(bins).write.mode("overwrite").parquet(f"{root}/hourly_mart")
-
     run_until_caught_up(
         measures.writeStream.outputMode("update")
-        .foreachBatch(_merge_stream(m_table, ["time_bin"], rebuild_mart)),
+        .foreachBatch(_merge_stream(m_table, ["time_bin"])),
         f"{checkpoint}/measures",
     )
     run_until_caught_up(
         observed.writeStream.outputMode("update")
-        .foreachBatch(_merge_stream(o_table, ["time_bin"], rebuild_mart)),
+        .foreachBatch(_merge_stream(o_table, ["time_bin"])),
         f"{checkpoint}/observed",
     )
-    return marts.network_hourly_from_bins(marts.bins_from_parts(m_table.read(), o_table.read()))
+    hourly = marts.network_hourly_from_bins(marts.bins_from_parts(m_table.read(), o_table.read()))
+    return VersionedTable(spark, f"{root}/hourly_mart", None).replace(hourly)
 
 
 def _state_of(closed: Column, empty: Column, full: Column, status: Column) -> Column:

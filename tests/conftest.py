@@ -10,6 +10,9 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from dockpulse.schema import RAW_SCHEMA
+from tests.panel import panel_rows
+
 TABLES = ["station_snapshots", "live_readings", "delivered_files", "landing_manifest"]
 
 
@@ -35,6 +38,12 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def panel(spark):
+    """Four stations over three bins, see ``tests/panel.py``."""
+    return spark.createDataFrame(panel_rows(), RAW_SCHEMA)
+
+
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     """The small dirty copy of the tables (NULLs, repeats, odd values); the

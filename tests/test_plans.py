@@ -26,7 +26,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 
 
 @pytest.mark.parametrize("name", [
-    "staging_snapshots", "station_performance", "network_hourly", "bin_metrics",
+    "staging_snapshots", "station_mart", "hourly_mart", "bin_metrics",
     "raw_quality_scorecard", "check_not_null", "clean_snapshots", "station_capacity_changes",
     "missing_bin_runs", "empty_full_episodes", "top_priority_stations", "weather_relation",
 ])
@@ -42,10 +42,10 @@ def test_staging_is_one_scan_without_shuffle(spark, small_dir):
 
 
 def test_station_mart_scans_once(spark, small_dir):
-    assert plan_of(jobs.station_performance(spark, small_dir)).count("FileScan parquet") == 1
+    assert plan_of(jobs.station_mart(spark, small_dir)).count("FileScan parquet") == 1
 
 
-@pytest.mark.parametrize("name", ["network_hourly", "raw_quality_scorecard"])
+@pytest.mark.parametrize("name", ["hourly_mart", "raw_quality_scorecard"])
 def test_distinct_counts_shuffle_only_keys(spark, small_dir, name):
     # One scan feeds the map-side-combined measures; a second reads only the
     # two key columns, which are all that is shuffled for exact distincts.
@@ -55,7 +55,7 @@ def test_distinct_counts_shuffle_only_keys(spark, small_dir, name):
 
 
 def test_station_mart_hashes_raw_rows(spark, small_dir):
-    plan = plan_of(jobs.station_performance(spark, small_dir))
+    plan = plan_of(jobs.station_mart(spark, small_dir))
     # The sort-based aggregate only runs above the first shuffle, over the
     # (station, attributes) partials; raw rows meet a hash aggregate.
     scan_side = plan[plan.rfind("Exchange"):]
@@ -64,3 +64,11 @@ def test_station_mart_hashes_raw_rows(spark, small_dir):
 
 def test_scans_read_only_needed_columns(spark, small_dir):
     assert scanned_columns(plan_of(jobs.missing_bin_runs(spark, small_dir))) == [["station_id", "tbin_utc"]]
+
+
+@pytest.mark.parametrize("name", [
+    "empty_full_episodes", "station_rebalancing_windows", "station_demand_profile", "network_supply_balance", "feed_agreement",
+])
+def test_state_jobs_leave_names_places_and_weather_unread(spark, small_dir, name):
+    for columns in scanned_columns(plan_of(getattr(jobs, name)(spark, small_dir))):
+        assert set(columns) <= {"station_id", "tbin_utc", "ts_utc", "bikes", "capacity", "mechanical", "ebike", "status"}

@@ -14,6 +14,7 @@ from dockpulse import sql
 from dockpulse.operators import marts, profiling
 from dockpulse.operators.staging import staging_snapshots
 from dockpulse.plans import jobs, landing
+from dockpulse.storage import VersionedTable
 from dockpulse.streaming import live
 from tests.conftest import duck
 from tests.frames import assert_same_rows, duck_rows, spark_rows
@@ -188,3 +189,23 @@ def test_lateness_bound_evicts_finished_bins(spark, feed_parts, tmp_path):
         return sum(op["numRowsTotal"] for op in query.lastProgress["stateOperators"])
 
     assert state_rows("10 minutes", "bounded") < state_rows(None, "unbounded")
+
+
+def test_hourly_mart_survives_a_stop_between_its_streams(spark, feed_parts, tmp_path, monkeypatch):
+    out, ck = _dirs(tmp_path)
+    src = tmp_path / "incoming"
+    src.mkdir()
+    shutil.copy(feed_parts[0], src)
+    first = spark_rows(live.stream_network_hourly(spark, str(src), out, ck))
+    shutil.copy(feed_parts[1], src)
+    catch_up = live.run_until_caught_up
+
+    def stop_at_the_second(writer, checkpoint):
+        if checkpoint.endswith("observed"):
+            raise KeyboardInterrupt
+        catch_up(writer, checkpoint)
+
+    monkeypatch.setattr(live, "run_until_caught_up", stop_at_the_second)
+    with pytest.raises(KeyboardInterrupt):
+        live.stream_network_hourly(spark, str(src), out, ck)
+    assert_same_rows(spark_rows(VersionedTable(spark, f"{out}/hourly_mart", None).read()), first)
