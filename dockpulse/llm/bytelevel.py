@@ -9,10 +9,12 @@ runs of white space are encoded whole.
 from __future__ import annotations
 
 import os
+from itertools import groupby
 
+import numpy as np
 from tokenizers import Tokenizer
 
-from dockpulse.llm.words import WordCodes, worker_cached
+from dockpulse.llm.words import Encoded, WordCodes, laid_out, worker_cached
 
 #: A space with white space (or the text's end) on both sides; the classes
 #: cover every character that some version of the pattern takes as white space.
@@ -20,12 +22,47 @@ _WHITE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 IRREGULAR = rf"{_WHITE} (?:{_WHITE}|$)"
 
 
+#: How a byte-level vocabulary writes a space.
+SPACE = "\u0120"
+#: New words that the library gets as one text.
+JOINED_WORDS = 512
+
+
+def _joinable(word: str) -> bool:
+    """Whether a word keeps its ids between others: it begins with its only
+    space, and no white space touches its neighbours' spaces."""
+    return len(word) > 1 and word[0] == " " and not word[1].isspace() and not word[-1].isspace()
+
+
 def _make(path: str) -> WordCodes:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
 
-    def words(new: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+    vocabulary = tokenizer.get_vocab()
+    begins_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+    begins_word[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
+
+    def encode_all(texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def words(new: list[str]) -> Encoded:
+        """Words in joined texts cost the library less than one by one; each
+        begins where an id begins with a space."""
+        parts: list[list[str]] = []
+        for joinable, run in groupby(new, _joinable):
+            held, step = list(run), JOINED_WORDS if joinable else 1
+            parts += [held[i : i + step] for i in range(0, len(held), step)]
+        ids, sizes = [], []
+        for part, found in zip(parts, encode_all(["".join(p) for p in parts])):
+            own = np.array(found, dtype=np.int32)
+            starts = np.flatnonzero(begins_word[own]) if len(part) > 1 else np.zeros(1, np.int64)
+            lengths = np.diff(starts, append=len(own))
+            if len(starts) != len(part) or starts[0] != 0:
+                # a special token took in a space
+                own, lengths = laid_out(encode_all(part))
+            ids.append(own)
+            sizes.append(lengths)
+        return np.concatenate(ids), np.concatenate(sizes)
 
     return WordCodes(words, lambda text: tokenizer.encode(text, add_special_tokens=False).ids, IRREGULAR)
 

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from dockpulse.llm.words import WordCodes, text_slices, worker_cached
+from dockpulse.llm.words import Encoded, WordCodes, laid_out, text_slices, worker_cached
 
 MARK = "▁"
 #: Words with their marks; only texts with runs of spaces need the pattern.
@@ -104,13 +104,13 @@ class PieceCodec:
         self.disagreements = 0
         self.codes = WordCodes(self._words, self._text, IRREGULAR, mark=MARK, first=MARK)
 
-    def _words(self, words: list[str]) -> list[list[int]]:
+    def _words(self, words: list[str]) -> Encoded:
         """Ids of marked words, checked against the library (which puts the
         first mark itself)."""
         own = [self.encoder.encode(w) for w in words]
         library = self.library.encode([w[1:] for w in words], num_threads=1)
         self.disagreements += sum(a != b for a, b in zip(own, library))
-        return library
+        return laid_out(library)
 
     def _text(self, text: str) -> list[int]:
         if not text:

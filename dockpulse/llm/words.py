@@ -23,6 +23,8 @@ SLICE_BYTES = 4 << 20
 TABLE_WORDS = 600_000
 
 T = TypeVar("T")
+#: Ids of several texts in a row, and how many each text has.
+Encoded = tuple[np.ndarray, np.ndarray]
 _made: dict[tuple, object] = {}
 
 
@@ -53,17 +55,23 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         yield start, texts.slice(start)
 
 
+def laid_out(found: Sequence[Sequence[int]]) -> Encoded:
+    """Lists of ids as one array and their lengths."""
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    return np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum())), sizes
+
+
 class WordCodes:
     """Ids of texts from the ids of their words.
 
-    ``encode_words`` maps new words to id lists.  ``mark`` is put before every
+    ``encode_words`` gives the ids of new words.  ``mark`` is put before every
     word that follows a space, ``first`` before a text's first word.  Texts
     matching ``irregular`` go to ``encode_text`` whole.
     """
 
     def __init__(
         self,
-        encode_words: Callable[[list[str]], Sequence[Sequence[int]]],
+        encode_words: Callable[[list[str]], Encoded],
         encode_text: Callable[[str], Sequence[int]],
         irregular: str,
         mark: str = " ",
@@ -83,12 +91,11 @@ class WordCodes:
         table = self.table
         new = [w for w in dict.fromkeys(words) if w not in table]
         if new:
-            found = self.encode_words(new)
-            sizes = np.fromiter(map(len, found), np.int64, len(new))
-            base, total = int(self.starts[-1]), int(sizes.sum())
+            found, sizes = self.encode_words(new)
+            base, total = int(self.starts[-1]), len(found)
             while base + total > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            self.ids[base : base + total] = np.fromiter(chain.from_iterable(found), np.int32, total)
+            self.ids[base : base + total] = found
             rows = len(table)
             table.update(zip(new, range(rows, rows + len(new))))
             self.starts = np.concatenate([self.starts, base + np.cumsum(sizes)])
