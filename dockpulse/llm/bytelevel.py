@@ -1,26 +1,34 @@
 """Texts to ids with a byte-level vocabulary of the tokenizers library.
 
-The library encodes each distinct word once per worker; a byte-level
+The library encodes each distinct word once per worker.  A byte-level
 vocabulary splits a text before every space that stands between other
-characters, so a text's ids are its words' ids in a row.  Texts with longer
-runs of white space are encoded whole.
+characters, after a letter that no letter follows, and between a line's end
+and a letter, so a text's ids are the ids of these parts in a row.  Texts with
+longer runs of white space around spaces, or with special tokens, are encoded
+whole.
 """
 
 from __future__ import annotations
 
 import os
-from itertools import groupby
+import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from dockpulse.llm.words import Encoded, WordCodes, laid_out, worker_cached
+from dockpulse.llm.words import CUT, Encoded, WordCodes, gathered, laid_out, worker_cached
 
 #: A space with white space (or the text's end) on both sides; the classes
 #: cover every character that some version of the pattern takes as white space.
 _WHITE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 IRREGULAR = rf"{_WHITE} (?:{_WHITE}|$)"
 
+#: Latin letters in every version of Unicode.
+_LETTER = r"A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}"
+#: ASCII punctuation but for brackets and the like.
+_POINT = r"!-/:-@"
 
 #: How a byte-level vocabulary writes a space.
 SPACE = "\u0120"
@@ -28,6 +36,14 @@ SPACE = "\u0120"
 JOINED_WORDS = 512
 
 
+def split_words(texts: pa.Array) -> pa.Array:
+    """Texts cut where the vocabulary's pattern splits them for certain, so that
+    words are the same with and without punctuation."""
+    texts = pc.replace_substring_regex(texts, f"([{_LETTER}])([{_POINT}\\n])", rf"\1{CUT}\2")
+    texts = pc.replace_substring_regex(texts, f"([{_POINT}{CUT}]\\n)([{_LETTER}])", rf"\1{CUT}\2")
+    return pc.replace_substring(texts, " ", CUT + " ")
+
+
 def _joinable(word: str) -> bool:
     """Whether a word keeps its ids between others: it begins with its only
     space, and no white space touches its neighbours' spaces."""
@@ -48,23 +64,22 @@ def _make(path: str) -> WordCodes:
     def words(new: list[str]) -> Encoded:
         """Words in joined texts cost the library less than one by one; each
         begins where an id begins with a space."""
-        parts: list[list[str]] = []
-        for joinable, run in groupby(new, _joinable):
-            held, step = list(run), JOINED_WORDS if joinable else 1
-            parts += [held[i : i + step] for i in range(0, len(held), step)]
-        ids, sizes = [], []
-        for part, found in zip(parts, encode_all(["".join(p) for p in parts])):
-            own = np.array(found, dtype=np.int32)
-            starts = np.flatnonzero(begins_word[own]) if len(part) > 1 else np.zeros(1, np.int64)
-            lengths = np.diff(starts, append=len(own))
-            if len(starts) != len(part) or starts[0] != 0:
-                # a special token took in a space
-                own, lengths = laid_out(encode_all(part))
-            ids.append(own)
-            sizes.append(lengths)
-        return np.concatenate(ids), np.concatenate(sizes)
-
-    return WordCodes(words, lambda text: tokenizer.encode(text, add_special_tokens=False).ids, IRREGULAR)
+        joinable = np.fromiter(map(_joinable, new), bool, len(new))
+        joined = [new[i] for i in np.flatnonzero(joinable).tolist()]
+        single, single_sizes = laid_out(encode_all([new[i] for i in np.flatnonzero(~joinable).tolist()]))
+        ids = laid_out(encode_all(["".join(joined[i : i + JOINED_WORDS]) for i in range(0, len(joined), JOINED_WORDS)]))[0]
+        sizes = np.diff(np.flatnonzero(begins_word[ids]), append=len(ids))
+        if len(sizes) != len(joined):
+            raise ValueError(f"{path} does not keep the spaces before words apart")
+        # back in the order of the words
+        order = np.argsort(np.argsort(~joinable, kind="stable"))
+        sizes = np.concatenate([sizes, single_sizes])
+        starts = np.cumsum(sizes) - sizes
+        return gathered(np.concatenate([ids, single]), starts[order], sizes[order]), sizes[order]
+
+    special = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+    whole = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    return WordCodes(split_words, words, whole, "|".join([IRREGULAR, *special]))
 
 
 def byte_level_codes(path: str) -> WordCodes:

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from dockpulse.llm.words import Encoded, WordCodes, laid_out, text_slices, worker_cached
+from dockpulse.llm.words import CUT, Encoded, WordCodes, laid_out, text_slices, worker_cached
 
 MARK = "▁"
 #: Words with their marks; only texts with runs of spaces need the pattern.
@@ -34,6 +34,11 @@ WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 IRREGULAR = f"^$|^ |  |{MARK}"
 
 
+def marked_words(texts: pa.Array) -> pa.Array:
+    """Texts cut before each word's mark."""
+    return pc.binary_join_element_wise(MARK, pc.replace_substring(texts, " ", CUT + MARK), "")
+
+
 class PieceEncoder:
     """Segments single words with a merge-type sentencepiece vocabulary."""
 
@@ -102,7 +107,7 @@ class PieceCodec:
         self.encoder = PieceEncoder(model_path)
         self.library = self.encoder.library
         self.disagreements = 0
-        self.codes = WordCodes(self._words, self._text, IRREGULAR, mark=MARK, first=MARK)
+        self.codes = WordCodes(marked_words, self._words, self._text, IRREGULAR)
 
     def _words(self, words: list[str]) -> Encoded:
         """Ids of marked words, checked against the library (which puts the

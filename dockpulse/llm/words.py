@@ -1,8 +1,8 @@
 """Encoding texts through their distinct words, batch by batch.
 
 Where an encoder treats every word by itself, a text's ids are its words' ids
-in a row.  A batch is cut at single spaces, its distinct words are looked up
-in (or added to) a table of bounded size, and the ids are laid out with array
+in a row.  A batch is cut into words, the distinct ones are looked up in (or
+added to) a table of bounded size, and the ids are laid out with array
 operations.
 """
 
@@ -19,8 +19,10 @@ import pyarrow.compute as pc
 
 #: Bytes of text handled at once within an Arrow batch.
 SLICE_BYTES = 4 << 20
-#: Distinct words remembered per worker, about 150 MB; the table starts anew beyond.
-TABLE_WORDS = 600_000
+#: Distinct words remembered per worker, about 50 MB; the table starts anew beyond.
+TABLE_WORDS = 1_000_000
+#: What stands between two words of a text that was cut.
+CUT = "\x1f"
 
 T = TypeVar("T")
 #: Ids of several texts in a row, and how many each text has.
@@ -61,63 +63,66 @@ def laid_out(found: Sequence[Sequence[int]]) -> Encoded:
     return np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum())), sizes
 
 
+def gathered(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ids with these starts and sizes, in a row."""
+    take = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+    take += np.arange(len(take))
+    return ids[take]
+
+
 class WordCodes:
     """Ids of texts from the ids of their words.
 
-    ``encode_words`` gives the ids of new words.  ``mark`` is put before every
-    word that follows a space, ``first`` before a text's first word.  Texts
-    matching ``irregular`` go to ``encode_text`` whole.
+    ``cut`` puts ``CUT`` between a text's words, and ``encode_words`` gives the
+    ids of new words.  Texts that have a ``CUT`` of their own or match
+    ``irregular`` go to ``encode_text`` whole.
     """
 
     def __init__(
         self,
+        cut: Callable[[pa.Array], pa.Array],
         encode_words: Callable[[list[str]], Encoded],
         encode_text: Callable[[str], Sequence[int]],
         irregular: str,
-        mark: str = " ",
-        first: str = "",
     ):
-        self.encode_words, self.encode_text = encode_words, encode_text
-        self.irregular, self.mark, self.first = irregular, mark, first
+        self.cut, self.encode_words, self.encode_text = cut, encode_words, encode_text
+        self.irregular = f"{CUT}|{irregular}"
         self._reset()
 
     def _reset(self) -> None:
-        self.table: dict[str, int] = {}
+        self.known = pa.array([], pa.string())
         self.ids = np.zeros(1 << 16, dtype=np.int32)
         self.starts = np.zeros(1, dtype=np.int64)
 
-    def _codes(self, words: list[str]) -> np.ndarray:
-        """Row of each word in the table of known words."""
-        table = self.table
-        new = [w for w in dict.fromkeys(words) if w not in table]
-        if new:
-            found, sizes = self.encode_words(new)
-            base, total = int(self.starts[-1]), len(found)
-            while base + total > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            self.ids[base : base + total] = found
-            rows = len(table)
-            table.update(zip(new, range(rows, rows + len(new))))
-            self.starts = np.concatenate([self.starts, base + np.cumsum(sizes)])
-        return np.fromiter(map(table.__getitem__, words), np.int64, len(words))
-
-    def _regular(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        lists = pc.split_pattern(texts, " ")
+    def _rows(self, words: pa.Array) -> np.ndarray:
+        """Row of each of these distinct words in the table of known words."""
+        rows = pc.index_in(words, value_set=self.known)
+        fresh = rows.is_null()
+        new = words.filter(fresh)
+        if not len(new):
+            return rows.to_numpy()
+        found, sizes = self.encode_words(new.to_pylist())
+        base, total = int(self.starts[-1]), len(found)
+        while base + total > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        self.ids[base : base + total] = found
+        self.starts = np.concatenate([self.starts, base + np.cumsum(sizes)])
+        rows = rows.fill_null(0).to_numpy().copy()
+        rows[fresh.to_numpy(zero_copy_only=False)] = len(self.known) + np.arange(len(new))
+        self.known = pa.concat_arrays([self.known, new])
+        return rows
+
+    def _regular(self, texts: pa.Array) -> Encoded:
+        lists = pc.split_pattern(self.cut(texts), CUT)
         offsets = lists.offsets.to_numpy().astype(np.int64)
-        offsets = offsets - offsets[0]
         words = lists.flatten().dictionary_encode()
-        names, at = words.dictionary.to_pylist(), words.indices.to_numpy(zero_copy_only=False)
-        if len(self.table) > TABLE_WORDS:
+        if len(self.known) > TABLE_WORDS:
             self._reset()
-        firsts = at[offsets[:-1]]
-        known = self._codes([self.mark + w for w in names] + [self.first + names[k] for k in firsts.tolist()])
-        rows = known[at]
-        rows[offsets[:-1]] = known[len(names) :]
-        sizes = (self.starts[1:] - self.starts[:-1])[rows]
-        ends = np.cumsum(sizes)
-        take = np.arange(int(ends[-1]), dtype=np.int64) + np.repeat(self.starts[rows] - (ends - sizes), sizes)
-        bounds = np.concatenate([[0], ends])[offsets]
-        return self.ids[take], np.diff(bounds)
+        rows = self._rows(words.dictionary)[words.indices.to_numpy()]
+        starts = self.starts[rows]
+        sizes = self.starts[rows + 1] - starts
+        bounds = np.concatenate([[0], np.cumsum(sizes)])[offsets - offsets[0]]
+        return gathered(self.ids, starts, sizes), np.diff(bounds)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and the number of ids per text.
