@@ -21,11 +21,14 @@ import numpy as np
 #: Ids in a block at most.
 BLOCK_IDS = 1 << 20
 #: Steps that a lane takes in a large block.
-LANE_STEPS = 512
+LANE_STEPS = 128
 #: The code space is 2^24: 2^8 shares for the orders times 2^16 for frequencies.
 FREQUENCY_BITS, TOTAL_BITS = 16, 24
 PAIR_BITS = 18
-LEVELS = 16
+LEVEL_BITS = 4
+LEVELS = 1 << LEVEL_BITS
+#: A guess's next level, by its level after it was wrong, then after it was right.
+_NEXT_LEVEL = np.array([1, *(n >> 1 for n in range(1, LEVELS)), *(min(n + 1, LEVELS - 1) for n in range(LEVELS))])
 
 HEADER = struct.Struct("<IIIII")
 CHECKSUM = struct.Struct("<I")
@@ -39,37 +42,37 @@ class DamagedBlock(ValueError):
 
 
 class Predictions:
-    """What a block's ids have taught so far, for all lanes together."""
+    """What a block's ids have taught so far, for all lanes together.
+
+    For each order, a table holds the expected id and, in its lowest bits, how
+    far it is trusted."""
 
     def __init__(self, lanes: int):
         self.last = np.zeros(lanes, dtype=np.int64)
         self.before = np.zeros(lanes, dtype=np.int64)
-        self.ids = [np.zeros(1 << 16, np.int64), np.zeros(1 << PAIR_BITS, np.int64)]
-        self.trust = [np.zeros(1 << 16, np.int64), np.zeros(1 << PAIR_BITS, np.int64)]
-        self.right = np.ones((2, LEVELS), dtype=np.int64)
-        self.tried = np.full((2, LEVELS), 4, dtype=np.int64)
+        self.tables = [np.zeros(1 << 16, np.int32), np.zeros(1 << PAIR_BITS, np.int32)]
+        # per order: how often a guess of each level was wrong, and right
+        self.seen = [np.repeat([3, 1], LEVELS), np.repeat([3, 1], LEVELS)]
 
     def guess(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Order-2 and order-1 guesses and their shares of 256."""
         pair = (self.before * 40503 + self.last * 2654435) >> 3 & (1 << PAIR_BITS) - 1
-        self.at = [self.last & 0xFFFF, pair]
-        self.guesses = [ids[at] for ids, at in zip(self.ids, self.at)]
-        self.levels = [trust[at] for trust, at in zip(self.trust, self.at)]
-        rates = self.right * 250 // self.tried
+        self.at = [self.last, pair]
+        found = [table[at] for table, at in zip(self.tables, self.at)]
+        self.guesses = [f >> LEVEL_BITS for f in found]
+        self.levels = [f & LEVELS - 1 for f in found]
+        rates = [seen[LEVELS:] * 250 // (seen[:LEVELS] + seen[LEVELS:]) for seen in self.seen]
         two = rates[1][self.levels[1]]
-        one = rates[0][self.levels[0]] * (250 - two) // 256
-        one = np.where(self.guesses[0] == self.guesses[1], 0, one)
+        one = rates[0][self.levels[0]] * (250 - two) >> 8
+        one *= self.guesses[0] != self.guesses[1]
         return self.guesses[1], self.guesses[0], two, one
 
     def learn(self, ids: np.ndarray) -> None:
         """Take in the ids that followed."""
-        for order in (0, 1):
-            at, guess, level = self.at[order], self.guesses[order], self.levels[order]
-            hit = guess == ids
-            self.right[order] += np.bincount(level[hit], minlength=LEVELS)
-            self.tried[order] += np.bincount(level, minlength=LEVELS)
-            self.ids[order][at] = np.where(level == 0, ids, guess)
-            self.trust[order][at] = np.where(hit, np.minimum(level + 1, LEVELS - 1), np.where(level == 0, 1, level >> 1))
+        for table, at, guess, level, seen in zip(self.tables, self.at, self.guesses, self.levels, self.seen):
+            outcome = level + LEVELS * (guess == ids)
+            seen += np.bincount(outcome, minlength=2 * LEVELS)
+            table[at] = np.where(level == 0, ids, guess) << LEVEL_BITS | _NEXT_LEVEL[outcome]
         self.before, self.last = self.last, ids
 
 
@@ -115,8 +118,8 @@ def encode_block(ids: np.ndarray) -> bytes:
         start = np.where(is_two, 0, np.where(is_one, two << 16, (two + one << 16) + rest * first[now]))
         size = np.where(is_two, two << 16, np.where(is_one, one << 16, rest * share[now]))
         unit = width >> U(TOTAL_BITS)
-        low += unit * start.astype(U)
-        width = unit * size.astype(U)
+        low += unit * start.view(U)
+        width = unit * size.view(U)
         ready = _narrow(low, width)
         words[ready, used[ready]] = low[ready] >> WORD
         used[ready] += 1
@@ -129,7 +132,7 @@ def encode_block(ids: np.ndarray) -> bytes:
     used += 2
     table = zlib.compress(np.diff(known, prepend=0).astype("<u4").tobytes() + share.astype("<u4").tobytes())
     payload = words[np.arange(steps + 2) < used[:, None]].tobytes()
-    body = used.astype("<u4").tobytes() + table + payload
+    body = used.astype("<u2").tobytes() + table + payload
     head = HEADER.pack(n, lanes, len(known), len(table), len(body))
     return head + body + CHECKSUM.pack(zlib.crc32(head + body))
 
@@ -143,8 +146,8 @@ def decode_block(data: memoryview) -> tuple[np.ndarray, int]:
     if len(data) < end + CHECKSUM.size or CHECKSUM.unpack_from(data, end)[0] != zlib.crc32(data[:end]):
         raise DamagedBlock("a block's bytes do not match its checksum")
     steps = -(-n // lanes)
-    used = np.frombuffer(data, "<u4", lanes, HEADER.size).astype(np.int64)
-    at = HEADER.size + 4 * lanes
+    used = np.frombuffer(data, "<u2", lanes, HEADER.size).astype(np.int64)
+    at = HEADER.size + 2 * lanes
     table = np.frombuffer(zlib.decompress(data[at : at + table_size]), "<u4").astype(np.int64)
     known, share = np.cumsum(table[:kinds]), table[kinds:]
     words = np.frombuffer(data[at + table_size : end], "<u4").astype(U)
@@ -163,12 +166,13 @@ def decode_block(data: memoryview) -> tuple[np.ndarray, int]:
         found = np.minimum((value - low) // unit, U((1 << TOTAL_BITS) - 1)).astype(np.int64)
         is_two = found < two << 16
         is_one = (found < two + one << 16) & ~is_two
-        slot = np.maximum(found - (two + one << 16), 0) // rest
+        # exact, as both are far below 2^53
+        slot = (np.maximum(found - (two + one << 16), 0) / rest).astype(np.int64)
         now = np.where(is_two, two_id, np.where(is_one, one_id, by_slot[slot]))
         start = np.where(is_two, 0, np.where(is_one, two << 16, (two + one << 16) + rest * first[now]))
         size = np.where(is_two, two << 16, np.where(is_one, one << 16, rest * share[now]))
-        low += unit * start.astype(U)
-        width = unit * size.astype(U)
+        low += unit * start.view(U)
+        width = unit * size.view(U)
         ready = _narrow(low, width)
         value[ready] = value[ready] << WORD | words[place[ready]]
         place[ready] += 1
