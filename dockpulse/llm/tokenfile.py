@@ -1,6 +1,6 @@
 """A tokenized corpus on storage: documents in id order as compressed ids.
 
-A token file is a folder of Parquet files whose rows are blocks of about a
+A token file is a folder of Parquet files whose rows are blocks of one or two
 million ids: the documents' ids and sizes, and the range-coded ids with their
 checksum.  Documents are sorted by ranges of their id, so each task writes and
 compresses its own range, and each block can be read, or found damaged, alone.
@@ -52,7 +52,7 @@ def write_token_file(
             )
 
         for batch in batches:
-            for first, texts in text_slices(batch.column(1), 1 << 20):
+            for first, texts in text_slices(batch.column(1)):
                 flat, sizes = codes.encode(texts)
                 flat = np.insert(flat, np.cumsum(sizes), end_id)
                 held.append((batch.column(0).slice(first, len(texts)), sizes + 1, flat))
