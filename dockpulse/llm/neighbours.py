@@ -33,12 +33,14 @@ from dockpulse.llm.vectors import as_matrix, best_matches, from_bytes, usable_ve
 CURVES = 8
 WINDOW = 0.2
 #: Dimensions of a projection and bits of each; their product is the key's length.
-DIMENSIONS, BITS = 8, 4
+#: The bits tell near copies apart, so that each curve has an order of its own for them.
+DIMENSIONS, BITS = 8, 32
 BLOCK_ROWS = 1024
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
-    """Place of each row of whole coordinates below 2^bits on the Hilbert curve."""
+    """Place of each row of whole coordinates below 2^bits on the Hilbert curve,
+    as bytes that sort like it."""
     axes = list(cells.astype(np.int64).T)
     for level in reversed(range(1, bits)):
         side, below = 1 << level, (1 << level) - 1
@@ -54,11 +56,9 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     flip = np.zeros_like(axes[0])
     for level in range(1, bits):
         flip ^= np.where(axes[-1] & (1 << level), (1 << level) - 1, 0)
-    keys = np.zeros_like(flip)
-    for level in reversed(range(bits)):
-        for axis in axes:
-            keys = keys << 1 | ((axis ^ flip) >> level & 1)
-    return keys
+    places = [((axis ^ flip) >> level & 1).astype(np.uint8) for level in reversed(range(bits)) for axis in axes]
+    keys = np.packbits(np.stack(places, axis=1), axis=1)
+    return keys.view(f"S{keys.shape[1]}").ravel()
 
 
 def curve_cells(vectors: np.ndarray, curve: int, scale: float) -> np.ndarray:
@@ -85,12 +85,12 @@ def on_curves(vectors: DataFrame) -> DataFrame:
                 for curve in range(CURVES):
                     keys = hilbert_keys(curve_cells(matrix, curve, scale), BITS)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(keys), size * CURVES + curve)), pa.array(keys), ids.filter(own), pa.array(rows, pa.binary()), is_query.filter(own)],
+                        [pa.array(np.full(len(keys), size * CURVES + curve)), pa.array(keys, pa.binary()), ids.filter(own), pa.array(rows, pa.binary()), is_query.filter(own)],
                         ["curve", "key", "vec_id", "vector", "is_query"],
                     )
 
     return vectors.select("vec_id", "vector", "dims", "scale", "is_query").mapInArrow(
-        run, "curve long, key long, vec_id long, vector binary, is_query boolean"
+        run, "curve long, key binary, vec_id long, vector binary, is_query boolean"
     )
 
 

@@ -57,6 +57,21 @@ def test_neighbours_reach_the_recall(spark, vectors):
     assert hits >= 0.9 * 10 * len(found)
 
 
+def test_neighbours_among_near_copies_reach_the_recall(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 64)
+    rng = np.random.default_rng(1)
+    rows = rng.normal(size=(3000, 32))
+    copies = rng.permutation(3000)[:1000]
+    rows[copies] = rows[0] + rng.normal(size=(1000, 32)) * 0.001
+    table, asked = as_table(spark, rows), copies[:40].tolist()
+    found = ranked(neighbours.nearest_neighbours(table, table.where(F.col("vec_id").isin(asked)), 10).collect())
+    hits = 0
+    for query in asked:
+        distance = np.square(rows - rows[query]).sum(axis=1)
+        hits += len({i for i, _ in found[query]} & set(np.argsort(distance)[1:11].tolist()))
+    assert hits >= 0.95 * 10 * len(asked)
+
+
 def test_hilbert_neighbours_touch():
     side = np.arange(16)
     cells = np.array([(x, y) for x in side for y in side])
