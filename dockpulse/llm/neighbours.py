@@ -13,7 +13,7 @@ wide one (see ``recall``'s test).  Equal vectors stand once for each match they
 could give, so a vector that many rows share does not fill the windows.
 
 Vectors that are null, empty, zero, or hold null or non-finite components take
-no part.  Rows that repeat an id and a vector count once.
+no part.  An id that several rows share counts once, with its nearest vector.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from dockpulse.llm.stored import stored
 from dockpulse.llm.topk import first_k
-from dockpulse.llm.vectors import as_matrix, best_matches, from_bytes, usable_vectors
+from dockpulse.llm.vectors import as_matrix, best_matches, by_id, from_bytes, usable_vectors
 
 CURVES = 8
 WINDOW = 0.2
@@ -125,14 +125,15 @@ def nearest_neighbours(corpus: DataFrame, queries: DataFrame, k: int, id_column:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids, matrix = from_bytes(row["ids"], row["matrix"])
+                ids, matrix, firsts = by_id(*from_bytes(row["ids"], row["matrix"]))
                 query_ids, asked = from_bytes(row["query_ids"], row["query_matrix"])
                 rough = np.square(asked).sum(axis=1)[:, None] + np.square(matrix).sum(axis=1) - 2 * asked @ matrix.T
                 out = []
                 for query, vector, near in zip(query_ids, asked, rough):
                     near[ids == query] = np.inf
                     # rounding may swap near ties, so what is about as near is measured, too
-                    last = np.partition(near, min(k, len(near)) - 1)[min(k, len(near)) - 1]
+                    nearest = np.minimum.reduceat(near, firsts)
+                    last = np.partition(nearest, min(k, len(nearest)) - 1)[min(k, len(nearest)) - 1]
                     rows = np.flatnonzero((near <= last * (1 + 1e-9) + 1e-9) & (ids != query))
                     distance = np.sqrt(np.square(matrix[rows] - vector).sum(axis=1))
                     best = first_k(ids[rows], distance, k)
@@ -141,10 +142,10 @@ def nearest_neighbours(corpus: DataFrame, queries: DataFrame, k: int, id_column:
 
     nonzero = F.exists("vector", lambda x: x != 0)
     own = usable_vectors(corpus, id_column, vector_column).where(nonzero)
-    asked = usable_vectors(queries, id_column, vector_column).where(nonzero)
+    asked = usable_vectors(queries, id_column, vector_column).where(nonzero).distinct()
     # one more than k, as one may be the query itself
-    copies = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
-    few = own.withColumn("copy", copies).where(F.col("copy") <= k + 1).drop("copy")
+    copies = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
+    few = own.withColumn("copy", copies).where(F.col("copy") <= k + 1).drop("copy").distinct()
     spread = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x) / F.col("dims")
     scales = own.groupBy("dims").agg(F.sqrt(F.avg(spread)).alias("scale"))
     points = few.withColumn("is_query", F.lit(False)).union(asked.withColumn("is_query", F.lit(True))).join(scales, "dims")
@@ -161,4 +162,4 @@ def nearest_neighbours(corpus: DataFrame, queries: DataFrame, k: int, id_column:
     )
     pairs = placed.where("length(ids) > 0").select("curve", "place", "ids", "matrix").join(around, ["curve", "place"])
     found = pairs.select("ids", "matrix", "query_ids", "query_matrix").mapInArrow(run, "query_id long, vec_id long, score double")
-    return best_matches(found, k, F.asc("score"))
+    return best_matches(found, k, highest=False)

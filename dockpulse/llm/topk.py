@@ -12,8 +12,8 @@ segments are processed and the remaining candidates scored, however many.
 Every block of queries meets every block of vectors once, and a block returns
 its best matches only.  Vectors that are null, empty or hold null or
 non-finite components take no part, nor do vectors of another length than the
-query's.  Rows that repeat an id and a score count once; of a repeated query
-id, each row searches and the best matches are of all.
+query's.  An id that several rows share counts once, with its best score; of a
+repeated query id, each row searches and the best matches are of all.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.llm.vectors import best_matches, from_bytes, in_blocks, usable_vectors
+from dockpulse.llm.vectors import best_matches, by_id, from_bytes, in_blocks, usable_vectors
 
 BLOCK_ROWS, QUERY_ROWS = 4096, 256
 #: Components are quantised to multiples of this.
@@ -35,10 +35,12 @@ FEW = 4
 
 
 class ImpactIndex:
-    """Posting segments of one block of integer vectors."""
+    """Posting segments of one block of integer vectors.
 
-    def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
+    Rows of one id lie together; ``firsts`` has the first row of each."""
+
+    def __init__(self, vectors: np.ndarray, firsts: np.ndarray):
+        self.vectors, self.firsts = vectors, firsts
         impact = (np.abs(vectors) // STEP).astype(np.int64)
         rows, dims = np.nonzero(impact)
         signed = impact[rows, dims] * np.sign(vectors[rows, dims]).astype(np.int64)
@@ -60,7 +62,7 @@ class ImpactIndex:
         ``barred[i, q]`` keeps row i out of query q's matches."""
         scores = np.zeros((len(self.vectors), len(queries)))
         norms = np.sqrt(np.square(queries).sum(axis=1))
-        k = min(k, len(self.vectors))
+        k = min(k, len(self.firsts))
         possible = ~barred
         for i, (signed, dim, rows) in enumerate(self.segments):
             scores[rows] += signed * STEP * queries[:, dim]
@@ -69,6 +71,9 @@ class ImpactIndex:
                 continue
             slack = self.rest[level][:, None] * norms + 1
             least = np.where(barred, -np.inf, scores - slack)
+            if len(self.firsts) < len(least):
+                # rows of one id fill one place among the best
+                least = np.maximum.reduceat(least, self.firsts, axis=0)
             proven = np.partition(least, len(least) - k, axis=0)[len(least) - k]
             possible = ~barred & (scores + slack >= proven)
             if possible.sum() <= FEW * k * len(queries):
@@ -99,8 +104,8 @@ def search_top_k(corpus: DataFrame, queries: DataFrame, k: int, id_column: str =
             for row in batch.to_pylist():
                 if row["ids"] != last:
                     last = row["ids"]
-                    ids, vectors = from_bytes(row["ids"], row["matrix"])
-                    index = ImpactIndex(vectors)
+                    ids, vectors, firsts = by_id(*from_bytes(row["ids"], row["matrix"]))
+                    index = ImpactIndex(vectors, firsts)
                 query_ids, matrix = from_bytes(row["query_ids"], row["query_matrix"])
                 found = index.search(matrix, k, ids[:, None] == query_ids)
                 out = []
@@ -117,4 +122,4 @@ def search_top_k(corpus: DataFrame, queries: DataFrame, k: int, id_column: str =
     )
     pairs = rows.join(asked, ["slot", "dims"]).select("ids", "matrix", "query_ids", "query_matrix")
     found = pairs.mapInArrow(run, "query_id long, vec_id long, score long")
-    return best_matches(found, k, F.desc("score"))
+    return best_matches(found, k, highest=True)

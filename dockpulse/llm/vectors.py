@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -50,9 +50,17 @@ def from_bytes(ids: bytes, matrix: bytes) -> tuple[np.ndarray, np.ndarray]:
     return ids, np.frombuffer(matrix, np.float64).reshape(len(ids), -1)
 
 
-def best_matches(found: DataFrame, k: int, order: Column) -> DataFrame:
-    """The first ``k`` of ``query_id, vec_id, score`` per query, ties to the
-    smaller id; a match found several times counts once."""
-    once = found.groupBy("query_id", "vec_id", "score").agg(F.lit(1).alias("one"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(order, "vec_id"))
+def by_id(ids: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The vectors in the order of their ids, and the first row of each id."""
+    order = np.argsort(ids, kind="stable")
+    return ids[order], matrix[order], np.unique(ids[order], return_index=True)[1]
+
+
+def best_matches(found: DataFrame, k: int, highest: bool) -> DataFrame:
+    """The ``k`` of ``query_id, vec_id, score`` with the highest or lowest
+    scores per query, ties to the smaller id; an id found several times counts
+    once, with its best score."""
+    best, order = (F.max, F.desc) if highest else (F.min, F.asc)
+    once = found.groupBy("query_id", "vec_id").agg(best("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(order("score"), "vec_id"))
     return once.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

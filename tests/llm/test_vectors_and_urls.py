@@ -72,6 +72,25 @@ def test_neighbours_among_near_copies_reach_the_recall(spark, monkeypatch):
     assert hits >= 0.95 * 10 * len(asked)
 
 
+def test_repeated_rows_take_one_place(spark):
+    rng = np.random.default_rng(4)
+    rows = rng.integers(-400, 400, (400, 16)).astype(float)
+    rows[1:4] = rows[0] + rng.integers(-20, 20, (3, 16))
+    table = as_table(spark, rows)
+    # id 1 has one vector many times, id 2 many vectors
+    others = [(2, (rows[0] + i % 9).tolist(), "") for i in range(40)]
+    table = table.union(spark.createDataFrame([(1, rows[1].tolist(), "")] * 60 + others, SCHEMA)).coalesce(1)
+    held = {i: [v] for i, v in enumerate(rows)}
+    held[2] += [np.array(v) for _, v, _ in others]
+    asked = table.where("vec_id = 0")
+    product = {i: max(v @ rows[0] for v in own) for i, own in held.items() if i}
+    distance = {i: min(np.sqrt(np.square(v - rows[0]).sum()) for v in own) for i, own in held.items() if i}
+    best = sorted(product.items(), key=lambda x: (-x[1], x[0]))[:10]
+    nearest = sorted(distance.items(), key=lambda x: (x[1], x[0]))[:10]
+    assert ranked(topk.search_top_k(table, asked, 10).collect()) == {0: best}
+    assert ranked(neighbours.nearest_neighbours(table, asked, 10).collect()) == {0: nearest}
+
+
 def test_hilbert_neighbours_touch():
     side = np.arange(16)
     cells = np.array([(x, y) for x in side for y in side])
