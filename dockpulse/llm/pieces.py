@@ -4,9 +4,8 @@ Merge-type vocabularies segment a text by joining, again and again, the
 adjacent pair of symbols whose union has the best score.  The pairs wait in an
 agenda ordered by score, then by position.  No piece has a word mark after
 another character, so pairs never join across words: each distinct word is
-segmented once per worker and remembered.  Every newly segmented word is
-checked against the sentencepiece library before it is used; the library's
-ids win, and the disagreements are counted.
+segmented once per worker and remembered.  Every newly segmented word is also
+encoded by the sentencepiece library, and disagreements are counted.
 
 Null and empty texts encode to the begin and end ids alone and decode to the
 empty text.  A text without any space is one long word and costs
@@ -31,7 +30,7 @@ MARK = "▁"
 #: Words with their marks; only texts with runs of spaces need the pattern.
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Texts whose words do not simply lie between single spaces.
-IRREGULAR = f"^$|^ |  |{MARK}"
+IRREGULAR = f"^$|^ |  | $|{MARK}"
 
 
 def marked_words(texts: pa.Array) -> pa.Array:
@@ -115,7 +114,7 @@ class PieceCodec:
         own = [self.encoder.encode(w) for w in words]
         library = self.library.encode([w[1:] for w in words], num_threads=1)
         self.disagreements += sum(a != b for a, b in zip(own, library))
-        return laid_out(library)
+        return laid_out(own)
 
     def _text(self, text: str) -> list[int]:
         if not text:
@@ -124,7 +123,7 @@ class PieceCodec:
         own = [i for word in WORD.findall(marked) for i in self.encoder.encode(word)]
         library = self.library.encode(text)
         self.disagreements += own != library
-        return library
+        return own
 
     def round_trip(self, texts: pa.Array) -> tuple[list[bytes], list[str]]:
         """Ids with begin and end as little-endian 32-bit integers, and the
@@ -146,7 +145,7 @@ def piece_round_trip(docs: DataFrame, model_path: str, id_column: str = "doc_id"
     Returns ``doc_id, ids, decoded, n_disagreements``: the ids with begin and
     end id as little-endian unsigned 32-bit integers, the decoded text, and
     how many newly seen words beside the document the agenda segmented unlike
-    the library (whose ids are then used).
+    the library.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
