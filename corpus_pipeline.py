@@ -31,8 +31,11 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose text reads like one of the languages in ``lang``."""
-    found = language.identify_languages(docs, ~queries.held_out())
-    return docs.join(found.where("not rejected").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    # ids may be null or stand for several texts
+    keyed = docs.withColumn("row_key", F.concat_ws(" ", F.col("doc_id").cast("string"), F.md5("text")))
+    found = language.identify_languages(keyed, ~queries.held_out(), id_column="row_key")
+    known = found.where("not rejected").select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(known, "row_key", "left_semi").select(*docs.columns)
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
