@@ -118,12 +118,9 @@ def stream_dedup_readings(spark: SparkSession, source: str, output: str, checkpo
 def _merge_stream(table: VersionedTable, keys: list[str],
                   finish: Callable[[DataFrame, int], None] | None = None) -> Callable:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        # the merge reads the batch twice; kept, its aggregate runs once
-        batch.persist()
-        try:
-            table.write(replace_by_key(table.read(before=batch_id), batch, keys), batch_id)
-        finally:
-            batch.unpersist()
+        # the merge reads the batch twice; stored, its aggregate runs once
+        batch = batch.checkpoint()
+        table.write(replace_by_key(table.read(before=batch_id), batch, keys), batch_id)
         if finish is not None:
             finish(table.read(), batch_id)
     return per_batch
