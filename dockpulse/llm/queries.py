@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.llm import language, nearduplicates, neighbours, packing, pieces, repeats, secrets, tokenfile, topk, urls
+from dockpulse.llm import language, nearduplicates, neighbours, packing, pieces, repeats, secrets, simhash, tokenfile, topk, urls
 from dockpulse.llm.words import vocabulary_path
 from dockpulse.session import run_dir, shared_dir, table_path
 
@@ -108,6 +108,12 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearduplicates.near_duplicates(table(spark, tables_dir, "documents"))
 
 
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of all documents, and groups whose fingerprints differ in
+    three bits or fewer."""
+    return simhash.simhash_duplicates(table(spark, tables_dir, "documents"))
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats 50 bytes or more of an earlier one,
     and a digest of what remains."""
