@@ -13,8 +13,10 @@ a probability below 1e-6.  Documents with equal sets are one class from the
 start.  In each bucket, all classes are compared with the smallest one.  Where
 a bucket then still spans several components, its classes are compared across
 components wherever they share one of their rarest shingles, which linked
-ones must.  So no link between components is lost, and copies are never
-paired with each other.  Every link is confirmed on the full sets.
+ones must.  Two bounds, which no linked pair exceeds, leave out most of the
+pairs that a large group of near copies would have there.  So no link between
+components is lost, and copies are never paired with each other.  Every link is
+confirmed on the full sets.
 
 A document without words is a component of its own; so is a row with a null
 id, whose component is null.  Repeated rows get the same result each.
@@ -39,6 +41,8 @@ BINS, BAND = 80, 4
 EARLIER = 64
 #: Documents are linked if they share this percentage of their shingles.
 MIN_PERCENT = 85
+#: A set's parity map has 64 bits in each of so many words.
+PARITY_WORDS = 16
 
 _SEEDS = mixed(np.arange(1, 2 * BINS + 1, dtype=np.uint64) << np.uint64(20))
 _SALTS = mixed(np.arange(1, 4 * BINS, 4, dtype=np.uint64) << np.uint64(40))
@@ -126,6 +130,23 @@ def close_in_size(a: str, b: str) -> str:
     return f"100 * least({a}, {b}) >= {MIN_PERCENT} * greatest({a}, {b})"
 
 
+def parity_map(shingles: np.ndarray) -> np.ndarray:
+    """For each of 1,024 bits, whether an odd number of shingles falls on it.
+    Sets differ in at least as many shingles as their maps in bits."""
+    odd = np.bincount((shingles % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) % 2
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
+
+
+def possibly_linked(x: str, y: str) -> str:
+    """Whether two sets can be linked whose first common shingle has the places
+    ``rank``: after it they share no more than what is left of either, and they
+    differ in no fewer shingles than their parity maps in bits."""
+    both = f"({x}.n + {y}.n)"
+    needed = f"ceil({MIN_PERCENT} * {both} / {100 + MIN_PERCENT}.0)"
+    apart = " + ".join(f"bit_count({x}.parity[{i}] ^ {y}.parity[{i}])" for i in range(PARITY_WORDS))
+    return f"least({x}.n - {x}.rank, {y}.n - {y}.rank) + 1 >= {needed} and {apart} <= {both} - 2 * {needed}"
+
+
 def sharing_rare_shingles(nodes: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Pairs ``a, b`` of nodes in different components that may be linked.
 
@@ -139,31 +160,38 @@ def sharing_rare_shingles(nodes: DataFrame, docs: DataFrame, id_column: str, tex
                 sets = list(shingle_sets(part))
                 sizes = np.array([len(s) for s in sets])
                 owner = pa.array(np.repeat(np.arange(first, first + len(part)), sizes))
+                maps: list[np.ndarray | None] = [None] * len(owner)
+                for at, shingles in zip((np.cumsum(sizes) - sizes).tolist(), sets):
+                    maps[at] = parity_map(shingles)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(owner), batch.column(1).take(owner), pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(sets).view(np.int64))],
-                    ["node", "component", "n", "shingle"],
+                    [
+                        batch.column(0).take(owner), batch.column(1).take(owner), pa.array(np.repeat(sizes, sizes)),
+                        pa.array(np.concatenate(sets).view(np.int64)), pa.array(maps, pa.list_(pa.int64())),
+                    ],
+                    ["node", "component", "n", "shingle", "parity"],
                 )
 
     key = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("node"), F.col(text_column).alias("text"))
     rows = nodes.join(texts, "node").select("node", "component", "text").mapInArrow(
-        run, f"node {key}, component {key}, n long, shingle long"
+        run, f"node {key}, component {key}, n long, shingle long, parity array<long>"
     )
     rows = stored(rows, "shingles")
+    maps = rows.where("parity is not null").select("node", "parity").dropDuplicates(["node"])
     spread = rows.groupBy("shingle").agg(F.count("*").alias("nodes"), F.min("component").alias("low"), F.max("component").alias("high"))
     order = Window.partitionBy("node").orderBy("nodes", "shingle")
     first = (
-        rows.join(stored(spread, "spread"), "shingle")
+        rows.drop("parity").join(stored(spread, "spread"), "shingle")
         .withColumn("rank", F.row_number().over(order))
         .withColumn("earlier", F.collect_list("shingle").over(order.rowsBetween(-EARLIER, -1)))
         .where(f"rank <= n - ceil(n * {MIN_PERCENT} / 100.0) + 1 and low <> high")
-        .select("shingle", "node", "component", "n", "earlier")
+        .select("shingle", "node", "component", "n", "rank", "earlier")
     )
-    first = stored(first, "rare-shingles")
+    first = stored(first.join(maps, "node"), "rare-shingles")
     x, y = first.alias("x"), first.alias("y")
     # two sets meet at the first shingle that they share, not at each
     once = "x.component < y.component and not arrays_overlap(x.earlier, y.earlier)"
-    met = x.join(y, F.expr(f"x.shingle = y.shingle and {once} and {close_in_size('x.n', 'y.n')}"))
+    met = x.join(y, F.expr(f"x.shingle = y.shingle and {close_in_size('x.n', 'y.n')} and {possibly_linked('x', 'y')} and {once}"))
     return met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
