@@ -44,10 +44,11 @@ def split_words(texts: pa.Array) -> pa.Array:
     return pc.replace_substring(texts, " ", CUT + " ")
 
 
-def _joinable(word: str) -> bool:
-    """Whether a word keeps its ids between others: it begins with its only
-    space, and no white space touches its neighbours' spaces."""
-    return len(word) > 1 and word[0] == " " and not word[1].isspace() and not word[-1].isspace()
+def joinable(words: pa.Array) -> np.ndarray:
+    """Which words keep their ids between others: they begin with their only
+    space, and no white space touches their neighbours' spaces."""
+    apart = pc.match_substring_regex(words, f"^ {_WHITE}|{_WHITE}$")
+    return pc.and_not(pc.starts_with(words, " "), apart).to_numpy(zero_copy_only=False)
 
 
 def _make(path: str) -> WordCodes:
@@ -64,15 +65,15 @@ def _make(path: str) -> WordCodes:
     def words(new: list[str]) -> Encoded:
         """Words in joined texts cost the library less than one by one; each
         begins where an id begins with a space."""
-        joinable = np.fromiter(map(_joinable, new), bool, len(new))
-        joined = [new[i] for i in np.flatnonzero(joinable).tolist()]
-        single, single_sizes = laid_out(encode_all([new[i] for i in np.flatnonzero(~joinable).tolist()]))
+        together = joinable(pa.array(new, pa.string()))
+        joined = [new[i] for i in np.flatnonzero(together).tolist()]
+        single, single_sizes = laid_out(encode_all([new[i] for i in np.flatnonzero(~together).tolist()]))
         ids = laid_out(encode_all(["".join(joined[i : i + JOINED_WORDS]) for i in range(0, len(joined), JOINED_WORDS)]))[0]
         sizes = np.diff(np.flatnonzero(begins_word[ids]), append=len(ids))
         if len(sizes) != len(joined):
             raise ValueError(f"{path} does not keep the spaces before words apart")
         # back in the order of the words
-        order = np.argsort(np.argsort(~joinable, kind="stable"))
+        order = np.argsort(np.argsort(~together, kind="stable"))
         sizes = np.concatenate([sizes, single_sizes])
         starts = np.cumsum(sizes) - sizes
         return gathered(np.concatenate([ids, single]), starts[order], sizes[order]), sizes[order]

@@ -20,6 +20,8 @@ import numpy as np
 
 #: Ids in a block at most.
 BLOCK_IDS = 1 << 20
+#: Below this, ids are counted in an array; larger ones are sorted.
+COUNTED_IDS = 1 << 22
 #: Steps that a lane takes in a large block.
 LANE_STEPS = 128
 #: The code space is 2^24: 2^8 shares for the orders times 2^16 for frequencies.
@@ -94,12 +96,23 @@ def _narrow(low: np.ndarray, width: np.ndarray) -> np.ndarray:
     return ready
 
 
-def encode_block(ids: np.ndarray) -> bytes:
-    """One block of at most ``BLOCK_IDS`` ids with 65,536 different ones."""
-    n = len(ids)
+def kinds(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different ids, each id's place among them, and how often each occurs."""
+    if not len(ids) or ids.max() >= COUNTED_IDS:
+        return np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    known = np.flatnonzero(counts)
+    place = np.zeros(len(counts), dtype=np.int64)
+    place[known] = np.arange(len(known))
+    return known, place[ids], counts[known]
+
+
+def encode_block(known: np.ndarray, code: np.ndarray, counts: np.ndarray) -> bytes:
+    """One block of at most ``BLOCK_IDS`` ids, given by their ``kinds``, with
+    65,536 different ones."""
+    n = len(code)
     lanes = max(1, n // LANE_STEPS)
     steps = -(-n // lanes)
-    known, code, counts = np.unique(ids, return_inverse=True, return_counts=True)
     share = _frequencies(counts)
     first = np.cumsum(share) - share
     padded = np.zeros(lanes * steps, dtype=np.int64)
@@ -141,7 +154,7 @@ def decode_block(data: memoryview) -> tuple[np.ndarray, int]:
     """The ids of the block that ``data`` begins with, and its size in bytes."""
     if len(data) < HEADER.size:
         raise DamagedBlock("a block ends before its header does")
-    n, lanes, kinds, table_size, body_size = HEADER.unpack_from(data)
+    n, lanes, n_kinds, table_size, body_size = HEADER.unpack_from(data)
     end = HEADER.size + body_size
     if len(data) < end + CHECKSUM.size or CHECKSUM.unpack_from(data, end)[0] != zlib.crc32(data[:end]):
         raise DamagedBlock("a block's bytes do not match its checksum")
@@ -149,10 +162,10 @@ def decode_block(data: memoryview) -> tuple[np.ndarray, int]:
     used = np.frombuffer(data, "<u2", lanes, HEADER.size).astype(np.int64)
     at = HEADER.size + 2 * lanes
     table = np.frombuffer(zlib.decompress(data[at : at + table_size]), "<u4").astype(np.int64)
-    known, share = np.cumsum(table[:kinds]), table[kinds:]
+    known, share = np.cumsum(table[:n_kinds]), table[n_kinds:]
     words = np.frombuffer(data[at + table_size : end], "<u4").astype(U)
     first = np.cumsum(share) - share
-    by_slot = np.repeat(np.arange(kinds), share)
+    by_slot = np.repeat(np.arange(n_kinds), share)
     place = np.cumsum(used) - used
     value = words[place] << WORD | words[place + 1]
     place += 2
@@ -189,10 +202,11 @@ def encode_ids(ids: np.ndarray) -> bytes:
     todo = [ids[i : i + BLOCK_IDS] for i in range(0, len(ids), BLOCK_IDS)][::-1]
     while todo:
         part = todo.pop()
-        if len(part) > 1 << FREQUENCY_BITS - 1 and len(np.unique(part)) > 1 << FREQUENCY_BITS - 1:
+        found = kinds(part)
+        if len(found[0]) > 1 << FREQUENCY_BITS - 1:
             todo += [part[len(part) // 2 :], part[: len(part) // 2]]
         else:
-            out.append(encode_block(part))
+            out.append(encode_block(*found))
     return b"".join(out)
 
 
