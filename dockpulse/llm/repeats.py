@@ -317,30 +317,32 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """The texts' remaining bytes as ``doc_id, n_bytes, removed, kept``."""
+    """The texts' remaining bytes as ``doc_id, n_bytes, removed, kept,
+    text_crc32``."""
 
     def run(texts: pa.Table, spans: pa.Table) -> pa.Table:
         ids, tags, starts, ends = unpacked(spans, SPANS)
         order = np.argsort(ids, kind="stable")
         ids, tags, starts, ends = ids[order], tags[order], starts[order], ends[order]
-        sizes, removed, kept = [], [], []
+        sizes, removed, kept, sums = [], [], [], []
         for doc_id, text in zip(texts.column("doc_id").to_pylist(), texts.column("text").to_pylist()):
             data = (text or "").encode("utf-8")
             cut: list[dict[str, int]] = []
             a, b = np.searchsorted(ids, [doc_id, doc_id + 1]) if doc_id is not None else (0, 0)
             own = np.flatnonzero(tags[a:b] == zlib.crc32(data)) + a if b > a else []
             sizes.append(len(data))
+            sums.append(zlib.crc32(data))
             if len(own):
                 first, last = (x.tolist() for x in merged(starts[own], ends[own]))
                 cut = [{"start": s, "end": e} for s, e in zip(first, last)]
                 data = b"".join(data[s:e] for s, e in zip([0, *last], [*first, len(data)]))
             removed.append(cut)
             kept.append(data)
-        return pa.table([texts.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, span_type), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
+        return pa.table([texts.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, span_type), pa.array(kept, pa.binary()), pa.array(sums, pa.int64())], ["doc_id", "n_bytes", "removed", "kept", "text_crc32"])
 
     span_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
     return docs.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(
-        run, "doc_id long, n_bytes long, removed array<struct<start:int,end:int>>, kept binary"
+        run, "doc_id long, n_bytes long, removed array<struct<start:int,end:int>>, kept binary, text_crc32 long"
     )
 
 
@@ -348,7 +350,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """Every text without the bytes that repeat a smaller document.
 
     Returns ``doc_id`` (a long), ``n_bytes``, ``removed`` (spans of bytes, none
-    touching another) and ``kept`` (the bytes that remain)."""
+    touching another), ``kept`` (the bytes that remain) and ``text_crc32``, which
+    tells several texts of one id apart."""
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # an odd number spreads ids that are multiples of a power of two

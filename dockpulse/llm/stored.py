@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import gc
 import time
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.session import run_dir
 
+#: Folders of the tables stored since the innermost ``last_stored`` began.
+_folders: ContextVar[list[str] | None] = ContextVar("folders", default=None)
+
 
 def release_shuffles(spark: SparkSession, wait: float = 0) -> None:
     """Let Spark delete the shuffle files of finished work.
@@ -30,6 +35,28 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     tables have left in shuffles is released first.
     """
     release_shuffles(df.sparkSession)
-    path = f"{run_dir(df.sparkSession, label)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = run_dir(df.sparkSession, label)
+    if _folders.get() is not None:
+        _folders.get().append(folder)
+    df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
+def last_stored(make: Callable[[], DataFrame], label: str) -> DataFrame:
+    """What ``make`` returns, as a stored table.  The tables that ``make`` has
+    stored on the way are deleted."""
+    outer = _folders.set([])
+    try:
+        result = make()
+        passing = list(_folders.get())
+        result = stored(result, label)
+        kept = _folders.get()[-1]
+    finally:
+        _folders.reset(outer)
+    if _folders.get() is not None:
+        _folders.get().append(kept)
+    sc = result.sparkSession.sparkContext
+    for folder in passing:
+        path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
+    return result
