@@ -19,10 +19,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.llm import language, nearduplicates, packing, queries, repeats, secrets
-from dockpulse.llm.stored import stored
+from dockpulse.llm.stored import last_stored, stored
 from dockpulse.llm.words import vocabulary_path
 
 
+def row_key() -> Column:
+    """Tells rows apart that share an id, or have none."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text"))
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``key`` and ``row``, which holds all columns: no name can clash."""
+    return docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+
+
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """The documents with another text, and its length where they have one."""
     changed = docs.withColumn("text", text)
@@ -31,27 +41,42 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose text reads like one of the languages in ``lang``."""
-    # ids may be null or stand for several texts
-    keyed = docs.withColumn("row_key", F.concat_ws(" ", F.col("doc_id").cast("string"), F.md5("text")))
-    found = language.identify_languages(keyed, ~queries.held_out(), id_column="row_key")
-    known = found.where("not rejected").select(F.col("doc_id").alias("row_key")).distinct()
-    return keyed.join(known, "row_key", "left_semi").select(*docs.columns)
+    texts = docs.select(row_key().alias("key"), "doc_id", "text", "lang")
+
+    def rejected() -> DataFrame:
+        found = language.identify_languages(texts, ~queries.held_out(), id_column="key")
+        return found.where("rejected").select(F.col("doc_id").alias("key")).distinct()
+
+    return keyed(docs).join(last_stored(rejected, "rejected"), "key", "left_anti").select("row.*")
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id.
     Of rows that repeat an id and a text, one stays."""
-    dropped = nearduplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    texts = docs.select(row_key().alias("doc_id"), "text")
+
+    def copies() -> DataFrame:
+        return nearduplicates.near_duplicates(texts).where("not kept").select(F.col("doc_id").alias("key")).distinct()
+
+    return keyed(docs).join(last_stored(copies, "copies"), "key", "left_anti").dropDuplicates(["key"]).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Texts without the passages that an earlier document has.  A character
     that a cut splits goes, too, and so does a document that is cut away whole."""
-    cut = repeats.remove_repeats(docs).where("size(removed) > 0")
-    rest = cut.select("doc_id", F.expr("replace(make_valid_utf8(cast(kept as string)), '\ufffd', '')").alias("rest")).dropDuplicates(["doc_id"])
-    joined = docs.join(rest, "doc_id", "left").where("rest is null or rest <> ''")
-    return with_text(joined, F.coalesce("rest", "text")).select(*docs.columns)
+
+    def cuts() -> DataFrame:
+        cut = repeats.remove_repeats(docs).where("size(removed) > 0")
+        whole = F.expr("replace(make_valid_utf8(cast(kept as string)), '\ufffd', '')")
+        return cut.select(F.struct("doc_id", "text_crc32").alias("key"), whole.alias("rest")).dropDuplicates(["key"])
+
+    own = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
+    rows = docs.select(own.alias("key"), F.struct("*").alias("row"))
+    joined = rows.join(last_stored(cuts, "cuts"), "key", "left").where("rest is null or rest <> ''")
+    row = F.col("row").withField("text", F.coalesce("rest", "row.text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.when(F.col("rest").isNull(), F.col("row.n_chars")).otherwise(F.length("rest").cast("long")))
+    return joined.select(row.alias("row")).select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
