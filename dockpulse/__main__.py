@@ -22,6 +22,7 @@ from dockpulse.plans import jobs
 #: Rows of a job's result that mean that a data check has failed.
 FAILURES = {
     "check_suite": "failures > 0",
+    "daily_refresh": "failed_checks > 0",
     "full_run": "layer = 'failed_checks' and row_count > 0",
     "rerun_after_stop": "layer = 'failed_checks' and row_count > 0",
 }

@@ -182,6 +182,29 @@ def staging_summary(staging: DataFrame) -> DataFrame:
     return with_row(rows, keys)
 
 
+def staging_summary_by(staging: DataFrame, by: str) -> tuple[DataFrame, DataFrame]:
+    """The staging-side figures per value of ``by`` (never NULL, and the same
+    for all rows of a bin), and the unaccepted statuses per value.  Rows can be
+    replaced value by value; :func:`summed_up` adds them up."""
+    rows = staging.groupBy(by).agg(
+        F.count(F.lit(1)).alias("staging_rows"), *[count_if(F.col(c).isNull()).alias(f"null_{c}") for c in STAGING_NOT_NULL]
+    )
+    keys = staging.groupBy(by, "station_id", "time_bin").agg(F.count(F.lit(1)).alias("rows")).groupBy(by).agg(
+        count_if(F.col("rows") > 1).alias("repeated_keys"), F.count_distinct("time_bin").alias("staging_time_bins")
+    )
+    statuses = staging.filter(~F.col("status").isin(ACCEPTED_STATUSES)).select(by, "status").distinct()
+    return rows.join(keys, by), statuses
+
+
+def summed_up(figures: DataFrame, statuses: DataFrame) -> DataFrame:
+    """:func:`staging_summary` from the figures of all values."""
+    names = ["staging_rows", *[f"null_{c}" for c in STAGING_NOT_NULL], "repeated_keys", "staging_time_bins"]
+    return with_row(
+        figures.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names]),
+        statuses.agg(F.count_distinct("status").alias("unaccepted_statuses")),
+    )
+
+
 def _mart_summary(df: DataFrame, not_null: list[str], rates: list[str],
                   extra: list[tuple[str, Column]]) -> DataFrame:
     return df.agg(
@@ -197,7 +220,11 @@ def check_suite(staging: DataFrame, station_mart: DataFrame, hourly_mart: DataFr
     Staging is read once for its key-level figures (plus the status column);
     the marts, one row per station or hour, are each read once.
     """
-    stg = staging_summary(staging)
+    return check_suite_on(staging_summary(staging), station_mart, hourly_mart)
+
+
+def check_suite_on(stg: DataFrame, station_mart: DataFrame, hourly_mart: DataFrame) -> DataFrame:
+    """:func:`check_suite` with staging given by its :func:`staging_summary`."""
     station = _mart_summary(
         station_mart, STATION_NOT_NULL, STATION_RATES,
         [

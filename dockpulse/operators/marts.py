@@ -64,8 +64,9 @@ def _quality_issue() -> Column:
     )
 
 
-def station_partials(staging: DataFrame) -> DataFrame:
-    """Mergeable per-(station, attributes) partial aggregates of staging.
+def station_partials(staging: DataFrame, *by: str) -> DataFrame:
+    """Mergeable per-(station, attributes) partial aggregates of staging, kept
+    apart by the columns ``by``.
 
     Sums and counts merge by addition and instants by min/max, so partials
     of disjoint row sets (e.g. appended increments) combine into the partials
@@ -73,7 +74,7 @@ def station_partials(staging: DataFrame) -> DataFrame:
     """
     trusted = X.trusted()
     capacity_guard = X.is_ok() & ~F.col("has_negative_count")
-    return staging.groupBy("station_id", *ATTRIBUTES).agg(
+    return staging.groupBy(*by, "station_id", *ATTRIBUTES).agg(
         F.min("observed_at").alias("first_at"),
         F.max("observed_at").alias("last_at"),
         F.count(F.lit(1)).alias("total"),

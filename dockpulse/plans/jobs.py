@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.operators import approx, checks, forecast, history, marts, profiling, quality, reports, riders
+from dockpulse.operators import approx, checks, forecast, history, marts, profiling, quality, reports, riders, transfers
 from dockpulse.operators.staging import staging_snapshots as _staging
-from dockpulse.plans import landing, pipeline
+from dockpulse.plans import landing, pipeline, refresh
 from dockpulse.schema import RAW_COLUMNS
 from dockpulse.session import run_dir, shared_dir, table_path, use_utc
 from dockpulse.storage import VersionedTable, path_exists
@@ -199,6 +199,30 @@ def incremental_station_performance(spark: SparkSession, tables_dir: str) -> Dat
     return result
 
 
+def _refreshed(spark: SparkSession, tables_dir: str) -> refresh.DailyRefresh:
+    """The raw table with every arrival day of the live feed merged, one run a
+    day.  The feed is first stored by arrival day, so that a run reads its own."""
+    root = run_dir(spark, "refresh")
+    arrival = F.to_date("received_at").alias("arrival_date")
+    live_rows(spark, tables_dir).select("*", arrival).write.partitionBy("arrival_date").parquet(f"{root}/feed")
+    daily = refresh.DailyRefresh(spark, root)
+    daily.load(raw(spark, tables_dir))
+    daily.refresh(spark.read.parquet(f"{root}/feed"), "arrival_date")
+    return daily
+
+
+def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge each day's newly received readings into the raw table, refresh both
+    marts and run the checks; one row per day.  (A scheduler keeps one
+    :class:`refresh.DailyRefresh` and calls it with each day's feed.)"""
+    return _refreshed(spark, tables_dir).report()
+
+
+def restated_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published hours whose availability-issue rate a later day has changed."""
+    return _refreshed(spark, tables_dir).mart("restated_hours")
+
+
 # --- profiling ----------------------------------------------------------------
 
 def profile_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -304,6 +328,19 @@ def area_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return riders.area_outages(staging(spark, tables_dir))
 
 
+def latest_live_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each station of the live feed stands."""
+    return marts.latest_station_attributes(_staging(live_rows(spark, tables_dir)))
+
+
+def truck_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bikes to move from which station to which, as the live feed
+    stands now."""
+    return transfers.truck_transfers(
+        transfers.current_readings(live_rows(spark, tables_dir)), latest_live_positions(spark, tables_dir)
+    )
+
+
 # --- reports ------------------------------------------------------------------
 
 def top_priority_stations(spark: SparkSession, tables_dir: str) -> DataFrame:

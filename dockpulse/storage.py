@@ -13,21 +13,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 class VersionedTable:
     """A table stored as one folder per batch id, ``<root>/v=<batch>``.
 
     Writing version ``n`` is idempotent, and the current version is the
     largest one whose write completed, so a replayed batch rewrites its own
     version from the version before it.  Only versions written by the same
-    instance are ever removed.
+    process are ever removed.
     """
 
+    #: Versions that this process wrote, by folder.
+    _written: dict[str, list[int]] = {}
+
     def __init__(self, spark: SparkSession, root: str, schema, keep: int = 2):
         self.spark = spark
         self.root = root
         self.schema = schema
         self.keep = keep
-        self._written: list[int] = []
 
     def _folders(self) -> dict[int, bool]:
         """Every version's folder, and whether its write completed."""
@@ -68,18 +76,13 @@ class VersionedTable:
         return reader.parquet(f"{self.root}/v={versions[-1]}")
 
     def write(self, df: DataFrame, version: int) -> None:
-        """Write version ``version``, then drop versions this instance wrote
-        earlier in the same run beyond the newest ``keep`` (a replayed
-        batch reads the version before its own, so at least two stay)."""
+        """Write version ``version``, then drop versions this process wrote
+        earlier beyond the newest ``keep`` (a replayed batch reads the version
+        before its own, so at least two stay)."""
         df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
-        if version not in self._written:
-            self._written.append(version)
-        keep = max(self.keep, 2)
-        stale = sorted(self._written)[:-keep]
-        if stale:
-            sc = self.spark.sparkContext
-            jvm = sc._jvm
-            fs = jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(sc._jsc.hadoopConfiguration())
-            for old in stale:
-                fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={old}"), True)
-                self._written.remove(old)
+        written = self._written.setdefault(self.root, [])
+        if version not in written:
+            written.append(version)
+        for old in sorted(written)[: -max(self.keep, 2)]:
+            delete_folder(self.spark, f"{self.root}/v={old}")
+            written.remove(old)
