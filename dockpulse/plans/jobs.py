@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.operators import approx, checks, forecast, history, marts, profiling, quality, reports, riders, transfers
+from dockpulse.operators import approx, checks, forecast, history, marts, nearby, profiling, quality, reports, riders, timelines, transfers
 from dockpulse.operators.staging import staging_snapshots as _staging
 from dockpulse.plans import landing, pipeline, refresh
 from dockpulse.schema import RAW_COLUMNS
@@ -328,6 +328,23 @@ def area_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return riders.area_outages(staging(spark, tables_dir))
 
 
+def issue_rate_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return riders.issue_rate_cube(staging(spark, tables_dir))
+
+
+def nearest_alternative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stg = staging(spark, tables_dir)
+    return nearby.nearest_alternative(empty_full_episodes(spark, tables_dir), stg, marts.latest_station_attributes(stg))
+
+
+def state_at_instant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timelines.state_at_instant(raw(spark, tables_dir))
+
+
+def demand_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timelines.demand_shifts(staging(spark, tables_dir))
+
+
 def latest_live_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each station of the live feed stands."""
     return marts.latest_station_attributes(_staging(live_rows(spark, tables_dir)))
@@ -518,6 +535,11 @@ def stream_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.stream_latest_state(spark, _live_source(tables_dir), out, ckpt)
 
 
+def silent_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-silence")
+    return live.stream_silent_stations(spark, _live_source(tables_dir), out, ckpt)
+
+
 def stream_raw_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "stream-scorecard")
     return live.stream_raw_scorecard(spark, _live_source(tables_dir), out, ckpt)

@@ -330,6 +330,61 @@ def stream_latest_state(spark: SparkSession, source: str, root: str, checkpoint:
     return table.read()
 
 
+#: A station is silent once its newest reading is this old.
+SILENCE = "interval 30 minutes"
+
+
+def joined_intervals(rows: DataFrame) -> DataFrame:
+    """``station_id, since, until`` with intervals that overlap or touch as one."""
+    order = Window.partitionBy("station_id").orderBy("since", "until")
+    reached = F.max("until").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = rows.withColumn("begins", F.coalesce(F.col("since") > reached, F.lit(True)).cast("int"))
+    numbered = begins.withColumn("part", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("station_id", "part").agg(F.min("since").alias("since"), F.max("until").alias("until")).drop("part")
+
+
+def silences(heard: DataFrame) -> DataFrame:
+    """The gaps between the times in which stations were heard, up to now, which
+    is the ``until`` of the row without a station."""
+    now = heard.filter("station_id is null").agg(F.max("until").alias("now"))
+    resumed = F.lead("since").over(Window.partitionBy("station_id").orderBy("since"))
+    gaps = with_row(heard.filter("station_id is not null").withColumn("resumed_at", resumed), now).filter("until < now")
+    return gaps.select(
+        "station_id", F.col("until").alias("silent_since"), (F.col("until") - F.expr(SILENCE)).alias("last_observed_at"), "resumed_at"
+    )
+
+
+def stream_silent_stations(spark: SparkSession, source: str, root: str, checkpoint: str,
+                           files_per_batch: int | None = None) -> DataFrame:
+    """Alert when nothing current has arrived from a station for 30 minutes.
+
+    A reading that arrives less than 30 minutes after it was taken vouches for
+    its station until it is that old.  Each batch adds its readings' intervals to
+    the stored ones, of which there is one per unbroken spell, and rewrites
+    ``<root>/alerts``: a silence is there from the first batch after it began,
+    and gets its ``resumed_at`` later.  The time of arrival is the clock, so the
+    order and bounds of batches don't matter.
+    """
+    live = read_live(spark, source, files_per_batch).select("station_id", "ts_utc", "received_at")
+    intervals = "station_id bigint, since timestamp, until timestamp"
+    heard = VersionedTable(spark, f"{root}/heard", intervals)
+    alerts = VersionedTable(spark, f"{root}/alerts", silences(spark.createDataFrame([], intervals)).schema)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        until = X.nanos_to_timestamp("ts_utc") + F.expr(SILENCE)
+        arrived = F.col("received_at")
+        fresh = batch.filter(F.col("station_id").isNotNull() & (arrived < until) & (arrived >= X.nanos_to_timestamp("ts_utc")))
+        fresh = fresh.groupBy("station_id", arrived.alias("since")).agg(F.max(until).alias("until"))
+        clock = batch.agg(F.max("received_at").alias("until")).select(
+            F.lit(None).cast("bigint").alias("station_id"), F.lit(0).cast("timestamp").alias("since"), "until"
+        ).filter("until is not null")
+        heard.write(joined_intervals(heard.read(before=batch_id).unionByName(fresh).unionByName(clock)), batch_id)
+        alerts.write(silences(heard.read()), batch_id)
+
+    run_until_caught_up(live.writeStream.foreachBatch(per_batch), checkpoint)
+    return alerts.read()
+
+
 def stream_raw_scorecard(spark: SparkSession, source: str, root: str, checkpoint: str,
                          files_per_batch: int | None = None, lateness: str | None = None) -> DataFrame:
     """Running raw quality scorecard over the live feed.
