@@ -6,10 +6,11 @@ stored as sorted arrays of 64-bit keys, and a text goes to the language with
 the lowest cross-entropy per character.  A text is rejected if even that is
 far above what training texts of its language and length show.
 
-The number of grams kept per language has a fixed bound (``MAX_GRAMS`` over
-all languages): a gram is left out if it makes up less than one part in that
-bound of its language's characters.  At most that many can remain, however
-large the corpus is.
+Probabilities are computed over all grams.  The scoring tables then leave out a
+gram that makes up less than one part in ``MAX_GRAMS`` of its language's grams of
+that length, so at most that many of a length remain, however large the corpus
+is.  Those that stay keep their probability; the mass of the others goes to the
+shorter gram.
 
 A null text, or one without a letter, is ``und`` with score 0 and is
 rejected.  A language needs at least one training text with a letter.  With no
@@ -25,7 +26,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.llm.stored import stored
@@ -127,26 +128,21 @@ class KneserNey:
     shares: list[np.ndarray]
 
     @classmethod
-    def fit(cls, keys: np.ndarray, counts: np.ndarray) -> KneserNey:
-        """From the counts of the longest grams; shorter ones count in how
-        many different grams they end."""
-        levels = {ORDER: _summed(keys, counts.astype(np.float64))}
-        for n in range(ORDER - 1, 0, -1):
-            shorter = levels[n + 1][0] & _MASKS[n]
-            levels[n] = _summed(shorter, np.ones(len(shorter)))
+    def of(cls, sizes: np.ndarray, keys: np.ndarray, own: np.ndarray, lower: np.ndarray) -> KneserNey:
+        """From grams of all lengths with their probabilities and those of the
+        grams that are one character shorter."""
         model = cls([], [], [], [])
         for n in range(1, ORDER + 1):
-            grams, found = levels[n]
-            heads = grams >> np.uint64(BITS)
-            contexts, totals = _summed(heads, found)
-            kinds = _summed(heads, np.ones(len(heads)))[1]
-            shares = DISCOUNT * kinds / totals
-            at = np.searchsorted(contexts, heads)
-            lower = model.look_up(grams & _MASKS[n - 1]) if n > 1 else np.full(len(grams), 1.0 / (1 << BITS))
+            chosen = np.flatnonzero(sizes == n)
+            chosen = chosen[np.argsort(keys[chosen])]
+            grams, heads = keys[chosen], keys[chosen] >> np.uint64(BITS)
+            contexts, told = _summed(heads, own[chosen])
+            # what a context's grams leave is shared out like the shorter grams that they leave
+            shares = (1 - told) / np.maximum(1 - _summed(heads, lower[chosen])[1], 1e-12)
             model.grams.append(grams)
-            model.probabilities.append(np.maximum(found - DISCOUNT, 0) / totals[at] + shares[at] * lower)
+            model.probabilities.append(own[chosen])
             model.contexts.append(contexts)
-            model.shares.append(shares)
+            model.shares.append(np.clip(shares, 1e-9, None))
         return model
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
@@ -156,6 +152,8 @@ class KneserNey:
         for n, (grams, own, contexts, shares) in enumerate(
             zip(self.grams, self.probabilities, self.contexts, self.shares), start=1
         ):
+            if not len(grams):
+                continue
             short = keys & _MASKS[n]
             heads = short >> np.uint64(BITS)
             at = np.minimum(np.searchsorted(contexts, heads), len(contexts) - 1)
@@ -165,19 +163,45 @@ class KneserNey:
         return value
 
 
+def gram_probabilities(counts: DataFrame, max_grams: int = MAX_GRAMS) -> DataFrame:
+    """``lang, size, gram, own, lower`` from the counts of the longest grams:
+    each gram's interpolated probability after its context, and that of the gram
+    without its first character.  Shorter grams count in how many different grams
+    they end.  Left out are the rare ones, after all have been counted."""
+    short = lambda n: F.col("gram").bitwiseAND(F.lit((1 << BITS * n) - 1))
+    levels = {ORDER: counts}
+    for n in range(ORDER - 1, 0, -1):
+        levels[n] = levels[n + 1].groupBy("lang", short(n).alias("gram")).agg(F.count("*").alias("n"))
+    kept, below = None, None
+    for n in range(1, ORDER + 1):
+        context = Window.partitionBy("lang", F.shiftrightunsigned("gram", BITS))
+        rows = levels[n].withColumns({"total": F.sum("n").over(context), "kinds": F.count("*").over(context)})
+        if below is None:
+            rows = rows.withColumn("lower", F.lit(1.0 / (1 << BITS)))
+        else:
+            rows = rows.withColumn("tail", short(n - 1)).join(below, ["lang", "tail"])
+        own = (F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds") * F.col("lower")) / F.col("total")
+        rows = stored(rows.select("lang", "gram", "n", own.alias("own"), "lower"), "grams")
+        below = rows.select("lang", F.col("gram").alias("tail"), F.col("own").alias("lower"))
+        totals = rows.groupBy("lang").agg(F.sum("n").alias("total")).withColumn("langs", F.expr("count(*) over ()"))
+        often = rows.join(totals, "lang").where(F.col("n") * max_grams >= F.col("total") * F.col("langs"))
+        often = often.select("lang", F.lit(n).alias("size"), "gram", "own", "lower")
+        kept = often if kept is None else kept.union(often)
+    return kept
+
+
 def fit_language_models(counts: DataFrame, max_grams: int = MAX_GRAMS) -> dict[str, KneserNey]:
     """A model per language from ``lang, gram, n``.
 
-    At most ``max_grams`` rows in all reach the driver.
+    At most ``max_grams`` rows of each length reach the driver.
     """
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total")).withColumn("langs", F.expr("count(*) over ()"))
-    kept = counts.join(totals, "lang").where(F.col("n") * max_grams >= F.col("total") * F.col("langs"))
-    table = kept.select("lang", "gram", "n").toArrow()
-    names = table.column("lang").to_pylist()
-    keys = table.column("gram").to_numpy().view(np.uint64)
-    found = table.column("n").to_numpy()
-    names = np.array(names, dtype=object)
-    return {lang: KneserNey.fit(keys[names == lang], found[names == lang]) for lang in sorted(set(names.tolist()))}
+    table = gram_probabilities(counts, max_grams).toArrow()
+    names = np.array(table.column("lang").to_pylist(), dtype=object)
+    sizes, keys, own, lower = (table.column(c).to_numpy() for c in ("size", "gram", "own", "lower"))
+    keys = keys.view(np.uint64)
+    return {
+        lang: KneserNey.of(*(column[names == lang] for column in (sizes, keys, own, lower))) for lang in sorted(set(names.tolist()))
+    }
 
 
 def score_languages(docs: DataFrame, models: dict[str, KneserNey], id_column: str, text_column: str, keep: list[str] = []) -> DataFrame:
