@@ -19,6 +19,7 @@ from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dockpulse.functions import expressions as X
 from dockpulse.functions.frames import with_row
@@ -91,6 +92,10 @@ def stream_dedup_readings(spark: SparkSession, source: str, output: str, checkpo
     live = read_live(spark, source, files_per_batch)
     others = [c for c in RAW_COLUMNS if c not in IDENTITY]
 
+    def stored() -> DataFrame:
+        # a feed without rows leaves no file to take the columns from
+        return spark.read.schema(T.StructType([*LIVE_SCHEMA.fields, T.StructField("bin_date", T.DateType())])).parquet(output)
+
     def earliest(df: DataFrame) -> DataFrame:
         return df.groupBy(*IDENTITY, "bin_date").agg(
             F.min(F.struct("received_at", *null_last(others))).alias("_r")
@@ -103,7 +108,7 @@ def stream_dedup_readings(spark: SparkSession, source: str, output: str, checkpo
         if path_exists(spark, output):
             first = first.checkpoint()
             dates = [r["bin_date"] for r in first.select("bin_date").distinct().collect()]
-            kept = spark.read.parquet(output).filter(F.col("bin_date").isin(dates))
+            kept = stored().filter(F.col("bin_date").isin(dates))
             first = earliest(kept.select(*first.columns).unionByName(first))
         (
             first.checkpoint()
@@ -112,7 +117,9 @@ def stream_dedup_readings(spark: SparkSession, source: str, output: str, checkpo
         )
 
     run_until_caught_up(live.writeStream.foreachBatch(per_batch), checkpoint)
-    return spark.read.parquet(output).select(*RAW_COLUMNS, "received_at")
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], LIVE_SCHEMA)
+    return stored().select(*RAW_COLUMNS, "received_at")
 
 
 def _merge_stream(table: VersionedTable, keys: list[str],

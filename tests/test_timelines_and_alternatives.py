@@ -157,3 +157,9 @@ def test_silent_stations(spark, tmp_path):
         [(1, minute(50), minute(20), None), (2, minute(30), minute(0), None)],
         [(1, minute(50), minute(20), minute(70)), (2, minute(30), minute(0), minute(59)), (2, minute(60), minute(30), None)],
     ]
+
+
+@pytest.mark.parametrize("stream", [live.stream_dedup_readings, live.stream_latest_state, live.stream_silent_stations])
+def test_streams_without_rows(spark, tmp_path, stream):
+    spark.createDataFrame([], LIVE_SCHEMA).write.parquet(str(tmp_path / "in"))
+    assert stream(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "checkpoint")).collect() == []
