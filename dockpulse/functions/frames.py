@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -32,3 +32,19 @@ def with_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.select("*", packed.alias("_row")).select(
         *[df[c] for c in df.columns], *[F.col(f"_row.{c}").alias(c) for c in cols]
     )
+
+
+def with_rank(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Add ``rank``, 1 to n in the given order, without one task that sees all rows.
+
+    The rows are sorted over all partitions and stored; a row's rank is its place
+    in its partition after the rows of the partitions before.  Only the partitions'
+    sizes, one row each, are summed up in one task and broadcast."""
+    # the upper bits of this id number the partition, the lower 33 the row in it
+    placed = df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    placed = placed.withColumn("_part", F.shiftright("_place", 33))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_part").agg(F.count("*").alias("_size"))
+    starts = sizes.select("_part", (F.coalesce(F.sum("_size").over(before), F.lit(0)) - F.shiftleft("_part", 33)).alias("_start"))
+    ranked = placed.join(F.broadcast(starts), "_part")
+    return ranked.withColumn("rank", F.col("_place") + F.col("_start") + 1).select("rank", *df.columns)

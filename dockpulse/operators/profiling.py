@@ -8,9 +8,12 @@ partial row per task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
-from multiprocessing.pool import ThreadPool
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,34 +31,30 @@ SCORECARD_COLUMNS = [
 NON_KEY_COLUMNS = [c for c in RAW_COLUMNS if c not in ("station_id", "ts_utc", "tbin_utc")]
 
 
+def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows and columns of Parquet files from their footers."""
+    for batch in batches:
+        footers = []
+        for uri in batch["file_path"].to_pylist():
+            store, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+            with store.open_input_file(path) as file, ParquetFile(file) as parquet:
+                footers.append((parquet.metadata.num_rows, len(parquet.schema_arrow.names)))
+        rows, columns = (pa.array([f[i] for f in footers], pa.int64()) for i in (0, 1))
+        yield pa.RecordBatch.from_arrays([batch["file_path"], batch["file_size"], rows, columns], ["file_path", "file_size", "row_count", "column_count"])
+
+
 def profile_files(spark: SparkSession, path: str) -> DataFrame:
     """Path, size in MiB, rows and columns of each Parquet file of a table.
 
-    Files without rows are listed, too, and columns are those of the file's
-    own schema.  Only the list of files passes through the driver, as it does
-    for any scan; their footers are read sixteen at a time.
-    """
-    files = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(path)
-        .select("path", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size"))
-        .collect()
-    )
-    with ThreadPool(16) as pool:
-        widths = pool.map(lambda f: len(spark.read.parquet(f["path"]).columns), files)
-    listed = spark.createDataFrame(
-        [(f["file_path"], f["file_size"], n) for f, n in zip(files, widths)],
-        "file_path string, file_size bigint, column_count bigint",
-    )
-    rows = (
-        spark.read.parquet(path).select(F.col("_metadata.file_path").alias("file_path"))
-        .groupBy("file_path").agg(F.count(F.lit(1)).alias("row_count"))
-    )
-    return listed.join(rows, "file_path", "left").select(
-        "file_path",
-        F.round(F.col("file_size") / F.lit(1048576.0), 2).alias("size_mib"),
-        F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
-        "column_count",
+    The files are those that Spark reads, whatever their names; files without
+    rows are listed, too, and columns are those of the file's own schema.  Tasks
+    read the footers with Arrow, so no data is scanned and the driver keeps
+    nothing per file beyond Spark's own listing."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size")
     )
+    facts = listed.mapInArrow(read_footers, "file_path string, file_size long, row_count long, column_count long")
+    return facts.select("file_path", F.round(F.col("file_size") / F.lit(1048576.0), 2).alias("size_mib"), "row_count", "column_count")
 
 
 def profile_schema(spark: SparkSession, df: DataFrame) -> DataFrame:

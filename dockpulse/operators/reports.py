@@ -3,7 +3,7 @@
 Most reports read the marts, which hold one row per station or per hour, so
 their inputs stay small however large the raw data grows.  Top-k reports
 plan as a take-ordered (a bounded heap per task), and ranking windows run
-over those few rows only.  The supply balance reads the clean panel and
+over those few rows only; where all rows are ranked, partitions rank their own.  The supply balance reads the clean panel and
 sums per bin, which combines map-side before its shuffle.
 """
 
@@ -13,13 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.functions import expressions as X
+from dockpulse.functions.frames import with_rank
 
 
-def _ranked(df: DataFrame, order: list[Column], columns: list[str], k: int | None) -> DataFrame:
-    ordered = df.orderBy(*order)
-    if k is not None:
-        ordered = ordered.limit(k)
-    return ordered.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long")) \
+def _ranked(df: DataFrame, order: list[Column], columns: list[str], k: int) -> DataFrame:
+    return df.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long")) \
         .select("rank", *columns)
 
 
@@ -56,13 +54,10 @@ def top_full_stations(station_mart: DataFrame, k: int = 10) -> DataFrame:
 
 def closure_frequency(station_mart: DataFrame) -> DataFrame:
     """Every station ever closed, ranked by how often it was closed."""
-    return _ranked(
-        station_mart.filter(F.col("closed_observations") > 0),
-        [F.desc_nulls_last("closed_rate"), F.asc_nulls_last("station_id")],
-        ["station_id", "station_name", "closed_observations", "total_observations",
-         "closed_rate", "closed_rate_pct"],
-        None,
+    closed = station_mart.filter(F.col("closed_observations") > 0).select(
+        "station_id", "station_name", "closed_observations", "total_observations", "closed_rate", "closed_rate_pct"
     )
+    return with_rank(closed, [F.desc_nulls_last("closed_rate"), F.asc_nulls_last("station_id")])
 
 
 def network_kpis(station_mart: DataFrame) -> DataFrame:

@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from dockpulse.operators import approx, checks, forecast, history, marts, nearby, profiling, quality, reports, riders, timelines, transfers
+from dockpulse.operators import approx, checks, flows, forecast, history, marts, nearby, planning, profiling, quality, reports, riders, timelines, transfers
 from dockpulse.operators.staging import staging_snapshots as _staging
 from dockpulse.plans import landing, pipeline, refresh
-from dockpulse.schema import RAW_COLUMNS
+from dockpulse.schema import LIVE_SCHEMA, RAW_COLUMNS
 from dockpulse.session import run_dir, shared_dir, table_path, use_utc
 from dockpulse.storage import VersionedTable, path_exists
 from dockpulse.sources import deliveries as _deliveries
@@ -192,22 +193,27 @@ def incremental_station_performance(spark: SparkSession, tables_dir: str) -> Dat
     feed is appended in increments (one per arrival day)."""
     mart = pipeline.IncrementalStationMart(spark, run_dir(spark, "incremental"))
     result = mart.append(raw(spark, tables_dir))
-    feed = live_rows(spark, tables_dir).withColumn("_day", F.to_date("received_at"))
-    days = [r["_day"] for r in feed.select("_day").distinct().orderBy("_day").collect()]
-    for day in days:
-        result = mart.append(feed.filter(F.col("_day") == F.lit(day)).select(*RAW_COLUMNS))
+    feed = _feed_by_arrival(spark, tables_dir, mart.root)
+    for day in [r[0] for r in feed.select("arrival_date").distinct().orderBy("arrival_date").collect()]:
+        result = mart.append(feed.filter(F.col("arrival_date") == F.lit(day)).select(*RAW_COLUMNS))
     return result
 
 
+def _feed_by_arrival(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """The live feed stored by arrival day, so that a day's run reads its own."""
+    arrival = F.to_date("received_at").alias("arrival_date")
+    live_rows(spark, tables_dir).select("*", arrival).write.partitionBy("arrival_date").parquet(f"{root}/feed")
+    # a feed without rows leaves no file to take the columns from
+    return spark.read.schema(T.StructType([*LIVE_SCHEMA.fields, T.StructField("arrival_date", T.DateType())])).parquet(f"{root}/feed")
+
+
 def _refreshed(spark: SparkSession, tables_dir: str) -> refresh.DailyRefresh:
     """The raw table with every arrival day of the live feed merged, one run a
-    day.  The feed is first stored by arrival day, so that a run reads its own."""
+    day."""
     root = run_dir(spark, "refresh")
-    arrival = F.to_date("received_at").alias("arrival_date")
-    live_rows(spark, tables_dir).select("*", arrival).write.partitionBy("arrival_date").parquet(f"{root}/feed")
     daily = refresh.DailyRefresh(spark, root)
     daily.load(raw(spark, tables_dir))
-    daily.refresh(spark.read.parquet(f"{root}/feed"), "arrival_date")
+    daily.refresh(_feed_by_arrival(spark, tables_dir, root), "arrival_date")
     return daily
 
 
@@ -345,6 +351,19 @@ def demand_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timelines.demand_shifts(staging(spark, tables_dir))
 
 
+def trip_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flows.trip_flows(staging(spark, tables_dir))
+
+
+def priority_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return planning.priority_backtest(staging(spark, tables_dir))
+
+
+def morning_bike_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return planning.morning_bike_targets(_staging(raw(spark, tables_dir), "ts_utc"))
+
+
 def latest_live_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each station of the live feed stands."""
     return marts.latest_station_attributes(_staging(live_rows(spark, tables_dir)))
@@ -373,6 +392,7 @@ def top_full_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def closure_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)
     return reports.closure_frequency(station_mart(spark, tables_dir))
 
 

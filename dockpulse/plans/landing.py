@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockpulse.sources.deliveries import file_fingerprint, source_contract
+from dockpulse.sources.deliveries import digest, verdict
 from dockpulse.storage import VersionedTable
 
 MANIFEST_COLUMNS = ["object_name", "source_sha256", "row_count", "source", "landed_at"]
@@ -27,17 +27,16 @@ MANIFEST_COLUMNS = ["object_name", "source_sha256", "row_count", "source", "land
 def landing_actions(deliveries: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per delivery: action, digest and the object's state digest after it,
     plus the delivery facts needed to land it."""
-    verdicts = source_contract(deliveries).select("delivery_id", "verdict")
-    digests = file_fingerprint(deliveries).select("delivery_id", "sha256")
     state0 = manifest.select(
         "object_name", F.lit(True).alias("_known"), F.col("source_sha256").alias("_sha0")
     )
     d = (
-        deliveries.select("delivery_id", "object_name", "source", "delivered_at", "overwrite", "row_count")
-        .join(verdicts, "delivery_id")
-        .join(digests, "delivery_id")
+        # the bytes are read here only; what is shuffled is narrow
+        deliveries.select(
+            "delivery_id", "object_name", "source", "delivered_at", "overwrite", "row_count",
+            (verdict() == "valid").alias("_valid"), digest().alias("sha256"),
+        )
         .join(state0, "object_name", "left")
-        .withColumn("_valid", F.col("verdict") == "valid")
         .withColumn("_known", F.coalesce("_known", F.lit(False)))
     )
     order = Window.partitionBy("object_name").orderBy("delivered_at", "delivery_id")
@@ -83,11 +82,11 @@ def idempotent_landing(deliveries: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def manifest_after(deliveries: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The manifest after all deliveries: the last landing or replacement of
-    each object, or its earlier entry when no delivery changed it."""
-    actions = landing_actions(deliveries, manifest).filter(F.col("action").isin("landed", "replaced"))
-    last = actions.groupBy("object_name").agg(
+def manifest_after(actions: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The manifest after all ``actions`` (see :func:`landing_actions`): the last
+    landing or replacement of each object, or its earlier entry when no delivery
+    changed it."""
+    last = actions.filter(F.col("action").isin("landed", "replaced")).groupBy("object_name").agg(
         F.max(F.struct("delivered_at", "delivery_id", "sha256", "row_count", "source")).alias("_l")
     ).select(
         "object_name",
@@ -119,7 +118,7 @@ def land_deliveries(spark: SparkSession, deliveries: DataFrame, manifest: DataFr
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("source", "delivery_id").parquet(f"{landing_dir}/data")
     )
-    after = manifest_after(deliveries, manifest).checkpoint()
+    after = manifest_after(actions, manifest).checkpoint()
     after.write.mode("overwrite").parquet(f"{landing_dir}/manifest")
     return actions.select("delivery_id", "object_name", "action", "sha256", "state_sha256")
 

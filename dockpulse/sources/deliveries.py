@@ -7,18 +7,39 @@ deliveries; a file's bytes are hashed where they are read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.schema import RAW_COLUMNS
 from dockpulse.sources.snapshots import SourceContractError
 
 
+def digest() -> Column:
+    """SHA-256 of a delivery's bytes, lower-case hex."""
+    return F.sha2(F.col("content"), 256)
+
+
+def missing_names(required: list[str] = RAW_COLUMNS) -> Column:
+    """Required columns that a delivery lacks, sorted."""
+    names = F.coalesce(F.col("column_names"), F.array().cast("array<string>"))
+    return F.array_sort(F.array_except(F.array(*[F.lit(c) for c in sorted(required)]), names))
+
+
+def verdict(required: list[str] = RAW_COLUMNS) -> Column:
+    """The first rule that a delivery breaks, else valid."""
+    return (
+        F.when(F.col("content").isNull(), F.lit("missing_file"))
+        .when(F.size(missing_names(required)) > 0, F.lit("missing_columns"))
+        .when(F.col("row_count") == 0, F.lit("no_rows"))
+        .otherwise(F.lit("valid"))
+    )
+
+
 def file_fingerprint(deliveries: DataFrame) -> DataFrame:
     """SHA-256 of each delivery's bytes (lower-case hex) and its size."""
     return deliveries.select(
         "delivery_id", "object_name",
-        F.sha2(F.col("content"), 256).alias("sha256"),
+        digest().alias("sha256"),
         F.octet_length("content").cast("long").alias("size_bytes"),
     )
 
@@ -26,17 +47,8 @@ def file_fingerprint(deliveries: DataFrame) -> DataFrame:
 def source_contract(deliveries: DataFrame, required: list[str] = RAW_COLUMNS) -> DataFrame:
     """First failing rule per delivery: missing_file, missing_columns,
     no_rows, else valid; with the missing names (sorted) and counts."""
-    required_names = F.array(*[F.lit(c) for c in sorted(required)])
-    missing = F.array_sort(F.array_except(required_names, F.coalesce(
-        F.col("column_names"), F.array().cast("array<string>"))))
-    verdict = (
-        F.when(F.col("content").isNull(), F.lit("missing_file"))
-        .when(F.size(missing) > 0, F.lit("missing_columns"))
-        .when(F.col("row_count") == 0, F.lit("no_rows"))
-        .otherwise(F.lit("valid"))
-    )
     return deliveries.select(
-        "delivery_id", "object_name", verdict.alias("verdict"), missing.alias("_missing"),
+        "delivery_id", "object_name", verdict(required).alias("verdict"), missing_names(required).alias("_missing"),
         F.size("column_names").alias("_size"), "row_count", "content",
     ).select(
         "delivery_id", "object_name", "verdict",

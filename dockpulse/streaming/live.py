@@ -493,7 +493,7 @@ def stream_landing(spark: SparkSession, deliveries_source: str, manifest: DataFr
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("source", "batch_id").parquet(f"{landing_dir}/data")
         )
-        manifests.write(manifest_after(batch, before), batch_id)
+        manifests.write(manifest_after(actions, before), batch_id)
         (
             actions.select("delivery_id", "object_name", "action", "sha256", "state_sha256",
                            F.lit(batch_id).alias("batch_id"))

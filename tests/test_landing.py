@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from dockpulse.plans import jobs, landing
 from dockpulse.schema import RAW_COLUMNS
 from dockpulse.session import run_dir
+from dockpulse.sources import deliveries
 
 
-def replay(deliveries, manifest):
+def replay(delivered, manifest):
     """Apply deliveries one by one, as the landing rules read."""
     state = {r["object_name"]: r["source_sha256"] for r in manifest}
     out = {}
-    for d in sorted(deliveries, key=lambda r: (r["delivered_at"], r["delivery_id"])):
+    for d in sorted(delivered, key=lambda r: (r["delivered_at"], r["delivery_id"])):
         content = d["content"]
         names = d["column_names"] or []
         valid = content is not None and all(c in names for c in RAW_COLUMNS) and d["row_count"] != 0
@@ -52,10 +53,35 @@ def test_actions_match_sequential_replay(spark):
             for r in landing.idempotent_landing(dels, man).collect()
         }
         assert got == expected, sf
-        after = {r["object_name"]: r["source_sha256"] for r in landing.manifest_after(dels, man).collect()}
+        after = {r["object_name"]: r["source_sha256"] for r in landing.manifest_after(landing.landing_actions(dels, man), man).collect()}
         assert after == final_state, sf
 
 
+def test_verdicts(spark):
+    names = [c for c in RAW_COLUMNS if c not in ("lat", "bikes")]
+    facts = [
+        (1, None, RAW_COLUMNS, 5), (2, b"x", names, 0), (3, b"x", None, 5),
+        (4, b"x", RAW_COLUMNS, 0), (5, b"x", [*RAW_COLUMNS, "extra"], 5), (6, b"", RAW_COLUMNS, None),
+    ]
+    table = spark.createDataFrame(
+        [(i, f"file-{i}", content, columns, n) for i, content, columns, n in facts],
+        "delivery_id long, object_name string, content binary, column_names array<string>, row_count long")
+    assert [tuple(r) for r in deliveries.source_contract(table).orderBy("delivery_id").collect()] == [
+        (1, "file-1", "missing_file", None, None, 5),
+        (2, "file-2", "missing_columns", ["bikes", "lat"], 12, 0),
+        (3, "file-3", "missing_columns", sorted(RAW_COLUMNS), None, 5),
+        (4, "file-4", "no_rows", [], 14, 0),
+        (5, "file-5", "valid", [], 15, 5),
+        (6, "file-6", "valid", [], 14, None),
+    ]
+
+
+def test_landing_reads_the_bytes_once(spark, odd_dir):
+    plan = landing.landing_actions(jobs.deliveries_df(spark, odd_dir), jobs.manifest_df(spark, odd_dir))
+    text = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("Relation") == 2 and text.count("sha2(") == 1
+
+
 def test_rerun_with_resulting_manifest_changes_nothing(spark, odd_dir):
     dels = jobs.deliveries_df(spark, odd_dir)
     root = run_dir(spark, "landing-test")

@@ -6,9 +6,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from dockpulse.functions.frames import salted_join
+from dockpulse.functions import expressions as X
+from dockpulse.functions.frames import salted_join, with_rank
 from dockpulse.operators import checks, history, marts, profiling, quality, reports, riders
 from dockpulse.operators.staging import staging_snapshots
+from dockpulse.plans import jobs
 from dockpulse.schema import RAW_SCHEMA
 from tests.panel import B1, B3, panel_rows
 
@@ -120,6 +122,43 @@ def test_files_with_other_columns_and_without_rows(spark, panel, tmp_path):
     assert rows(profiling.profile_files(spark, table), "row_count", "column_count") == [(0, 14), (12, 14), (12, 15)]
 
 
+def test_files_of_any_name(spark, panel, tmp_path):
+    panel.coalesce(1).write.parquet(str(tmp_path / "written"))
+    part = next((tmp_path / "written").glob("*.parquet"))
+    folder = tmp_path / "table" / "day=1 2%"
+    folder.mkdir(parents=True)
+    (folder / "snapshots.v1").write_bytes(part.read_bytes())
+    assert rows(profiling.profile_files(spark, str(tmp_path / "table")), "row_count", "column_count") == [(12, 14)]
+
+
+def test_ranks_over_many_partitions(spark):
+    table = spark.range(5000).selectExpr("id", "id % 7 as k", "if(id % 3 = 0, null, id % 5) as v").repartition(9)
+    ranked = with_rank(table, [F.desc_nulls_last("v"), F.asc("id")]).collect()
+    order = sorted(range(5000), key=lambda i: (i % 3 == 0, -(i % 5) if i % 3 else 0, i))
+    assert [r["id"] for r in sorted(ranked, key=lambda r: r["rank"])] == order
+    assert sorted(r["rank"] for r in ranked) == list(range(1, 5001))
+    assert with_rank(table.limit(0), [F.asc("id")]).collect() == []
+
+
+def test_calendar_around_midnight(spark):
+    """One nanosecond before midnight is still Sunday in UTC, and Monday in Paris."""
+    midnight = 1_774_828_800 * 10**9  # Monday, 2026-03-30 00:00 UTC
+    times = [(midnight - 1,), (midnight,)]
+    found = spark.createDataFrame(times, "nanos long").select(X.nanos_to_timestamp("nanos").alias("at")).select(
+        X.utc_date("at"), X.utc_hour("at"), X.weekday_name("at"), X.hour_bucket("at"), F.hour(X.local_wall_clock("at")))
+    assert rows(found) == [
+        ("2026-03-29", 23, "Sunday", "2026-03-29 23:00:00", 1), ("2026-03-30", 0, "Monday", "2026-03-30 00:00:00", 2)]
+
+
+def test_staging_is_published_as_a_view(spark, small_dir):
+    returned = jobs.staging_snapshots(spark, small_dir)
+    assert [t.tableType for t in spark.catalog.listTables() if t.name == "staging_snapshots"] == ["TEMPORARY"]
+    view = spark.table("staging_snapshots")
+    assert view.columns == returned.columns
+    assert view.count() == jobs.raw(spark, small_dir).count() > 0
+    assert view.exceptAll(returned).count() == 0
+
+
 def test_a_hot_key_is_spread_over_tasks(spark, tmp_path):
     spark.range(40_000).selectExpr("id", "if(id % 2 = 0, -1, id) as k").write.parquet(str(tmp_path / "rows"))
     stored = spark.read.parquet(str(tmp_path / "rows"))
