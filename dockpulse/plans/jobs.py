@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockpulse.operators import approx, checks, flows, forecast, history, marts, nearby, planning, profiling, quality, reports, riders, timelines, transfers
+from dockpulse.operators import approx, checks, coverage, flows, forecast, history, marts, nearby, planning, profiling, quality, reports, riders, timelines, transfers
 from dockpulse.operators.staging import staging_snapshots as _staging
 from dockpulse.plans import landing, pipeline, refresh
 from dockpulse.schema import LIVE_SCHEMA, RAW_COLUMNS
@@ -442,6 +442,14 @@ def approx_profile_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_profile_coverage(raw(spark, tables_dir))
 
 
+def period_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly station coverage: the snapshots' daily sketches, then the live
+    feed's merged into them."""
+    table = VersionedTable(spark, f"{run_dir(spark, 'coverage')}/daily", coverage.DAILY_SKETCHES)
+    coverage.add_readings(table, staging(spark, tables_dir))
+    return coverage.period_coverage(coverage.add_readings(table, _staging(live_rows(spark, tables_dir))))
+
+
 def forecast_empty_next_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.forecast_empty_next_hour(staging(spark, tables_dir))
 
@@ -560,6 +568,11 @@ def silent_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.stream_silent_stations(spark, _live_source(tables_dir), out, ckpt)
 
 
+def live_outage_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-outages")
+    return live.stream_outage_sessions(spark, _live_source(tables_dir), out, ckpt)
+
+
 def stream_raw_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "stream-scorecard")
     return live.stream_raw_scorecard(spark, _live_source(tables_dir), out, ckpt)

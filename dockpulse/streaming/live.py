@@ -392,6 +392,37 @@ def stream_silent_stations(spark: SparkSession, source: str, root: str, checkpoi
     return alerts.read()
 
 
+#: Bins are five minutes apart, so a session ends with the first bin that is missing from it.
+NEXT_BIN = "5 minutes 1 second"
+
+
+def stream_outage_sessions(spark: SparkSession, source: str, output: str, checkpoint: str,
+                           files_per_batch: int | None = None, lateness: str = "2 hours") -> DataFrame:
+    """Append every outage once it has ended: the unbroken run of bins in which a
+    station reported to be empty, or full.
+
+    An outage is written when the feed is ``lateness`` past its end, and never
+    changes afterwards, so it can be passed on at once.  Readings that arrive later
+    than that are left out here; ``empty_full_episodes`` counts them.  Repeated
+    readings of a bin are dropped before sessions are built, so a station that
+    many terminals report costs one row per bin.  State is kept only for bins and
+    outages that can still change.
+    """
+    staged = staging_snapshots(read_live(spark, source, files_per_batch).select(*RAW_COLUMNS))
+    issue = F.when(F.col("is_empty"), "empty").when(F.col("is_full"), "full")
+    bins = (
+        staged.select("station_id", issue.alias("issue"), "time_bin")
+        .filter("station_id is not null and issue is not null and time_bin is not null")
+        .withWatermark("time_bin", lateness)
+        .dropDuplicates(["station_id", "issue", "time_bin"])
+    )
+    sessions = bins.groupBy("station_id", "issue", F.session_window("time_bin", NEXT_BIN)).agg(
+        F.min("time_bin").alias("start_bin"), F.max("time_bin").alias("end_bin"), F.count("*").alias("bins")
+    ).select("station_id", "issue", "start_bin", "end_bin", "bins", (F.col("bins") * 5).alias("minutes"))
+    run_until_caught_up(sessions.writeStream.format("parquet").option("path", output), checkpoint)
+    return spark.read.schema(sessions.schema).parquet(output)
+
+
 def stream_raw_scorecard(spark: SparkSession, source: str, root: str, checkpoint: str,
                          files_per_batch: int | None = None, lateness: str | None = None) -> DataFrame:
     """Running raw quality scorecard over the live feed.
