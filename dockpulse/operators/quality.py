@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from dockpulse.functions import expressions as X
 from dockpulse.functions.frames import salted_join
 from dockpulse.schema import ACCEPTED_STATUSES, KEY_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from dockpulse.storage import DatedTable
 
 NON_KEY = [c for c in RAW_COLUMNS if c not in ("station_id", "ts_utc", "tbin_utc")]
 #: Counts and status: what a station's state follows from.
@@ -167,34 +168,24 @@ def upsert_live_readings(raw: DataFrame, live: DataFrame) -> DataFrame:
     """Raw rows with every key of the live feed replaced by its newest
     received reading; new keys inserted.  Applying it again changes
     nothing, since the winners replace all rows of their keys."""
-    winners = latest_received(live)
-    kept = salted_join(raw, winners.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
-    return kept.select(*RAW_COLUMNS).unionByName(winners)
+    return replace_readings(raw, latest_received(live))
 
 
-def write_by_date(raw: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Store raw rows partitioned by the UTC date of their bin; ``overwrite``
-    replaces only the dates that ``raw`` has."""
-    (
-        raw.withColumn("bin_date", F.to_date(X.nanos_to_timestamp("tbin_utc")))
-        .write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("bin_date").parquet(path)
-    )
+def replace_readings(raw: DataFrame, winners: DataFrame) -> DataFrame:
+    """Raw rows without those of the winners' keys, and the winners."""
+    kept = salted_join(raw, winners.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
+    return kept.select(*RAW_COLUMNS).unionByName(winners)
 
 
-def merge_into_table(spark, path: str, live: DataFrame) -> DataFrame:
-    """Merge the live feed into the raw table stored by :func:`write_by_date`.
+def merge_into_table(table: DatedTable, live: DataFrame) -> DataFrame:
+    """Merge the live feed into a stored raw table and return that.
 
-    Only the dates that the feed has bins for are read and rewritten.  Their
-    merged rows are checkpointed first, which cuts their lineage from the
-    files about to be replaced, and Spark moves them into place once all are
-    written; until then readers see the old table.  A rerun of the same merge
-    changes nothing.
+    Only the dates that the feed has bins for are read and written anew;
+    readers see the old table until all of them are complete.  A rerun of the
+    same merge changes nothing.
     """
-    bin_date = F.to_date(X.nanos_to_timestamp("tbin_utc"))
-    dates = [r[0] for r in live.filter(_has_key()).select(bin_date).distinct().collect()]
-    touched = spark.read.parquet(path).filter(F.col("bin_date").isin(dates))
-    write_by_date(upsert_live_readings(touched, live).checkpoint(), path, "overwrite")
-    return spark.read.parquet(path).select(*RAW_COLUMNS)
+    table.update(latest_received(live).checkpoint(), replace_readings)
+    return table.read()
 
 
 def feed_agreement(snapshots: DataFrame, live: DataFrame) -> DataFrame:

@@ -18,9 +18,9 @@ from pyspark.sql import types as T
 from dockpulse.operators import approx, checks, coverage, flows, forecast, history, marts, nearby, planning, profiling, quality, reports, riders, timelines, transfers
 from dockpulse.operators.staging import staging_snapshots as _staging
 from dockpulse.plans import landing, pipeline, refresh
-from dockpulse.schema import LIVE_SCHEMA, RAW_COLUMNS
+from dockpulse.schema import LIVE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from dockpulse.session import run_dir, shared_dir, table_path, use_utc
-from dockpulse.storage import VersionedTable, path_exists
+from dockpulse.storage import DatedTable, VersionedTable, path_exists
 from dockpulse.sources import deliveries as _deliveries
 from dockpulse.sources.snapshots import read_raw_snapshots as _read_raw
 from dockpulse.sources.snapshots import read_snapshots
@@ -169,10 +169,10 @@ def clean_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_live_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the live feed into a copy of the raw table stored under the
-    shared folder, in place, and return the merged table."""
-    root = run_dir(spark, "upsert")
-    quality.write_by_date(raw(spark, tables_dir), f"{root}/raw")
-    return quality.merge_into_table(spark, f"{root}/raw", live_rows(spark, tables_dir))
+    shared folder, and return the merged table."""
+    table = DatedTable(spark, run_dir(spark, "upsert"), RAW_SCHEMA)
+    table.update(raw(spark, tables_dir), lambda _, rows: rows)
+    return quality.merge_into_table(table, live_rows(spark, tables_dir))
 
 
 def row_issue_report(spark: SparkSession, tables_dir: str) -> DataFrame:

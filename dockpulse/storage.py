@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -86,3 +90,60 @@ class VersionedTable:
         for old in sorted(written)[: -max(self.keep, 2)]:
             delete_folder(self.spark, f"{self.root}/v={old}")
             written.remove(old)
+
+
+class DatedTable:
+    """Rows with a ``tbin_utc``, kept per UTC date of it.
+
+    An update writes the dates it touches anew, in a folder of its own version,
+    and then an index that says in which version each date now lies.  Until the
+    index is complete readers see the table as it was, so a stop at any point
+    loses nothing, and the same update can be run again.  One writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.rows = f"{root}/rows"
+        self.columns = schema.fieldNames()
+        places = [T.StructField("version", T.IntegerType()), T.StructField("bin_date", T.StringType())]
+        self.schema = T.StructType([*schema.fields, *places])
+        self.index = VersionedTable(spark, f"{root}/index", "bin_date string, version int")
+        self._own: set[int] = set()
+        self._outdated: dict[str, int] = {}
+
+    def _places(self, before: int | None = None) -> dict[str, int]:
+        return {r["bin_date"]: r["version"] for r in self.index.read(before).collect()}
+
+    def _read(self, places: dict[str, int]) -> DataFrame:
+        if not places:
+            return self.spark.createDataFrame([], self.schema).select(*self.columns)
+        # on partition columns alone, so Spark reads no other folder
+        held = F.concat_ws("/", "bin_date", "version").isin([f"{day}/{version}" for day, version in places.items()])
+        return self.spark.read.schema(self.schema).parquet(self.rows).filter(held).select(*self.columns)
+
+    def read(self) -> DataFrame:
+        return self._read(self._places())
+
+    def update(self, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], version: int | None = None) -> None:
+        """Replace the dates of ``rows`` by ``merge(stored rows of these dates, rows)``.
+
+        ``rows`` are read more than once.  A batch that may be repeated names its
+        ``version``, so that it starts again from the version before."""
+        if version is None:
+            version = max(self.index.versions(), default=-1) + 1
+        bin_date = F.coalesce(F.to_date(F.expr("timestamp_micros(tbin_utc div 1000)")).cast("string"), F.lit("none"))
+        touched = [r[0] for r in rows.select(bin_date).distinct().collect()]
+        if not touched:
+            return
+        before = self._places(version)
+        merged = merge(self._read({day: before[day] for day in touched if day in before}), rows)
+        merged.select(*self.columns, bin_date.alias("bin_date")).write.mode("overwrite").partitionBy("bin_date").parquet(
+            f"{self.rows}/version={version}"
+        )
+        places = before | {day: version for day in touched}
+        self.index.write(self.spark.createDataFrame(list(places.items()), "bin_date string, version int").coalesce(1), version)
+        self._own.add(version)
+        # the version before stays whole, for its readers and for a repeated batch
+        for day, old in self._outdated.items():
+            delete_folder(self.spark, f"{self.rows}/version={old}/bin_date={day}")
+        self._outdated = {day: old for day, old in before.items() if places[day] != old and old in self._own}

@@ -19,7 +19,6 @@ from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dockpulse.functions import expressions as X
 from dockpulse.functions.frames import with_row
@@ -29,7 +28,7 @@ from dockpulse.operators.staging import STAGING_COLUMNS, staging_snapshots
 from dockpulse.plans.landing import landing_actions, manifest_after
 from dockpulse.schema import LIVE_SCHEMA, RAW_COLUMNS
 from dockpulse.session import use_utc
-from dockpulse.storage import VersionedTable, path_exists
+from dockpulse.storage import DatedTable, VersionedTable
 
 
 def read_live(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -81,45 +80,28 @@ def stream_dedup_readings(spark: SparkSession, source: str, output: str, checkpo
                           files_per_batch: int | None = None) -> DataFrame:
     """Keep each reading (station, bin, ts) once, at its first arrival.
 
-    The kept readings form a table partitioned by bin date.  Per batch, the
+    The kept readings are stored per bin date.  Per batch, the
     earliest-received copy of each reading is chosen (an aggregate that
-    combines map-side), merged with the kept copies of the same bin dates
-    only, and those date partitions are rewritten.  With arrivals in order a
-    kept reading never changes; a copy that arrives out of order with an
-    earlier arrival time replaces it.  Merging by minimum makes a replayed
-    batch harmless.
+    combines map-side) and merged with the kept copies of the same bin dates
+    only.  With arrivals in order a kept reading never changes; a copy that
+    arrives out of order with an earlier arrival time replaces it.  Merging by
+    minimum makes a replayed batch harmless.
     """
     live = read_live(spark, source, files_per_batch)
     others = [c for c in RAW_COLUMNS if c not in IDENTITY]
-
-    def stored() -> DataFrame:
-        # a feed without rows leaves no file to take the columns from
-        return spark.read.schema(T.StructType([*LIVE_SCHEMA.fields, T.StructField("bin_date", T.DateType())])).parquet(output)
+    table = DatedTable(spark, output, LIVE_SCHEMA)
 
     def earliest(df: DataFrame) -> DataFrame:
-        return df.groupBy(*IDENTITY, "bin_date").agg(
+        return df.groupBy(*IDENTITY).agg(
             F.min(F.struct("received_at", *null_last(others))).alias("_r")
-        ).select(*IDENTITY, *[F.col(f"_r.{c}") for c in others + ["received_at"]], "bin_date")
+        ).select(*IDENTITY, *[F.col(f"_r.{c}") for c in others + ["received_at"]])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in IDENTITY]))
-        rows = rows.withColumn("bin_date", F.to_date(F.expr("timestamp_micros(tbin_utc div 1000)")))
-        first = earliest(rows)
-        if path_exists(spark, output):
-            first = first.checkpoint()
-            dates = [r["bin_date"] for r in first.select("bin_date").distinct().collect()]
-            kept = stored().filter(F.col("bin_date").isin(dates))
-            first = earliest(kept.select(*first.columns).unionByName(first))
-        (
-            first.checkpoint()
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bin_date").parquet(output)
-        )
+        table.update(earliest(rows).checkpoint(), lambda kept, first: earliest(kept.unionByName(first)), batch_id)
 
     run_until_caught_up(live.writeStream.foreachBatch(per_batch), checkpoint)
-    if not path_exists(spark, output):
-        return spark.createDataFrame([], LIVE_SCHEMA)
-    return stored().select(*RAW_COLUMNS, "received_at")
+    return table.read().select(*RAW_COLUMNS, "received_at")
 
 
 def _merge_stream(table: VersionedTable, keys: list[str],
@@ -219,38 +201,14 @@ def state_changes(bin_states: DataFrame) -> DataFrame:
     )
 
 
-def merge_into_partitions(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
-                          partition: str) -> None:
-    """Replace rows by key in a partitioned Parquet table, rewriting only the
-    partitions the updates touch (dynamic partition overwrite).
-
-    The merged partitions are checkpointed before the write, cutting their
-    lineage from the files being replaced; replacing by key makes a replayed
-    batch harmless.
-    """
-    updates = updates.checkpoint()
-    touched = [r[0] for r in updates.select(partition).distinct().collect()]
-    if not touched:
-        return
-    merged = updates
-    if path_exists(spark, path):
-        current = spark.read.parquet(path).filter(F.col(partition).isin(touched))
-        merged = replace_by_key(current, updates.select(*current.columns), keys)
-    (
-        merged.checkpoint()
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition).parquet(path)
-    )
-
-
 def stream_state_changes(spark: SparkSession, source: str, root: str, checkpoint: str,
                          files_per_batch: int | None = None, lateness: str | None = None) -> DataFrame:
     """Alert feed of station state changes in event-time order.
 
     The state store keeps the earliest reading per (station, bin); each
-    batch merges the updated bins into a bin-state table partitioned by bin
-    date, rewriting only the dates it touches (late readings touch an older
-    date).  Changes are read off that table with a window per station over
+    batch merges the updated bins into a bin-state table kept per bin date,
+    of which it writes only the dates it touches anew (late readings touch an
+    older date).  Changes are read off that table with a window per station over
     one row per bin, so late readings land where they belong.  ``lateness``
     bounds the per-(station, bin) state as in :func:`stream_network_hourly`.
     """
@@ -272,17 +230,13 @@ def stream_state_changes(spark: SparkSession, source: str, root: str, checkpoint
         _state_of(X.is_closed("_r.status"), X.is_empty("_r.status", "_r.bikes"),
                   X.is_full("_r.status", "_r.bikes", "_r.capacity"), F.col("_r.status")).alias("state"),
     )
-    table = f"{root}/bin_states"
+    table = DatedTable(spark, f"{root}/bin_states", states.schema)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("bin_date", F.to_date(F.expr("timestamp_micros(tbin_utc div 1000)")))
-        merge_into_partitions(spark, table, dated, ["station_id", "tbin_utc"], "bin_date")
+        table.update(batch.checkpoint(), lambda kept, new: replace_by_key(kept, new, ["station_id", "tbin_utc"]), batch_id)
 
     run_until_caught_up(states.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint)
-    if not path_exists(spark, table):
-        return spark.createDataFrame(
-            [], "station_id bigint, time_bin timestamp, previous_state string, state string")
-    return state_changes(spark.read.parquet(table))
+    return state_changes(table.read())
 
 
 def stream_late_readings(spark: SparkSession, source: str, root: str, checkpoint: str,

@@ -12,6 +12,7 @@ from dockpulse.operators import checks, history, marts, profiling, quality, repo
 from dockpulse.operators.staging import staging_snapshots
 from dockpulse.plans import jobs
 from dockpulse.schema import RAW_SCHEMA
+from dockpulse.storage import DatedTable
 from tests.panel import B1, B3, panel_rows
 
 
@@ -177,14 +178,41 @@ def test_a_hot_key_is_spread_over_tasks(spark, tmp_path):
     assert max(r[1] for r in per_task) < 16_000
 
 
-def test_merge_leaves_other_dates_alone(spark, panel, tmp_path):
-    path = str(tmp_path / "raw")
+@pytest.fixture()
+def two_days(spark, panel, tmp_path):
+    """The panel and a copy of it a day earlier, as a stored table."""
+    table = DatedTable(spark, str(tmp_path / "raw"), RAW_SCHEMA)
     old = [(r[0] - 86_400_000_000_000, r[1] - 86_400_000_000_000, *r[2:]) for r in panel_rows()]
-    quality.write_by_date(panel.unionByName(spark.createDataFrame(old, RAW_SCHEMA)), path)
-    untouched = sorted((tmp_path / "raw" / "bin_date=2025-11-30").iterdir())
+    table.update(panel.unionByName(spark.createDataFrame(old, RAW_SCHEMA)), lambda _, new: new)
+    return table
+
+
+def test_merge_leaves_other_dates_alone(two_days, panel, tmp_path):
+    old_day = tmp_path / "raw" / "rows" / "version=0" / "bin_date=2025-11-30"
+    untouched = sorted(old_day.iterdir())
     live = panel.filter("station_id = 2").withColumns({"bikes": F.lit(9).cast("long"), "received_at": F.current_timestamp()})
-    for _ in range(2):
-        merged = quality.merge_into_table(spark, path, live)
+    for _ in range(4):
+        merged = quality.merge_into_table(two_days, live)
         assert merged.count() == 24
         assert merged.filter("bikes = 9").count() == 3
-    assert sorted((tmp_path / "raw" / "bin_date=2025-11-30").iterdir()) == untouched
+    assert sorted(old_day.iterdir()) == untouched
+    # of the other day, only the newest two versions are kept
+    assert sorted(p.parent.name for p in (tmp_path / "raw" / "rows").glob("version=*/bin_date=2025-12-01")) == ["version=3", "version=4"]
+
+
+def test_a_stopped_merge_loses_nothing(spark, two_days, panel, monkeypatch):
+    before = rows(two_days.read())
+    live = panel.filter("station_id = 2").withColumn("bikes", F.lit(9).cast("long"))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(two_days.index, "write", stop)
+        with pytest.raises(KeyboardInterrupt):
+            two_days.update(live, quality.replace_readings, 1)
+    assert rows(two_days.read()) == before
+    for _ in range(2):
+        two_days.update(live, lambda kept, new: kept.unionByName(new), 1)
+        # a repeated batch starts from the version before its own
+        assert two_days.read().count() == 27
