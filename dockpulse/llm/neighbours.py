@@ -7,10 +7,12 @@ ranges and cuts them into blocks; a query is compared with the blocks around
 its own, in every order, and the nearest of all that were found are ranked by
 their true distance.
 
-``WINDOW`` is the share of all vectors that a query meets per curve.  It can
-be small where vectors form clusters; vectors without any structure need a
-wide one (see ``recall``'s test).  Equal vectors stand once for each match they
-could give, so a vector that many rows share does not fill the windows.
+How many blocks a query meets per curve is measured: the nearest of up to
+``SAMPLE`` queries are looked for among all vectors, and the window is as wide as
+it takes to meet ``RECALL`` of them on some curve.  It stays the same few blocks
+where vectors form clusters, however many there are, and becomes wide where they
+have no structure that a curve could follow.  Equal vectors stand once for each
+match they could give, so a vector that many rows share does not fill the windows.
 
 Vectors that are null, empty, zero, or hold null or non-finite components take
 no part.  An id that several rows share counts once, with its nearest vector.
@@ -28,14 +30,18 @@ from pyspark.sql import functions as F
 
 from dockpulse.llm.stored import stored
 from dockpulse.llm.topk import first_k
-from dockpulse.llm.vectors import as_matrix, best_matches, by_id, from_bytes, usable_vectors
+from dockpulse.llm.vectors import as_matrix, best_matches, by_id, from_bytes, in_blocks, usable_vectors
 
 CURVES = 8
-WINDOW = 0.2
+#: Queries per vector length that the window is fitted on, and the share of their
+#: nearest vectors that it must hold.
+SAMPLE, RECALL = 200, 0.96
 #: Dimensions of a projection and bits of each; their product is the key's length.
 #: The bits tell near copies apart, so that each curve has an order of its own for them.
 DIMENSIONS, BITS = 8, 32
 BLOCK_ROWS = 1024
+#: Blocks whose queries are compared with another block at once.
+QUERY_BLOCKS = 16
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -118,15 +124,15 @@ def curve_blocks(points: DataFrame) -> DataFrame:
     )
 
 
-def nearest_neighbours(corpus: DataFrame, queries: DataFrame, k: int, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
-    """``query_id, rank, vec_id, score``: for each query, the ``k`` nearest
-    vectors found, by Euclidean distance, without those of its own id."""
+def measured(pairs: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest vectors of each block (``ids, matrix``) to each query that
+    it meets (``asked``, a list of blocks of queries)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 ids, matrix, firsts = by_id(*from_bytes(row["ids"], row["matrix"]))
-                query_ids, asked = from_bytes(row["query_ids"], row["query_matrix"])
+                query_ids, asked = from_bytes(*(b"".join(a[c] for a in row["asked"]) for c in ("ids", "matrix")))
                 rough = np.square(asked).sum(axis=1)[:, None] + np.square(matrix).sum(axis=1) - 2 * asked @ matrix.T
                 out = []
                 for query, vector, near in zip(query_ids, asked, rough):
@@ -140,6 +146,45 @@ def nearest_neighbours(corpus: DataFrame, queries: DataFrame, k: int, id_column:
                     out.append((np.full(len(best), query), ids[rows][best], distance[best]))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["query_id", "vec_id", "score"])
 
+    return pairs.select("ids", "matrix", "asked").mapInArrow(run, "query_id long, vec_id long, score double")
+
+
+def fitted_reach(placed: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """``dims, reach``: how many blocks to either side a query must look to meet
+    ``RECALL`` of its nearest vectors, by a sample of the queries."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                for kind, column in (("matches", "ids"), ("sample", "query_ids")):
+                    held = np.intersect1d(np.frombuffer(row[column], np.int64), np.array(row[kind], np.int64))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(held), row[c])) for c in ("curve", "place")] + [pa.array(held), pa.array([kind == "sample"] * len(held), pa.bool_())],
+                        ["curve", "place", "id", "is_query"],
+                    )
+
+    order = Window.partitionBy("dims").orderBy(F.xxhash64("vec_id"), "vec_id", "vector")
+    sample = asked.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= SAMPLE)
+    blocks = in_blocks(sample, SAMPLE).select("dims", F.array(F.struct("ids", "matrix")).alias("asked"))
+    # every curve holds all vectors, so one is enough to find the nearest
+    met = placed.where((F.col("curve") % CURVES == 0) & (F.length("ids") > 0)).join(blocks, "dims")
+    nearest = best_matches(measured(met, k), k, highest=False).select("query_id", "vec_id")
+    nearest = stored(nearest.join(sample.select(F.col("vec_id").alias("query_id"), "dims").distinct(), "query_id"), "sample-matches")
+    wanted = nearest.groupBy("dims").agg(F.collect_set("vec_id").alias("matches"), F.collect_set("query_id").alias("sample"))
+    seen = placed.join(wanted, "dims").select("curve", "place", "ids", "query_ids", "matches", "sample")
+    places = seen.mapInArrow(find, "curve long, place long, id long, is_query boolean")
+    steps = (
+        nearest.join(places.where("is_query").select("curve", F.col("place").alias("from"), F.col("id").alias("query_id")), "query_id")
+        .join(places.where("not is_query").select("curve", F.col("place").alias("to"), F.col("id").alias("vec_id")), ["curve", "vec_id"])
+        .where(F.floor(F.col("curve") / CURVES) == F.col("dims"))
+        .groupBy("dims", "query_id", "vec_id").agg(F.min(F.abs(F.col("from") - F.col("to"))).alias("steps"))
+    )
+    return steps.groupBy("dims").agg(F.ceil(F.percentile("steps", F.lit(RECALL))).alias("reach"))
+
+
+def nearest_neighbours(corpus: DataFrame, queries: DataFrame, k: int, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+    """``query_id, rank, vec_id, score``: for each query, the ``k`` nearest
+    vectors found, by Euclidean distance, without those of its own id."""
     nonzero = F.exists("vector", lambda x: x != 0)
     own = usable_vectors(corpus, id_column, vector_column).where(nonzero)
     asked = usable_vectors(queries, id_column, vector_column).where(nonzero).distinct()
@@ -152,14 +197,18 @@ def nearest_neighbours(corpus: DataFrame, queries: DataFrame, k: int, id_column:
     blocks = stored(curve_blocks(on_curves(points)), "curve-blocks")
 
     order = Window.partitionBy("curve").orderBy("part", "number")
-    places = blocks.select(
-        "curve", "part", "number", F.row_number().over(order).alias("place"), F.count("*").over(Window.partitionBy("curve")).alias("places")
-    )
-    placed = blocks.join(places, ["curve", "part", "number"])
-    reach = F.ceil(F.col("places") * WINDOW / 2)
-    around = placed.where("length(query_ids) > 0").select(
-        "curve", "query_ids", "query_matrix", F.explode(F.sequence(F.col("place") - reach, F.col("place") + reach)).alias("place")
+    places = blocks.select("curve", "part", "number", F.row_number().over(order).cast("long").alias("place"))
+    placed = blocks.join(places, ["curve", "part", "number"]).withColumn("dims", F.floor(F.col("curve") / CURVES).cast("int"))
+    reach = fitted_reach(placed, asked, k)
+    # a window never needs more blocks than its curve has
+    reach = reach.join(placed.groupBy("dims").agg(F.max("place").alias("last")), "dims")
+    around = placed.where("length(query_ids) > 0").join(reach, "dims").select(
+        "curve",
+        F.floor(F.col("place") / QUERY_BLOCKS).alias("chunk"),
+        F.struct(F.col("query_ids").alias("ids"), F.col("query_matrix").alias("matrix")).alias("asked"),
+        F.explode(F.sequence(F.greatest(F.lit(1), F.col("place") - F.col("reach")), F.least("last", F.col("place") + F.col("reach")))).alias("place"),
     )
+    # a block meets the queries around it together, so it is sent once and not once for each of their blocks
+    around = around.groupBy("curve", "place", "chunk").agg(F.collect_list("asked").alias("asked"))
     pairs = placed.where("length(ids) > 0").select("curve", "place", "ids", "matrix").join(around, ["curve", "place"])
-    found = pairs.select("ids", "matrix", "query_ids", "query_matrix").mapInArrow(run, "query_id long, vec_id long, score double")
-    return best_matches(found, k, highest=False)
+    return best_matches(measured(pairs, k), k, highest=False)

@@ -44,7 +44,8 @@ def test_top_k_is_exact(spark, vectors):
         assert matches == [(i, scores[i]) for i in best]
 
 
-def test_neighbours_reach_the_recall(spark, vectors):
+def test_neighbours_reach_the_recall(spark, vectors, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 64)
     table = as_table(spark, vectors)
     found = ranked(neighbours.nearest_neighbours(table, table.where("vec_id % 100 = 0"), 10).collect())
     ids, hits = np.arange(len(vectors)), 0
@@ -72,6 +73,30 @@ def test_neighbours_among_near_copies_reach_the_recall(spark, monkeypatch):
     assert hits >= 0.95 * 10 * len(asked)
 
 
+def test_windows_stay_small_where_vectors_form_clusters(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 64)
+    reaches, fit = [], neighbours.fitted_reach
+
+    def fitted(placed, asked, k):
+        reach = fit(placed, asked, k)
+        reaches.append((reach.first()["reach"], placed.agg(F.max("place")).first()[0]))
+        return reach
+
+    monkeypatch.setattr(neighbours, "fitted_reach", fitted)
+    rng = np.random.default_rng(5)
+    clusters = rng.normal(size=(100, 32))[rng.integers(0, 100, 4000)] + rng.normal(size=(4000, 32)) * 0.01
+    for rows in (clusters, rng.normal(size=(4000, 32))):
+        table = as_table(spark, rows)
+        found = ranked(neighbours.nearest_neighbours(table, table.where("vec_id % 100 = 0"), 10).collect())
+        hits = 0
+        for query, matches in found.items():
+            distance = np.square(rows - rows[query]).sum(axis=1)
+            hits += len({i for i, _ in matches} & set(np.argsort(distance)[1:11].tolist()))
+        assert hits >= 0.9 * 10 * len(found)
+    (near, blocks), (far, _) = reaches
+    assert near <= 1 < far and blocks > 50
+
+
 def test_repeated_rows_take_one_place(spark):
     rng = np.random.default_rng(4)
     rows = rng.integers(-400, 400, (400, 16)).astype(float)
