@@ -13,7 +13,7 @@ from dockpulse.operators.staging import staging_snapshots
 from dockpulse.plans import jobs
 from dockpulse.schema import RAW_SCHEMA
 from dockpulse.storage import DatedTable
-from tests.panel import B1, B3, panel_rows
+from tests.panel import B1, B2, B3, panel_rows
 
 
 def rows(df, *columns: str) -> list[tuple]:
@@ -178,6 +178,53 @@ def test_a_hot_key_is_spread_over_tasks(spark, tmp_path):
     assert max(r[1] for r in per_task) < 16_000
 
 
+def test_demand_is_the_change_between_trusted_neighbouring_bins(spark, panel):
+    own = [(5, B1, 9), (5, B2, 6), (5, B3, 8), (6, B1, 4), (6, B3, 1)]
+    more = [(b, b, s, n, 20, n, 0, "OK", 48.75, 2.25, "made up", 1.0, 0.0, 1.0) for s, b, n in own]
+    found = history.station_demand_profile(staging_snapshots(panel.unionByName(spark.createDataFrame(more, RAW_SCHEMA))))
+    # station 6 misses a bin; the panel's other neighbours are closed, negative or over capacity
+    assert rows(found) == [(1, 23, 1, 0, 10, 10, 10.0), (5, 0, 1, 0, 2, 2, 2.0), (5, 23, 1, 3, 0, -3, -3.0)]
+
+
+def test_rolling_rate_counts_calendar_days(spark):
+    days = [(1, "2026-03-01", 10, 1, 1), (1, "2026-03-03", 10, 3, 0), (1, "2026-03-04", 0, 0, 0), (2, "2026-03-04", 0, 0, 0), (None, "2026-03-04", 5, 5, 0)]
+    daily = spark.createDataFrame(
+        days, "station_id long, local_date string, operational_observations long, empty_observations long, full_observations long"
+    ).withColumn("local_date", F.to_date("local_date"))
+    assert rows(history.rolling_station_issue_rate(daily, days=3)) == [
+        (1, "2026-03-01", 1, 10, 2, 0.2),
+        (1, "2026-03-03", 2, 20, 5, 0.25),
+        (1, "2026-03-04", 2, 10, 3, 0.3),
+        (2, "2026-03-04", 1, 0, 0, None),
+    ]
+
+
+def test_rebalancing_windows_follow_the_local_clock(spark):
+    episodes = spark.createDataFrame(
+        # the clocks go forward on 2026-03-29 at 01:00 UTC
+        [(1, "empty", "2026-03-28 07:10", 10), (1, "empty", "2026-03-29 06:55", 25), (1, "full", "2026-03-28 23:00", 5)],
+        "station_id long, state string, start_bin string, minutes long",
+    ).withColumn("start_bin", F.to_timestamp("start_bin"))
+    assert rows(history.station_rebalancing_windows(episodes)) == [(1, "empty", 8, 2, 35, 17.5, 25), (1, "full", 0, 1, 5, 5.0, 5)]
+
+
+def test_hours_by_weather_and_without_gaps(spark):
+    hours = [("2026-03-29 00:00", 0.0, 10.0, 5.0), ("2026-03-29 02:00", 0.5, 30.0, 3.0), ("2026-03-29 03:00", 0.0, 20.0, 8.0), (None, None, 40.0, None)]
+    mart = spark.createDataFrame(
+        hours, "hour_start_utc string, avg_precipitation_mm double, availability_issue_rate_pct double, avg_temperature_c double"
+    ).withColumns({
+        "hour_start_utc": F.to_timestamp("hour_start_utc"), "time_bins_observed": F.lit(12),
+        "availability_issue_rate": F.col("availability_issue_rate_pct") / 100, "avg_network_available_bikes": F.lit(7.0),
+    })
+    assert rows(reports.dry_vs_wet_hours(mart)) == [("dry", 2, 15.0, 6.5), ("unknown", 1, 40.0, None), ("wet", 1, 30.0, 3.0)]
+    assert rows(reports.network_hourly_filled(mart)) == [
+        ("2026-03-29 00:00:00", "2026-03-29 01:00:00", True, 12, 0.1, 7.0),
+        ("2026-03-29 01:00:00", "2026-03-29 03:00:00", False, 0, None, None),
+        ("2026-03-29 02:00:00", "2026-03-29 04:00:00", True, 12, 0.3, 7.0),
+        ("2026-03-29 03:00:00", "2026-03-29 05:00:00", True, 12, 0.2, 7.0),
+    ]
+
+
 @pytest.fixture()
 def two_days(spark, panel, tmp_path):
     """The panel and a copy of it a day earlier, as a stored table."""
