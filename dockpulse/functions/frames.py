@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 def salted_join(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str, salts: int = 16) -> DataFrame:
     """Join ``rows`` (``left`` or ``left_anti``) to a table with one row per key.
 
+    The repeated table is never broadcast: Spark's estimate leaves the repeats out.
+
     Adaptive execution does not split a hot key where the other side is itself
     an aggregate on that key.  So each key's rows are dealt over ``salts``
     parts, and the narrow per-key table is repeated for each part.  The deal
@@ -17,7 +19,7 @@ def salted_join(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str,
     """
     dealt = rows.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)))
     repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def with_row(df: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -167,13 +167,19 @@ def latest_received(live: DataFrame) -> DataFrame:
 def upsert_live_readings(raw: DataFrame, live: DataFrame) -> DataFrame:
     """Raw rows with every key of the live feed replaced by its newest
     received reading; new keys inserted.  Applying it again changes
-    nothing, since the winners replace all rows of their keys."""
-    return replace_readings(raw, latest_received(live))
+    nothing, since the winners replace all rows of their keys.
+
+    The winners are read twice, so they are checkpointed."""
+    return replace_readings(raw, latest_received(live).checkpoint())
 
 
 def replace_readings(raw: DataFrame, winners: DataFrame) -> DataFrame:
-    """Raw rows without those of the winners' keys, and the winners."""
-    kept = salted_join(raw, winners.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
+    """Raw rows without those of the winners' keys, and the winners.
+
+    ``winners`` come straight from storage, so adaptive execution can split a hot
+    key's raw rows.  Their number grows with the feed and Spark takes them for
+    far smaller than they are, so the join never broadcasts them."""
+    kept = raw.join(winners.select(*KEY_COLUMNS).hint("merge"), KEY_COLUMNS, "left_anti")
     return kept.select(*RAW_COLUMNS).unionByName(winners)
 
 

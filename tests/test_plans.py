@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from dockpulse.operators import quality
 from dockpulse.plans import jobs
 
 
@@ -72,3 +73,10 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 def test_state_jobs_leave_names_places_and_weather_unread(spark, small_dir, name):
     for columns in scanned_columns(plan_of(getattr(jobs, name)(spark, small_dir))):
         assert set(columns) <= {"station_id", "tbin_utc", "ts_utc", "bikes", "capacity", "mechanical", "ebike", "status"}
+
+
+def test_keys_of_the_feed_are_never_broadcast(spark, small_dir):
+    # they grow with the feed, and a broadcast passes through the driver
+    raw = jobs.raw(spark, small_dir)
+    for merged in (quality.upsert_live_readings(raw, jobs.live_rows(spark, small_dir)), quality.with_issues(raw)):
+        assert "BroadcastExchange" not in plan_of(merged)
