@@ -163,3 +163,17 @@ def test_silent_stations(spark, tmp_path):
 def test_streams_without_rows(spark, tmp_path, stream):
     spark.createDataFrame([], LIVE_SCHEMA).write.parquet(str(tmp_path / "in"))
     assert stream(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "checkpoint")).collect() == []
+
+
+def test_neighbours_in_a_crowded_cell(spark):
+    """Made-up stations, most of them within one grid cell and some apart."""
+    rng = random.Random(5)
+    places = {i: (48.8 + rng.random() / (100 if i < 400 else 20), 2.2 + rng.random() / (100 if i < 400 else 20)) for i in range(430)}
+    table = spark.createDataFrame([(i, *p) for i, p in places.items()], "station_id long, latitude double, longitude double")
+    found = defaultdict(list)
+    for r in nearby.neighbours(table).orderBy("station_id", "rank").collect():
+        found[r["station_id"]].append(r["other"])
+    for i, others in found.items():
+        ranked = sorted((metres(places[i], places[o]), o) for o in places if o != i)
+        assert others == [o for _, o in ranked[:len(others)]]
+    assert sum(len(others) == nearby.LISTED for others in found.values()) > 390
