@@ -8,8 +8,9 @@ meets every free place equally often.  So the mean cost of all placements is tha
 of moving bikes at random, and the cheapest placement, which is taken, is never
 dearer.
 
-The work grows with the number of stations that need a truck, not with the
-readings.
+While the smaller side turns, the number of bikes that two stations exchange rises,
+stays and falls in straight lines.  So the cost of all placements follows from the
+four bends of each pair of stations, without laying out any placement.
 """
 
 from __future__ import annotations
@@ -75,45 +76,53 @@ def truck_transfers(readings: DataFrame, positions: DataFrame) -> DataFrame:
     laid = (
         stations.withColumns({"gives": F.col("spare") > 0, "bikes": F.abs("spare")})
         .withColumn("start", F.sum("bikes").over(side) - F.col("bikes"))
+        .select("station_id", "spot", "gives", "bikes", "start")
+        .checkpoint()
     )
     totals = laid.agg(
         F.coalesce(F.sum(F.when(F.col("gives"), F.col("bikes"))), F.lit(0)).alias("given"),
         F.coalesce(F.sum(F.when(~F.col("gives"), F.col("bikes"))), F.lit(0)).alias("taken"),
     ).first()
-    ring, moved = max(totals), min(totals)
-    if not moved:
+    ring = max(totals)
+    if not min(totals):
         return laid.sparkSession.createDataFrame([], "from_station_id bigint, to_station_id bigint, bikes bigint")
 
-    # where each station's stretch begins, for every placement of the smaller side
     on_ring = F.col("gives") == F.lit(totals["given"] == ring)
-    whole = F.struct("station_id", "spot")
-    shifts = F.explode(F.sequence(F.lit(0), F.lit(ring - 1)))
-    turned = F.pmod(F.col("start") + F.col("shift"), F.lit(ring))
-    rings = laid.filter(on_ring).select(shifts.alias("shift"), F.col("start").alias("at"), whole.alias("fixed"), F.lit(None).alias("turned"), F.lit(False).alias("turns"))
-    pieces = laid.filter(~on_ring).select("start", "bikes", whole.alias("turned"), shifts.alias("shift")).select(
-        # a stretch over the ring's end goes on at its beginning
-        F.explode(F.when(turned + F.col("bikes") > ring, F.array(turned, F.lit(0).cast("long"))).otherwise(F.array(turned))).alias("at"), "shift", "turned"
-    )
-    gap = laid.sparkSession.range(ring if moved < ring else 0).select(
-        F.pmod(F.col("id") + moved, F.lit(ring)).alias("at"), F.col("id").alias("shift"), F.lit(None).alias("turned")
-    )
-    turning = pieces.unionByName(gap).select("shift", "at", F.lit(None).alias("fixed"), "turned", F.lit(True).alias("turns"))
-    along = Window.partitionBy("shift").orderBy("at")
-    marks = rings.unionByName(turning).groupBy("shift", "at").agg(
-        F.max("fixed").alias("fixed"), F.max("turned").alias("turned"), F.max("turns").alias("turns")
-    )
-    current = marks.select(
-        "shift",
-        (F.coalesce(F.lead("at").over(along), F.lit(ring)) - F.col("at")).alias("bikes"),
-        F.last("fixed", ignorenulls=True).over(along).alias("a"),
-        # the last mark of the turning side, which may be the gap after it
-        F.max(F.when(F.col("turns"), F.struct("at", "turned"))).over(along)["turned"].alias("b"),
-    ).filter("b is not null")
+    # few rows make many pairs, so they are dealt over all cores
+    fixed = laid.filter(on_ring).repartition(2 * laid.sparkSession.sparkContext.defaultParallelism).alias("a")
+    pairs = fixed.crossJoin(F.broadcast(laid.filter(~on_ring)).alias("b"))
+    best = cheapest_shift(pairs, ring)
+    begin = F.pmod(F.col("b.start") + best, F.lit(ring))
+    # a stretch over the ring's end goes on at its beginning
+    shared = [
+        F.greatest(F.lit(0), F.least(F.col("a.start") + F.col("a.bikes"), at + F.col("b.bikes")) - F.greatest("a.start", at))
+        for at in (begin, begin - ring)
+    ]
+    giver, taker = ("a", "b") if totals["given"] == ring else ("b", "a")
+    return pairs.select(
+        F.col(f"{giver}.station_id").alias("from_station_id"), F.col(f"{taker}.station_id").alias("to_station_id"), (shared[0] + shared[1]).alias("bikes")
+    ).filter("bikes > 0")
+
+
+def cheapest_shift(pairs: DataFrame, ring: int) -> int:
+    """By how much to turn the stretches ``b`` along the ring of stretches ``a``.
+
+    The cost is made of straight lines, so it is least at one of their bends.  Sums
+    over the bends before a shift give its cost but for a constant and a slope; the
+    slope follows from the cost being the same after a full turn.  Distances count
+    in whole millimetres, which keeps these sums exact."""
     a, b = F.col("a.spot"), F.col("b.spot")
     metres = distance_m(a["latitude"], a["longitude"], b["latitude"], b["longitude"])
-    costs = current.groupBy("shift").agg(F.sum(F.col("bikes") * metres).alias("cost"))
-    best = costs.agg(F.min_by("shift", F.struct("cost", "shift"))).first()[0]
-    giver, taker = ("a", "b") if totals["given"] == ring else ("b", "a")
-    return current.filter(F.col("shift") == best).groupBy(
-        F.col(f"{giver}.station_id").alias("from_station_id"), F.col(f"{taker}.station_id").alias("to_station_id")
-    ).agg(F.sum("bikes").alias("bikes"))
+    met = pairs.select(
+        F.round(metres * 1000).cast("long").alias("cost"), F.col("a.bikes").alias("x"), F.col("b.bikes").alias("y"),
+        (F.col("a.start") - F.col("b.start") - F.col("b.bikes")).alias("first"),
+    )
+    bends = [("first", "cost"), ("first + least(x, y)", "-cost"), ("first + greatest(x, y)", "-cost"), ("first + x + y", "cost")]
+    bends = met.select(F.inline(F.array(*[
+        F.struct(F.pmod(F.expr(at), F.lit(ring)).alias("shift"), F.expr(bend).alias("bend")) for at, bend in bends
+    ]))).groupBy("shift").agg(F.sum("bend").cast("decimal(20,0)").alias("bend"))
+    before = Window.orderBy("shift").rowsBetween(Window.unboundedPreceding, 0)
+    sums = bends.select("shift", F.sum("bend").over(before).alias("slope"), F.sum(F.col("bend") * F.col("shift")).over(before).alias("moment"))
+    turn = bends.agg(F.sum(F.col("bend") * F.col("shift"))).first()[0]
+    cost = F.col("shift") * F.lit(turn) + (F.col("shift") * F.col("slope") - F.col("moment")) * F.lit(ring)
+    return sums.agg(F.min_by("shift", F.struct(cost.alias("cost"), "shift"))).first()[0]

@@ -48,6 +48,17 @@ def test_made_up_networks(spark, seed, givers, takers):
     assert (check_plan(truck_transfers(readings, places).collect(), stations) > 0) == bool(takers)
 
 
+def test_work_does_not_grow_with_bikes(spark):
+    # made-up stations with billions of docks
+    many = 10**10
+    stations = {1: (many, many, (48.8, 2.2)), 2: (0, many, (48.9, 2.3)), 3: (many, many, (48.9, 2.31)), 4: (0, many, (48.8, 2.21))}
+    readings = spark.createDataFrame([(i, b, c, "OK") for i, (b, c, _) in stations.items()], "station_id long, bikes long, capacity long, status string")
+    places = spark.createDataFrame([(i, *p) for i, (_, _, p) in stations.items()], "station_id long, latitude double, longitude double")
+    plan = truck_transfers(readings, places).collect()
+    check_plan(plan, stations)
+    assert {(p["from_station_id"], p["to_station_id"]) for p in plan} == {(1, 4), (3, 2)}
+
+
 def test_the_live_feed(spark, odd_dir):
     plan = jobs.truck_transfers(spark, odd_dir).collect()
     live = spark.read.parquet(os.path.join(odd_dir, "live_readings.parquet"))
