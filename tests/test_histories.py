@@ -84,3 +84,12 @@ def test_days_and_hours_are_local(panel):
         (3, 0, 0, 0, 0, None, None, None), (3, 23, 0, 0, 0, None, None, None),
         (4, 0, 1, 0, 0, 0.0, 0.0, 0.0), (4, 23, 2, 1, 0, 0.5, 0.0, 0.5),
     ]
+
+
+def test_completeness_counts_every_bin_once(spark):
+    # made-up bins: repeated, before 1970, off the five-minute marks, and none
+    five = 300 * 10**9
+    bins = [0, 0, five, 63 * five, 64 * five, -five, -64 * five, 7, five + 7, None]
+    raw = spark.createDataFrame([(1, b) for b in bins] + [(2, None)], "station_id long, tbin_utc long")
+    found = {r["station_id"]: (r["rows"], r["bins_observed"], r["span_bins"]) for r in history.station_completeness(raw).collect()}
+    assert found == {1: (10, 8, 129), 2: (1, 0, 129)}

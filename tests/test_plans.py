@@ -80,3 +80,8 @@ def test_keys_of_the_feed_are_never_broadcast(spark, small_dir):
     raw = jobs.raw(spark, small_dir)
     for merged in (quality.upsert_live_readings(raw, jobs.live_rows(spark, small_dir)), quality.with_issues(raw)):
         assert "BroadcastExchange" not in plan_of(merged)
+
+
+def test_completeness_shuffles_no_single_bins(spark, small_dir):
+    plan = plan_of(jobs.station_completeness(spark, small_dir))
+    assert not re.search(r"hashpartitioning\([^)]*tbin_utc#", plan), plan
