@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from dockpulse.functions import expressions as X
 from dockpulse.functions.frames import salted_join
 from dockpulse.schema import ACCEPTED_STATUSES, KEY_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
-from dockpulse.storage import DatedTable
+from dockpulse.storage import DatedTable, write_parted
 
 NON_KEY = [c for c in RAW_COLUMNS if c not in ("station_id", "ts_utc", "tbin_utc")]
 #: Counts and status: what a station's state follows from.
@@ -128,10 +128,7 @@ def write_clean_and_quarantine(raw: DataFrame, path: str) -> tuple[str, str]:
     ``<path>/quarantined=true`` the quarantine (with ``issues``).  Returns
     the two table paths.
     """
-    (
-        with_issues(raw).withColumn("quarantined", F.size("issues") > 0)
-        .write.mode("overwrite").partitionBy("quarantined").parquet(path)
-    )
+    write_parted(with_issues(raw).withColumn("quarantined", F.size("issues") > 0), "quarantined", path)
     return f"{path}/quarantined=false", f"{path}/quarantined=true"
 
 

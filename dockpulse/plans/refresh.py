@@ -24,7 +24,7 @@ from dockpulse.operators import checks, marts, quality
 from dockpulse.operators.staging import staging_snapshots
 from dockpulse.schema import KEY_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from dockpulse.session import use_utc
-from dockpulse.storage import VersionedTable, delete_folder
+from dockpulse.storage import VersionedTable, delete_folder, write_parted
 
 REPORT = (
     "run_date date, received_rows bigint, merged_keys bigint, new_keys bigint, "
@@ -141,7 +141,7 @@ class DailyRefresh:
         return self.report()
 
     def _write(self, name: str, run: int, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/{name}/run={run}")
+        write_parted(rows, "day", f"{self.root}/{name}/run={run}")
 
     def _replace_days(self, rows: DataFrame, run_date: dt.date | None, counts: tuple[int, int, int]) -> None:
         run = self.run + 1

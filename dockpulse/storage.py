@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Files that a task may write at once; each holds its rows in memory for a while.
+OPEN_FILES = 64
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the session's file system."""
     jvm = spark.sparkContext._jvm
@@ -23,6 +27,24 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def write_parted(rows: DataFrame, column: str, path: str) -> None:
+    """Write rows anew under ``path``, in one folder per value of ``column``.
+
+    Spark sorts each task's rows by that column first, which spills them all once
+    a task reads a large file.  A task that may keep several files open needs no
+    sort, but for the rows of any further values."""
+    spark, setting = rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, OPEN_FILES)
+    try:
+        rows.write.mode("overwrite").partitionBy(column).parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 class VersionedTable:
     """A table stored as one folder per batch id, ``<root>/v=<batch>``.
 
@@ -137,9 +159,7 @@ class DatedTable:
             return
         before = self._places(version)
         merged = merge(self._read({day: before[day] for day in touched if day in before}), rows)
-        merged.select(*self.columns, bin_date.alias("bin_date")).write.mode("overwrite").partitionBy("bin_date").parquet(
-            f"{self.rows}/version={version}"
-        )
+        write_parted(merged.select(*self.columns, bin_date.alias("bin_date")), "bin_date", f"{self.rows}/version={version}")
         places = before | {day: version for day in touched}
         self.index.write(self.spark.createDataFrame(list(places.items()), "bin_date string, version int").coalesce(1), version)
         self._own.add(version)

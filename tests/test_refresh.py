@@ -12,6 +12,7 @@ from dockpulse.operators import checks, marts, quality
 from dockpulse.operators.staging import staging_snapshots
 from dockpulse.plans.refresh import DailyRefresh, raise_on_failures
 from dockpulse.schema import LIVE_SCHEMA, RAW_SCHEMA
+from dockpulse.storage import write_parted
 from tests.frames import assert_same_rows, spark_rows
 
 MINUTE = 60 * 10**9
@@ -24,6 +25,19 @@ def reading(station, at, bikes, received=None, status="OK"):
     return row if received is None else (*row, dt.datetime.fromtimestamp(received / 10**9, dt.timezone.utc).replace(tzinfo=None))
 
 
+def test_rows_are_parted_without_sorting_them(spark, tmp_path):
+    """Sorting whole rows by day spills them as soon as a task reads a large file."""
+    rows = spark.range(0, 3000, 1, 1).withColumn("day", F.col("id") % 3)
+    write_parted(rows, "day", str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    assert_same_rows(spark_rows(stored.select("id", F.col("day").cast("long"))), spark_rows(rows))
+    plans = spark._jsparkSession.sharedState().statusStore().executionsList()
+    written = [plans.apply(i).physicalPlanDescription() for i in range(plans.size()) if str(tmp_path / "rows") in plans.apply(i).physicalPlanDescription()]
+    assert any("WriteFiles" in plan for plan in written)
+    assert not any("Sort" in plan for plan in written)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_each_run_equals_a_full_rebuild(spark, odd_dir, tmp_path):
     raw = spark.read.parquet(os.path.join(odd_dir, "station_snapshots.parquet"))
     feed = spark.read.parquet(os.path.join(odd_dir, "live_readings.parquet"))
