@@ -182,18 +182,17 @@ def staging_summary(staging: DataFrame) -> DataFrame:
     return with_row(rows, keys)
 
 
-def staging_summary_by(staging: DataFrame, by: str) -> tuple[DataFrame, DataFrame]:
+def staging_summary_by(staging: DataFrame, keys: DataFrame, by: str) -> tuple[DataFrame, DataFrame]:
     """The staging-side figures per value of ``by`` (never NULL, and the same
     for all rows of a bin), and the unaccepted statuses per value.  Rows can be
-    replaced value by value; :func:`summed_up` adds them up."""
+    replaced value by value; :func:`summed_up` adds them up.  ``keys`` has
+    ``by`` and, one row per bin, its ``repeated_keys``."""
     rows = staging.groupBy(by).agg(
         F.count(F.lit(1)).alias("staging_rows"), *[count_if(F.col(c).isNull()).alias(f"null_{c}") for c in STAGING_NOT_NULL]
     )
-    keys = staging.groupBy(by, "station_id", "time_bin").agg(F.count(F.lit(1)).alias("rows")).groupBy(by).agg(
-        count_if(F.col("rows") > 1).alias("repeated_keys"), F.count_distinct("time_bin").alias("staging_time_bins")
-    )
+    bins = keys.groupBy(by).agg(F.sum("repeated_keys").alias("repeated_keys"), F.count("time_bin").alias("staging_time_bins"))
     statuses = staging.filter(~F.col("status").isin(ACCEPTED_STATUSES)).select(by, "status").distinct()
-    return rows.join(keys, by), statuses
+    return rows.join(bins, by), statuses
 
 
 def summed_up(figures: DataFrame, statuses: DataFrame) -> DataFrame:

@@ -54,6 +54,7 @@ HOURLY_MART_COLUMNS = [
 ]
 
 ATTRIBUTES = ["station_name", "latitude", "longitude"]
+FIVE_MINUTES = 300_000_000  # microseconds
 
 
 def _quality_issue() -> Column:
@@ -222,6 +223,29 @@ def bin_observed_stations(staging: DataFrame) -> DataFrame:
     )
 
 
+def bin_keys(staging: DataFrame) -> DataFrame:
+    """Per bin: its exact distinct stations (``observed_stations``) and its
+    (station, bin) keys with more than one row (``repeated_keys``).
+
+    A station's rows are counted per hour, with one counter for each five
+    minutes, so that an hour is one row in memory and in the shuffle.  Bins off
+    the five-minute grid are exact, too: they make hours of their own.
+    """
+    at, step = F.unix_micros("time_bin"), F.col("_step").cast("bigint") * FIVE_MINUTES
+    steps = F.coalesce(F.floor(F.pmod(at, F.lit(12 * FIVE_MINUTES)) / FIVE_MINUTES), F.lit(0))
+    hours = (
+        staging.select("station_id", at.alias("_at"), steps.alias("_step"))
+        .groupBy("station_id", (F.col("_at") - step).alias("_start"))
+        .agg(*[X.count_if(F.col("_step") == i).alias(f"_{i}") for i in range(12)])
+    )
+    keys = hours.select("station_id", "_start", F.posexplode(F.array(*[f"_{i}" for i in range(12)])).alias("_step", "_rows"))
+    return (
+        keys.filter("_rows > 0")
+        .groupBy(F.timestamp_micros(F.col("_start") + step).alias("time_bin"))
+        .agg(F.count("station_id").alias("observed_stations"), X.count_if(F.col("_rows") > 1).alias("repeated_keys"))
+    )
+
+
 def bins_from_parts(measures: DataFrame, observed: DataFrame) -> DataFrame:
     """Bin metrics from per-bin measures and distinct station counts (a bin
     whose rows all lack a station observes 0 stations)."""

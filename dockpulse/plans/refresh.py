@@ -46,14 +46,15 @@ def day_of(nanos: str = "tbin_utc") -> F.Column:
     return F.coalesce(F.to_date(X.nanos_to_timestamp(nanos)).cast("string"), F.lit("none"))
 
 
-def per_day(raw: DataFrame) -> dict[str, DataFrame]:
-    """What the marts and checks need of raw rows, each with its ``day``."""
-    staged = staging_snapshots(raw, "day")
-    figures, statuses = checks.staging_summary_by(staged, "day")
+def per_day(staged: DataFrame, keys: DataFrame) -> dict[str, DataFrame]:
+    """What the marts and checks need of staging rows with a ``day``, each with
+    that day.  ``keys`` are the rows' :func:`marts.bin_keys`, read twice."""
     bin_day = F.coalesce(F.to_date("time_bin").cast("string"), F.lit("none"))
+    figures, statuses = checks.staging_summary_by(staged, keys.withColumn("day", bin_day), "day")
+    bins = marts.bins_from_parts(marts.bin_measures(staged), keys)
     return {
         "stations": marts.station_partials(staged, "day"),
-        "bins": marts.bin_metrics(staged).withColumn("day", bin_day),
+        "bins": bins.select(*marts.BIN_METRIC_COLUMNS).withColumn("day", bin_day),
         "figures": figures,
         "statuses": statuses,
     }
@@ -84,7 +85,8 @@ class DailyRefresh:
             last = self.journal.read().filter(F.col("run") == self.run).select("days").first()
             self.days = {d["day"]: d["run"] for d in last["days"]}
         raw = T.StructType([*RAW_SCHEMA.fields, T.StructField("day", T.StringType())])
-        parts = per_day(spark.createDataFrame([], raw))
+        staged = staging_snapshots(spark.createDataFrame([], raw), "day")
+        parts = per_day(staged, marts.bin_keys(staged))
         self.schemas = {"raw": raw, **{name: rows.schema for name, rows in parts.items()}}
         self.own: set[int] = set()
         self.outdated: list[tuple[str, int]] = []
@@ -149,7 +151,8 @@ class DailyRefresh:
         self._write("raw", run, rows.select(*RAW_COLUMNS, day_of().alias("day")))
         raw = self._read("raw").filter(F.col("run") == run)
         days = self.days | {r["day"]: run for r in raw.select("day").distinct().collect()}
-        for name, part in per_day(raw).items():
+        staged = staging_snapshots(raw, "day")
+        for name, part in per_day(staged, marts.bin_keys(staged).checkpoint()).items():
             self._write(name, run, part)
 
         def put(name: str, result: DataFrame) -> DataFrame:

@@ -25,6 +25,16 @@ def reading(station, at, bikes, received=None, status="OK"):
     return row if received is None else (*row, dt.datetime.fromtimestamp(received / 10**9, dt.timezone.utc).replace(tzinfo=None))
 
 
+def test_bin_keys_equal_plain_distinct_counts(spark):
+    at = [START, START, START + 1, START + 5 * MINUTE, START + 55 * MINUTE, START + 7 * MINUTE, -MINUTE, -MINUTE, None, None]
+    stations = [1, 1, 1, 1, 2, None, 3, 3, 4, None]
+    rows = [(t, t, s, *(None,) * 11) for t, s in zip(at, stations)] + [(START, START, 2, *(None,) * 11)] * 1100
+    staged = staging_snapshots(spark.createDataFrame(rows, RAW_SCHEMA))
+    keys = staged.groupBy("time_bin", "station_id").agg(F.count("*").alias("n"))
+    expected = keys.groupBy("time_bin").agg(F.count("station_id"), F.count_if(F.col("n") > 1))
+    assert_same_rows(spark_rows(marts.bin_keys(staged)), spark_rows(expected.toDF("time_bin", "observed_stations", "repeated_keys")))
+
+
 def test_rows_are_parted_without_sorting_them(spark, tmp_path):
     """Sorting whole rows by day spills them as soon as a task reads a large file."""
     rows = spark.range(0, 3000, 1, 1).withColumn("day", F.col("id") % 3)
