@@ -51,17 +51,18 @@ class VersionedTable:
     Writing version ``n`` is idempotent, and the current version is the
     largest one whose write completed, so a replayed batch rewrites its own
     version from the version before it.  Only versions written by the same
-    process are ever removed.
+    instance are ever removed, or by :meth:`replace` in the same process.
     """
 
-    #: Versions that this process wrote, by folder.
-    _written: dict[str, list[int]] = {}
+    #: Versions that this process wrote by :meth:`replace`, by folder.
+    _replaced: dict[str, list[int]] = {}
 
     def __init__(self, spark: SparkSession, root: str, schema, keep: int = 2):
         self.spark = spark
         self.root = root
         self.schema = schema
         self.keep = keep
+        self._written: list[int] = []
 
     def _folders(self) -> dict[int, bool]:
         """Every version's folder, and whether its write completed."""
@@ -87,6 +88,7 @@ class VersionedTable:
         It gets a number of its own, also where an interrupted write has left
         a folder, so readers see the version before until it is complete."""
         version = max(self._folders(), default=0) + 1
+        self._written = self._replaced.setdefault(self.root, self._written)
         self.write(df, version)
         return self.spark.read.parquet(f"{self.root}/v={version}")
 
@@ -102,16 +104,15 @@ class VersionedTable:
         return reader.parquet(f"{self.root}/v={versions[-1]}")
 
     def write(self, df: DataFrame, version: int) -> None:
-        """Write version ``version``, then drop versions this process wrote
+        """Write version ``version``, then drop versions this instance wrote
         earlier beyond the newest ``keep`` (a replayed batch reads the version
         before its own, so at least two stay)."""
         df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
-        written = self._written.setdefault(self.root, [])
-        if version not in written:
-            written.append(version)
-        for old in sorted(written)[: -max(self.keep, 2)]:
+        if version not in self._written:
+            self._written.append(version)
+        for old in sorted(self._written)[: -max(self.keep, 2)]:
             delete_folder(self.spark, f"{self.root}/v={old}")
-            written.remove(old)
+            self._written.remove(old)
 
 
 class DatedTable:
